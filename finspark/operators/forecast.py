@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finspark.operators.market import SERIES, close_series
+from finspark.operators.market import close_series, series_window
 
 LAG_SOURCES = ("open", "high", "low", "close", "volume")
 N_LAGS = 5
@@ -28,7 +28,7 @@ def lag_features(bars: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
     """Target close plus ``f_lag_k`` for each price and volume column, computed in
     one ``select`` over the symbol series; rows with any NULL lag drop."""
     s = close_series(bars, extra=("open", "high", "low", "volume"))
-    lags = [F.lag(c, k).over(SERIES).alias(f"{c}_lag_{k}") for c in LAG_SOURCES for k in range(1, n_lags + 1)]
+    lags = [F.lag(c, k).over(series_window()).alias(f"{c}_lag_{k}") for c in LAG_SOURCES for k in range(1, n_lags + 1)]
     out = s.select("symbol", "bar_date", "close", *lags)
     return out.na.drop(subset=["close", *lag_feature_names(n_lags)])
 
@@ -104,7 +104,7 @@ def naive_forecast_pairs(bars: DataFrame) -> DataFrame:
     """(actual = close, predicted = previous close) for every bar after the first."""
     s = close_series(bars)
     return (s.select("symbol", "bar_date", F.col("close").alias("actual"),
-                     F.lag("close").over(SERIES).alias("predicted"))
+                     F.lag("close").over(series_window()).alias("predicted"))
             .filter(F.col("predicted").isNotNull()))
 
 

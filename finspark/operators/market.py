@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES = Window.partitionBy("symbol").orderBy("bar_date")
-RUNNING = SERIES.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def series_window():
+    """The per-symbol window in bar order shared by all series jobs."""
+    return Window.partitionBy("symbol").orderBy("bar_date")
+
+
+def _running():
+    return series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def close_series(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -26,7 +31,7 @@ def close_series(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     cols = ["symbol", "bar_date", "close", *extra]
     base = bars.filter(F.col("close").isNotNull() & F.col("symbol").isNotNull()
                        & F.col("bar_date").isNotNull()).select(*cols)
-    prev = F.lag("bar_date").over(SERIES)
+    prev = F.lag("bar_date").over(series_window())
     return (base.withColumn("__prev_date", prev)
             .filter(F.col("__prev_date").isNull() | (F.col("__prev_date") != F.col("bar_date")))
             .drop("__prev_date"))
@@ -35,7 +40,7 @@ def close_series(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def with_daily_return(series: DataFrame) -> DataFrame:
     """(close - previous close) / previous close within the symbol; NULL first and
     after a zero close."""
-    prev = F.lag("close").over(SERIES)
+    prev = F.lag("close").over(series_window())
     return series.withColumn("daily_return", F.when(prev != 0, (F.col("close") - prev) / prev))
 
 
@@ -46,24 +51,24 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 def moving_average(bars: DataFrame, n: int = 20) -> DataFrame:
     """Mean close of the current and up to ``n - 1`` preceding bars."""
     return close_series(bars).select("symbol", "bar_date", "close",
-                                     F.avg("close").over(SERIES.rowsBetween(1 - n, 0)).alias(f"ma_{n}"))
+                                     F.avg("close").over(series_window().rowsBetween(1 - n, 0)).alias(f"ma_{n}"))
 
 
 def rolling_volatility(bars: DataFrame, n: int = 20) -> DataFrame:
     """Sample sd of the non-NULL returns among the current and ``n - 1`` preceding bars."""
     r = daily_returns(bars)
     return r.select("symbol", "bar_date", "daily_return",
-                    F.stddev_samp("daily_return").over(SERIES.rowsBetween(1 - n, 0)).alias(f"volatility_{n}"))
+                    F.stddev_samp("daily_return").over(series_window().rowsBetween(1 - n, 0)).alias(f"volatility_{n}"))
 
 
 def cumulative_growth(bars: DataFrame) -> DataFrame:
     """Growth of one unit from the first close: close / first close, NULL from
     the step after the first zero close on (the product of 1 + return breaks there)."""
     s = close_series(bars)
-    first = F.first("close").over(RUNNING)
+    first = F.first("close").over(_running())
     zeros_before = F.count(F.when(F.col("close") == 0, 1)).over(
-        SERIES.rowsBetween(Window.unboundedPreceding, -1))
-    pos = F.row_number().over(SERIES)
+        series_window().rowsBetween(Window.unboundedPreceding, -1))
+    pos = F.row_number().over(series_window())
     growth = (F.when(pos == 1, F.lit(1.0))
                .when(zeros_before == 0, F.col("close") / first))
     return s.select("symbol", "bar_date", growth.alias("growth_index"))
@@ -80,8 +85,8 @@ def max_drawdown(bars: DataFrame, include_first: bool = False) -> DataFrame:
     ``recovery_period`` counts bars from peak to trough.
     """
     s = close_series(bars)
-    pos = F.row_number().over(SERIES)
-    first = F.first("close").over(RUNNING)
+    pos = F.row_number().over(series_window())
+    first = F.first("close").over(_running())
     staged = s.select("symbol", pos.alias("pos"), F.try_divide(F.col("close"), first).alias("idx"))
     start = 1 if include_first else 2
     staged = staged.withColumn("idx", F.when(F.col("pos") >= start, F.col("idx")))
