@@ -62,7 +62,7 @@ def _cell_topk(k: int, budget: int = 4_000_000):
     return run
 
 
-def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 2000, blocks: int | None = None,
+def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 1000, blocks: int | None = None,
            id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
     """Exact k nearest neighbours of every vector among the other vectors of the
     same length, by squared Euclidean distance (double precision), ties by
@@ -74,8 +74,11 @@ def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 2000, blocks: in
         blocks = max(1, math.ceil(n / block_rows))
     blk = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = vecs.select("vec_id", "vec", blk.alias("qb"), others.alias("cb"))
-    cands = vecs.select("vec_id", "vec", others.alias("qb"), blk.alias("cb"))
+    # One task per cell: cells are CPU-bound, so their count is set explicitly
+    # rather than left to byte-based adaptive coalescing.
+    cells = blocks * blocks
+    queries = vecs.select("vec_id", "vec", blk.alias("qb"), others.alias("cb")).repartition(cells, "qb", "cb")
+    cands = vecs.select("vec_id", "vec", others.alias("qb"), blk.alias("cb")).repartition(cells, "qb", "cb")
     partial = (queries.groupBy("qb", "cb")
                .cogroup(cands.groupBy("qb", "cb"))
                .applyInPandas(_cell_topk(k), schema=KNN_SCHEMA))

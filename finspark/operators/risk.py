@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finspark.functions.studentt import fit_t, t_ppf
+from finspark.operators.scan import spread_by
 from finspark.session import ship_package
 
 TRADING_DAYS = 252
+# Largest returns table (symbols x trading days) broadcast to the portfolio legs.
+BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_POSITION = 1000000.0
 
 
@@ -216,7 +219,7 @@ def parametric_var_t(returns: DataFrame, position_value: float = DEFAULT_POSITIO
     if key != "symbol":
         raise ValueError("parametric_var_t groups by symbol")
     ship_package(returns.sparkSession)
-    return _clean(returns, key, value).groupBy(key).applyInPandas(fit, schema=schema)
+    return spread_by(_clean(returns, key, value), key).groupBy(key).applyInPandas(fit, schema=schema)
 
 
 # ------------------------------------------------------------------ portfolios
@@ -236,19 +239,41 @@ def portfolio_weights(holdings: DataFrame) -> DataFrame:
             .filter(F.col("__t") != 0).drop("__t"))
 
 
-def _weighted_returns(weights: DataFrame, returns: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check is an actual count, so the broadcast side has a proven size;
+    above the limit the caller's join stays a shuffle join. The frame is
+    cached because the count and the join both read it.
+    """
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def _legs(weights: DataFrame, returns: DataFrame) -> DataFrame:
+    """Every (portfolio, symbol, date) leg with its weight and return.
+
+    The returns table has one row per symbol and trading day, so it is
+    broadcast when its size allows; the legs then keep the weights'
+    partitioning by portfolio and the groupings below need no shuffle of the
+    (portfolios x symbols x days) legs. The weights are small, and adaptive
+    execution would coalesce their shuffle into very few partitions, leaving
+    the much larger legs in few tasks. A range repartition on the portfolio
+    with an explicit count is kept as is: its sampled bounds balance weight
+    rows (and so legs) across tasks, and it still satisfies every later
+    grouping whose key starts with the portfolio.
+    """
     r = returns.filter(F.col("daily_return").isNotNull()).select("symbol", "bar_date", "daily_return")
-    return weights.join(r, "symbol")
+    return spread_by(weights, "portfolio_id").join(broadcast_if_small(r), "symbol")
 
 
 def portfolio_returns(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """Value-weighted return per portfolio and date, on dates where every
     weighted symbol of the portfolio has a return."""
-    j = _weighted_returns(weights, returns)
-    agg = j.groupBy("portfolio_id", "bar_date").agg(
+    days = _legs(weights, returns).groupBy("portfolio_id", "bar_date").agg(
         F.count(F.lit(1)).alias("__k"), F.first("n_symbols").alias("__n"),
         F.sum(F.col("weight") * F.col("daily_return")).alias("portfolio_return"))
-    return agg.filter(F.col("__k") == F.col("__n")).select("portfolio_id", "bar_date", "portfolio_return")
+    return days.filter(F.col("__k") == F.col("__n")).select("portfolio_id", "bar_date", "portfolio_return")
 
 
 def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float = 0.02,
@@ -257,26 +282,26 @@ def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float
     per portfolio over its complete dates.
 
     The diversification ratio is sigma / sum(|w_i| * sd_i), with sd_i the sample
-    sd of symbol i on the portfolio's complete dates.
+    sd of symbol i on the portfolio's complete dates. All groupings start with
+    the portfolio key, so they reuse the legs' partitioning.
     """
     alpha = _alpha(confidence)
-    j = _weighted_returns(weights, returns)
-    per_date = Window.partitionBy("portfolio_id", "bar_date")
-    complete = (j.withColumn("__k", F.count(F.lit(1)).over(per_date))
+    legs = _legs(weights, returns)
+    complete = (legs.withColumn("__k", F.count(F.lit(1)).over(Window.partitionBy("portfolio_id", "bar_date")))
                 .filter(F.col("__k") == F.col("n_symbols")))
-    sym_sd = (complete.groupBy("portfolio_id", "symbol")
-              .agg(F.stddev_samp("daily_return").alias("__sd"), F.first("weight").alias("weight"))
-              .groupBy("portfolio_id").agg(F.sum(F.abs("weight") * F.col("__sd")).alias("__den")))
-    pr = (complete.groupBy("portfolio_id", "bar_date")
-          .agg(F.sum(F.col("weight") * F.col("daily_return")).alias("r")))
+    den = (complete.groupBy("portfolio_id", "symbol")
+           .agg(F.stddev_samp("daily_return").alias("__sd"), F.first("weight").alias("weight"))
+           .groupBy("portfolio_id").agg(F.sum(F.abs("weight") * F.col("__sd")).alias("__den")))
+    days = complete.groupBy("portfolio_id", "bar_date").agg(
+        F.sum(F.col("weight") * F.col("daily_return")).alias("r"))
     e = F.col("r") - F.lit(risk_free_rate / TRADING_DAYS)
-    agg = pr.groupBy("portfolio_id").agg(
+    agg = days.groupBy("portfolio_id").agg(
         F.count(F.lit(1)).alias("n_dates"), F.stddev_samp("r").alias("__sigma"),
         F.avg(e).alias("__me"), F.stddev_samp(e).alias("__se"), F.percentile("r", alpha).alias("__q"))
     sigma = F.col("__sigma")
     sharpe = F.when(F.col("__se") > 0, F.lit(math.sqrt(TRADING_DAYS)) * F.col("__me") / F.col("__se")) \
         .otherwise(F.lit(0.0))
-    return agg.join(sym_sd, "portfolio_id", "left").select(
+    return agg.join(den, "portfolio_id", "left").select(
         "portfolio_id", "n_dates",
         F.round(sigma * F.lit(math.sqrt(TRADING_DAYS)), 4).alias("annual_volatility"),
         F.round(sharpe, 2).alias("sharpe"),
@@ -341,7 +366,7 @@ def portfolio_selection(weights: DataFrame, returns: DataFrame, num_portfolios:
         w = rng.random((num_portfolios, k))
         w /= w.sum(axis=1, keepdims=True)
         ret = w @ mu * TRADING_DAYS
-        vol = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", w, cov_m, w), 0.0) * TRADING_DAYS)
+        vol = np.sqrt(np.maximum(((w @ cov_m) * w).sum(axis=1), 0.0) * TRADING_DAYS)
         with np.errstate(divide="ignore", invalid="ignore"):
             sharpe = np.where(vol > 0, (ret - rf) / vol, 0.0)
         picks = [("max_sharpe", int(np.argmax(sharpe))), ("min_volatility", int(np.argmin(vol)))]
@@ -353,4 +378,4 @@ def portfolio_selection(weights: DataFrame, returns: DataFrame, num_portfolios:
             "weights": [w[i].tolist() for _, i in picks], "expected_return": [float(ret[i]) for _, i in picks],
             "volatility": [float(vol[i]) for _, i in picks], "sharpe": [float(sharpe[i]) for _, i in picks]})
 
-    return cells.groupBy("portfolio_id").applyInPandas(score, schema=SELECTION_SCHEMA)
+    return spread_by(cells, "portfolio_id").groupBy("portfolio_id").applyInPandas(score, schema=SELECTION_SCHEMA)

@@ -28,6 +28,18 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(df: DataFrame, *keys: str, num_partitions: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` into an explicit number of partitions.
+
+    Used before work whose cost is far larger than its input: CPU-heavy
+    grouped pandas functions, or joins that multiply a small table. Adaptive
+    execution sizes shuffles by bytes and would pack such a small input into
+    one or two tasks; an explicit range repartition is left as is, balances
+    rows by sampled bounds, and satisfies any later grouping on these keys.
+    """
+    return df.repartitionByRange(num_partitions or _shuffle_partitions(df), *keys)
+
+
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column],
                 sums: dict[str, Column] | None = None, position: str | None = "pos",
                 key_total: str | None = None, num_partitions: int | None = None,
