@@ -12,6 +12,12 @@ parallel prefix scan instead:
    an offset (a key spans at most as many slices as there are partitions);
 4. add each slice's offset back to its rows.
 
+Steps 2 and 3 both read the range-partitioned rows, and the range bounds come
+from sampling, so a recomputation could place a row in another slice. The
+partitioned rows are therefore written once with a reliable ``checkpoint()``
+to the session's checkpoint folder: both steps see the same slices, and a
+lost executor re-reads them instead of re-sampling.
+
 Money is summed as ``decimal(38, 9)`` so the result does not depend on where
 the partition boundaries fall.
 """
@@ -21,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finspark.sources.files import shared_work_dir
+
 EXACT_MONEY = "decimal(38,9)"
 
 
@@ -61,8 +69,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column],
     staged = df
     for name, expr in sums.items():
         staged = staged.withColumn(f"__v_{name}", expr.cast(EXACT_MONEY))
+    shared_work_dir(df.sparkSession)
     ranged = (staged.repartitionByRange(n_parts, *key_order, *order)
-                    .withColumn("__pid", F.spark_partition_id()))
+                    .withColumn("__pid", F.spark_partition_id())
+                    .checkpoint(eager=True))
 
     local_w = (Window.partitionBy("__pid", *keys).orderBy(*order)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
