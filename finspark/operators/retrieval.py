@@ -72,7 +72,7 @@ def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 1000, blocks: in
     if blocks is None:
         n = vecs.count()
         blocks = max(1, math.ceil(n / block_rows))
-    blk = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    blk = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     # One task per cell: cells are CPU-bound, so their count is set explicitly
     # rather than left to byte-based adaptive coalescing.
