@@ -95,10 +95,29 @@ def fit_lasso(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFr
     return _linear_report(spark, data_dir, lambda t, f: fc.fit_lasso(t, f, alpha))
 
 
+_FORESTS: dict[tuple[str, str], object] = {}
+
+
+def _tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = fc.lag_feature_names()
+    return _split(spark, data_dir).select("symbol", "bar_date", "split", "close",
+                                          *[F.col(f).cast("double").alias(f) for f in feats])
+
+
+def fitted_forest(spark: SparkSession, data_dir: str):
+    """The random forest of the lag features, fitted once per application and
+    data folder (the fit is seeded, so sharing it changes no result)."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _FORESTS:
+        train = _tree_rows(spark, data_dir).filter(F.col("split") == "train").cache()
+        _FORESTS[key] = fc.fit_random_forest(train, fc.lag_feature_names())
+        train.unpersist()
+    return _FORESTS[key]
+
+
 def _tree_report(spark: SparkSession, data_dir: str, fit) -> DataFrame:
     feats = fc.lag_feature_names()
-    rows = _split(spark, data_dir).select("symbol", "bar_date", "split", "close",
-                                          *[F.col(f).cast("double").alias(f) for f in feats]).cache()
+    rows = _tree_rows(spark, data_dir).cache()
     model = fit(rows.filter(F.col("split") == "train"), feats)
     pred = fc.predict(model, rows, feats)
     y, p = F.col("close"), F.col("prediction")
@@ -118,7 +137,7 @@ def _tree_report(spark: SparkSession, data_dir: str, fit) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (100 trees, depth 10) on the lag features; train and test errors."""
-    return _tree_report(spark, data_dir, fc.fit_random_forest)
+    return _tree_report(spark, data_dir, lambda train, feats: fitted_forest(spark, data_dir))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +148,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag features ranked by their importance in the fitted random forest."""
     feats = fc.lag_feature_names()
-    rows = _split(spark, data_dir).filter(F.col("split") == "train").select(
-        "close", *[F.col(f).cast("double").alias(f) for f in feats])
-    model = fc.fit_random_forest(rows, feats)
-    imp = model.featureImportances.toArray().tolist()
+    imp = fitted_forest(spark, data_dir).featureImportances.toArray().tolist()
     table = spark.createDataFrame(list(zip(feats, [float(x) for x in imp])), "feature string, importance double")
     # 25 rows, one per feature: a single-partition ranking window is fine here.
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
