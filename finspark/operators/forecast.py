@@ -171,17 +171,32 @@ def fit_lasso(train: DataFrame, features: list[str], alpha: float = 0.01, label:
                              max_iter=1000, tol=1e-12)
 
 
+def tree_memory_mb(spark) -> int:
+    """Per-task histogram budget for tree learning, sized from the JVM heap.
+
+    MLlib aggregates split statistics for a group of nodes in every task at
+    once, up to ``maxMemoryInMB`` each; with several concurrent tasks in one
+    JVM the default (256 MB) can exceed a small heap. A quarter of the heap is
+    shared among the concurrent tasks, between 16 and 256 MB each.
+    """
+    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2 ** 20
+    tasks = max(1, spark.sparkContext.defaultParallelism) if spark.sparkContext.master.startswith("local") else \
+        max(1, int(spark.conf.get("spark.executor.cores", "1")))
+    return int(min(256, max(16, heap_mb * 0.25 / tasks)))
+
+
 def fit_random_forest(train: DataFrame, features: list[str], label: str = "close", num_trees: int = 100,
                       max_depth: int = 10, seed: int = 42):
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=num_trees, maxDepth=max_depth,
-                               featureSubsetStrategy="all", seed=seed, maxBins=64)
+                               featureSubsetStrategy="all", seed=seed,
+                               maxMemoryInMB=tree_memory_mb(train.sparkSession))
     return rf.fit(assemble(train, features))
 
 
 def fit_boosted_trees(train: DataFrame, features: list[str], label: str = "close", rounds: int = 100,
                       step: float = 0.1, max_depth: int = 5, seed: int = 42):
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=step, maxDepth=max_depth,
-                       lossType="squared", seed=seed, maxBins=64, cacheNodeIds=True)
+                       lossType="squared", seed=seed, maxMemoryInMB=tree_memory_mb(train.sparkSession))
     return gbt.fit(assemble(train, features))
 
 
