@@ -95,6 +95,10 @@ def comp_time_split(rows: DataFrame, period: dict, require_digits: bool = False)
     the input columns with ``reject_reason`` BAD_ID (wins) or BAD_DATE.
     """
     flagged = rows.withColumn("__reason", _reason(require_digits))
+    return _split_flagged(flagged, period)
+
+
+def _split_flagged(flagged: DataFrame, period: dict) -> tuple[DataFrame, DataFrame]:
     daily = flagged.filter(F.col("__reason").isNull()).select(
         F.lit(period["pp_end_year"]).cast("int").alias("pp_end_year"),
         F.lit(period["pp_num"]).cast("int").alias("pp_num"),
@@ -106,6 +110,16 @@ def comp_time_split(rows: DataFrame, period: dict, require_digits: bool = False)
     return daily, rejects
 
 
+def flag_rows(rows: DataFrame, require_digits: bool = False) -> DataFrame:
+    """Input rows with their reject reason (NULL for rows the load accepts)."""
+    return rows.withColumn("__reason", _reason(require_digits))
+
+
+def split_flagged(flagged: DataFrame, period: dict) -> tuple[DataFrame, DataFrame]:
+    """(daily, rejects) from rows already carrying their reason (see :func:`flag_rows`)."""
+    return _split_flagged(flagged, period)
+
+
 def comp_time_rejects(rows: DataFrame, require_digits: bool = False) -> DataFrame:
     """Rows the load refuses, with the reason; needs no pay period."""
     flagged = rows.withColumn("__reason", _reason(require_digits))
@@ -140,13 +154,24 @@ def audit_counter(loaded_count: DataFrame, period: dict, run_time) -> DataFrame:
         F.lit(1).cast("int").alias("cycle_id"))
 
 
+# Texts of the load notification; {env}, {period} and {count} are filled in.
+SUBJECT_TEMPLATE = "{env} Comp Time File loaded successfully for Pay Period: {period}"
+MESSAGE_PREFIX = "Number of Detail Records from Comp Time file\t= "
+
+
+def message_texts(count: int, period: dict, environment: str = "Dev:") -> dict:
+    """Subject, message and period id for a finished load of ``count`` rows."""
+    year_num = str(period["pp_year_num"])
+    return {"subject": SUBJECT_TEMPLATE.format(env=environment, period=year_num),
+            "message": f"{MESSAGE_PREFIX}{int(count)}", "period_id": year_num}
+
+
 def audit_message(loaded_count: DataFrame, period: dict, environment: str = "Dev:") -> DataFrame:
     """Subject, message and period-id text of the load notification."""
     year_num = str(period["pp_year_num"])
     return loaded_count.select(
-        F.lit(f"{environment} Comp Time File loaded successfully for Pay Period: {year_num}").alias("subject"),
-        F.concat(F.lit("Number of Detail Records from Comp Time file\t= "),
-                 F.col("counter_value").cast("long").cast("string")).alias("message"),
+        F.lit(SUBJECT_TEMPLATE.format(env=environment, period=year_num)).alias("subject"),
+        F.concat(F.lit(MESSAGE_PREFIX), F.col("counter_value").cast("long").cast("string")).alias("message"),
         F.lit(year_num).alias("period_id"))
 
 

@@ -44,12 +44,17 @@ def run_load(rows: DataFrame, periods: DataFrame, out_dir: str, run_time=None, e
     spark = rows.sparkSession
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     period = payroll.fetch_current_pay_period(periods)
-    daily, rejects = payroll.comp_time_split(rows, period, require_digits)
-    loaded = files.write_parquet(conform(daily, payroll.DAILY_TARGET), f"{out_dir}/daily")
-    rejected = files.write_rejects_csv(rejects, f"{out_dir}/rejects")
+    # Both sinks read the validated rows; keep them so the file is parsed once.
+    flagged = payroll.flag_rows(rows, require_digits).persist()
+    try:
+        daily, rejects = payroll.split_flagged(flagged, period)
+        loaded = files.write_parquet(conform(daily, payroll.DAILY_TARGET), f"{out_dir}/daily")
+        rejected = files.write_rejects_csv(rejects, f"{out_dir}/rejects")
+    finally:
+        flagged.unpersist()
     count_row = spark.createDataFrame([(loaded,)], "counter_value long")
-    files.write_parquet(payroll.audit_counter(count_row, period, run_time), f"{out_dir}/counter")
-    msg = payroll.audit_message(count_row, period, environment).first()
+    files.write_parquet(payroll.audit_counter(count_row, period, run_time), f"{out_dir}/counter", partitions=1)
+    msg = payroll.message_texts(loaded, period, environment)
     files.write_small_text(spark, f"{out_dir}/message_file.txt",
                            f"SUBJECT: {msg['subject']}\nMESSAGE: {msg['message']}\n")
     files.write_small_text(spark, f"{out_dir}/date_file.txt", f"{msg['period_id']}\n")

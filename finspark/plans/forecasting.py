@@ -104,7 +104,7 @@ def _tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                           *[F.col(f).cast("double").alias(f) for f in feats])
 
 
-def fitted_forest(spark: SparkSession, data_dir: str):
+def _fitted_forest(spark: SparkSession, data_dir: str):
     """The random forest of the lag features, fitted once per application and
     data folder (the fit is seeded, so sharing it changes no result)."""
     key = (spark.sparkContext.applicationId, data_dir)
@@ -137,7 +137,7 @@ def _tree_report(spark: SparkSession, data_dir: str, fit) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (100 trees, depth 10) on the lag features; train and test errors."""
-    return _tree_report(spark, data_dir, lambda train, feats: fitted_forest(spark, data_dir))
+    return _tree_report(spark, data_dir, lambda train, feats: _fitted_forest(spark, data_dir))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag features ranked by their importance in the fitted random forest."""
     feats = fc.lag_feature_names()
-    imp = fitted_forest(spark, data_dir).featureImportances.toArray().tolist()
+    imp = _fitted_forest(spark, data_dir).featureImportances.toArray().tolist()
     table = spark.createDataFrame(list(zip(feats, [float(x) for x in imp])), "feature string, importance double")
     # 25 rows, one per feature: a single-partition ranking window is fine here.
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())

@@ -64,19 +64,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file atomically: write a sibling, then rename over."""
-    fs, p = _fs(spark, path)
+    """Write a small control file atomically: write a uniquely named sibling,
+    then rename it over the target in one step (Hadoop ``FileContext`` rename
+    with overwrite), so readers see the old or the new file, never a part."""
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    fs = target.getFileSystem(conf)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not move control file into place at {path}")
+    rename_cls = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    opts = spark.sparkContext._gateway.new_array(rename_cls, 1)
+    opts[0] = rename_cls.OVERWRITE
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    fc.rename(fs.makeQualified(tmp), fs.makeQualified(target), opts)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
