@@ -10,8 +10,15 @@ from finspark.operators.scan import prefix_scan
 
 
 def accounts_min_balance(accounts: DataFrame, min_balance: float = 1000.0) -> DataFrame:
-    """Accounts with balance at or above ``min_balance``; a missing balance counts as 0."""
-    return accounts.filter(F.coalesce(F.col("balance"), F.lit(0.0)) >= F.lit(float(min_balance)))
+    """Accounts with balance at or above ``min_balance``; a missing balance counts as 0.
+
+    The threshold is known when the plan is built, so the NULL case is
+    decided here and the remaining comparison is pushed into the scan.
+    """
+    at_least = F.col("balance") >= F.lit(float(min_balance))
+    if min_balance <= 0:
+        at_least = at_least | F.col("balance").isNull()
+    return accounts.filter(at_least)
 
 
 def high_value_account_ids(accounts: DataFrame, min_balance: float = 10000.0) -> DataFrame:

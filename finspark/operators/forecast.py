@@ -9,6 +9,7 @@ driver.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -140,13 +141,20 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 def fit_least_squares(train: DataFrame, features: list[str], label: str = "close",
                       reg_param: float = 0.0, elastic_net: float = 0.0, solver: str = "normal",
-                      max_iter: int = 100, tol: float = 1e-6):
-    """MLlib linear regression with an unpenalised intercept and no internal
-    feature standardisation, so the penalty applies to the given features."""
+                      max_iter: int = 100, tol: float = 1e-6) -> PipelineModel:
+    """A fitted ``Pipeline`` of feature assembly and MLlib linear regression with
+    an unpenalised intercept and no internal feature standardisation, so the
+    penalty applies to the given features."""
     lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
                           regParam=reg_param, elasticNetParam=elastic_net, standardization=False,
                           fitIntercept=True, solver=solver, maxIter=max_iter, tol=tol)
-    return lr.fit(assemble(train, features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    return Pipeline(stages=[assembler, lr]).fit(train)
+
+
+def model_stage(model):
+    """The estimator stage of a fitted pipeline (the model itself otherwise)."""
+    return model.stages[-1] if isinstance(model, PipelineModel) else model
 
 
 def fit_ridge(train: DataFrame, features: list[str], alpha: float = 1.0, label: str = "close"):
@@ -201,9 +209,11 @@ def fit_boosted_trees(train: DataFrame, features: list[str], label: str = "close
 
 
 def predict(model, df: DataFrame, features: list[str]) -> DataFrame:
-    """Score rows with a fitted model; fails when no model is given."""
+    """Score rows with a fitted model or pipeline; fails when no model is given."""
     if model is None:
         raise ValueError("no fitted model was supplied")
+    if isinstance(model, PipelineModel):
+        return model.transform(df).drop("features")
     return model.transform(assemble(df, features)).drop("features")
 
 

@@ -66,6 +66,13 @@ def ledger_with_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return ledger.join(acc, "account_id", "inner").select(*LEDGER_COLUMNS, "balance", "status", "account_type")
 
 
+def join_accounts(ledger: DataFrame, accounts: DataFrame, how: str = "left") -> DataFrame:
+    """Equi-join of the ledger to the account book on ``account_id`` with the
+    given join type (inner, left, right, full, left_semi, left_anti)."""
+    acc = accounts.select("account_id", "balance", "status", "account_type")
+    return ledger.join(acc, "account_id", how)
+
+
 def ledger_unknown_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Ledger rows whose account is NULL or absent from the book (anti-join)."""
     return ledger.join(accounts.select("account_id"), "account_id", "left_anti").select(*LEDGER_COLUMNS)
@@ -165,8 +172,15 @@ def amount_percentiles(ledger: DataFrame) -> DataFrame:
 
 
 def unusual_transactions(ledger: DataFrame, threshold: float = 5000.0) -> DataFrame:
-    """Rows whose absolute amount is strictly above ``threshold``."""
-    return ledger.filter(F.abs(F.col("amount")) > F.lit(float(threshold)))
+    """Rows whose absolute amount is strictly above ``threshold``.
+
+    Stated as two comparisons rather than ``abs`` so they reach the Parquet
+    scan as pushed filters (amount is copied unchanged from the raw lines).
+    """
+    t = float(threshold)
+    if t < 0:
+        return ledger.filter(F.col("amount").isNotNull())
+    return ledger.filter((F.col("amount") > F.lit(t)) | (F.col("amount") < F.lit(-t)))
 
 
 def largest_transactions(ledger: DataFrame, k: int = 100) -> DataFrame:

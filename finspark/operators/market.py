@@ -74,40 +74,46 @@ def cumulative_growth(bars: DataFrame) -> DataFrame:
     return s.select("symbol", "bar_date", growth.alias("growth_index"))
 
 
-def max_drawdown(bars: DataFrame, include_first: bool = False) -> DataFrame:
-    """Largest fall of the growth index from its running peak, per symbol.
-
-    Index values are close / first close from the second bar on (or the first,
-    with ``include_first``). The running peak is a running ``max`` of
-    ``(index, -position)``, which carries the first position of the peak; the
-    worst row is then picked by ``min`` over ``(-drawdown, position)``, so the
-    first trough wins ties. Drawdown is 4 dp, index values 2 dp, and
-    ``recovery_period`` counts bars from peak to trough.
+def drawdown(indexed: DataFrame, key: str, include_from: int = 1) -> DataFrame:
+    """Largest fall of an index from its running peak, per key.
+
+    ``indexed`` has ``key``, a 1-based ``pos`` and the index value ``idx``;
+    positions before ``include_from`` are ignored. The running peak is a
+    running ``max`` of ``(idx, -pos)``, which carries the first position of the
+    peak; the worst row is then picked by ``min`` over ``(-drawdown, pos)``, so
+    the first trough wins ties. Drawdown is 4 dp, index values 2 dp, and
+    ``recovery_period`` counts positions from peak to trough; a key with no
+    index value gets drawdown 0 and NULLs.
     """
-    s = close_series(bars)
-    pos = F.row_number().over(series_window())
-    first = F.first("close").over(_running())
-    staged = s.select("symbol", pos.alias("pos"), F.try_divide(F.col("close"), first).alias("idx"))
-    start = 1 if include_first else 2
-    staged = staged.withColumn("idx", F.when(F.col("pos") >= start, F.col("idx")))
+    staged = indexed.withColumn("idx", F.when(F.col("pos") >= include_from, F.col("idx")))
     peak = F.max(F.when(F.col("idx").isNotNull(), F.struct(F.col("idx").alias("v"), (-F.col("pos")).alias("p")))
-                 ).over(Window.partitionBy("symbol").orderBy("pos")
+                 ).over(Window.partitionBy(key).orderBy("pos")
                         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     with_peak = staged.withColumn("__peak", peak)
     dd = F.try_divide(F.col("__peak.v") - F.col("idx"), F.col("__peak.v"))
     worst = F.min(F.when(F.col("idx").isNotNull(), F.struct(
         (-dd).alias("neg_dd"), F.col("pos").alias("pos"), F.col("__peak.v").alias("peak_v"),
         (-F.col("__peak.p")).alias("peak_pos"), F.col("idx").alias("trough_v"))))
-    agg = with_peak.groupBy("symbol").agg(worst.alias("w"))
+    agg = with_peak.groupBy(key).agg(worst.alias("w"))
     has = F.col("w").isNotNull()
     return agg.select(
-        "symbol",
+        key,
         F.when(has, F.round(-F.col("w.neg_dd"), 4)).otherwise(F.lit(0.0)).alias("max_drawdown"),
         F.round("w.peak_v", 2).alias("peak_value"),
         F.round("w.trough_v", 2).alias("trough_value"),
         (F.col("w.pos") - F.col("w.peak_pos")).cast("int").alias("recovery_period"))
 
 
+def max_drawdown(bars: DataFrame, include_first: bool = False) -> DataFrame:
+    """Largest fall of each symbol's growth index (close / first close) from its
+    running peak. The index starts at the second bar unless ``include_first``."""
+    s = close_series(bars)
+    pos = F.row_number().over(series_window())
+    first = F.first("close").over(_running())
+    indexed = s.select("symbol", pos.alias("pos"), F.try_divide(F.col("close"), first).alias("idx"))
+    return drawdown(indexed, "symbol", 1 if include_first else 2)
+
+
 def return_statistics(returns: DataFrame, key: str = "symbol", value: str = "daily_return") -> DataFrame:
     """n, mean, sample variance and sd, population skewness and excess kurtosis."""
     r = F.col(value)
@@ -117,8 +123,15 @@ def return_statistics(returns: DataFrame, key: str = "symbol", value: str = "dai
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:
-    """Bars with no NULL in any column; repeated bars stay."""
-    return bars.na.drop(how="any")
+    """Bars with no NULL in any column; repeated bars stay.
+
+    Written as one ``IS NOT NULL`` test per column so the tests reach the
+    Parquet scan as pushed filters.
+    """
+    cond = F.lit(True)
+    for c in bars.columns:
+        cond = cond & F.col(c).isNotNull()
+    return bars.filter(cond)
 
 
 # ------------------------------------------------------------------ pairs of held symbols

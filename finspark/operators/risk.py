@@ -309,6 +309,25 @@ def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float
         F.round(F.when(F.col("__den") > 0, sigma / F.col("__den")), 4).alias("diversification_ratio"))
 
 
+def portfolio_drawdown(weights: DataFrame, returns: DataFrame) -> DataFrame:
+    """Maximum drawdown of each portfolio's growth index.
+
+    The index is the running product of (1 + portfolio return) over the
+    portfolio's complete dates, starting from 1.0 before the first date (so a
+    loss on the first date counts). A portfolio's dates are bounded by the
+    calendar, so the running product is a window per portfolio.
+    """
+    from finspark.operators.market import drawdown
+    days = portfolio_returns(weights, returns)
+    w = Window.partitionBy("portfolio_id").orderBy("bar_date")
+    growth = days.select("portfolio_id", (F.row_number().over(w) + 1).alias("pos"),
+                         F.product(F.lit(1.0) + F.col("portfolio_return")).over(
+                             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("idx"))
+    start = days.select("portfolio_id").distinct().select("portfolio_id", F.lit(1).alias("pos"),
+                                                           F.lit(1.0).alias("idx"))
+    return drawdown(growth.unionByName(start), "portfolio_id", 1)
+
+
 SELECTION_SCHEMA = T.StructType([
     T.StructField("portfolio_id", T.LongType()),
     T.StructField("pick", T.StringType()),

@@ -76,6 +76,21 @@ def ledger_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.ledger_with_accounts(_ledger(spark, data_dir), _accounts(spark, data_dir))
 
 
+def join_accounts_transactions(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
+    """Every signed ledger row with its account's attributes (NULL when the
+    account is unknown), or another join type through ``how``."""
+    out = led.join_accounts(_ledger(spark, data_dir), _accounts(spark, data_dir), how)
+    if how in ("left_semi", "left_anti"):
+        return out.select(*led.LEDGER_COLUMNS)
+    return out.select(*led.LEDGER_COLUMNS, "balance", "status", "account_type")
+
+
+def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed amounts summed per account with one column per transaction type,
+    the type values found in the data; empty cells are NULL."""
+    return led.pivot_sum(_ledger(spark, data_dir), "account_id", "txn_type", "signed_amount")
+
+
 def ledger_unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed ledger rows pointing to no known account."""
     return led.ledger_unknown_accounts(_ledger(spark, data_dir), _accounts(spark, data_dir))

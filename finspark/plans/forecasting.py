@@ -46,8 +46,9 @@ def _price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_row(model, metrics: DataFrame, coef_names: list[str]) -> DataFrame:
-    coefs = model.coefficients.toArray().tolist()
-    return metrics.select(F.lit(float(model.intercept)).alias("intercept"),
+    lr = fc.model_stage(model)
+    coefs = lr.coefficients.toArray().tolist()
+    return metrics.select(F.lit(float(lr.intercept)).alias("intercept"),
                           *[F.lit(float(c)).alias(f"coef_{n}") for c, n in zip(coefs, coef_names)],
                           *metrics.columns)
 

@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Plain SQL stating the result of the queries that plain SQL can state.
 
 Each ``<query>.sql`` file computes, over tables registered as views under
 their feed names, the same rows as the query of that name. The tests run
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):

@@ -171,6 +171,11 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.portfolio_risk(_weights(spark, data_dir), _returns(spark, data_dir))
 
 
+def portfolio_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest fall of each portfolio's value-weighted growth index from its peak."""
+    return risk.portfolio_drawdown(_weights(spark, data_dir), _returns(spark, data_dir))
+
+
 def portfolio_selection(spark: SparkSession, data_dir: str, num_portfolios: int = 10000, seed: int = 42,
                         target_return: float | None = 0.10) -> DataFrame:
     """Max-Sharpe, min-volatility and nearest-to-target random weightings per portfolio."""
@@ -180,22 +185,18 @@ def portfolio_selection(spark: SparkSession, data_dir: str, num_portfolios: int
 
 # ------------------------------------------------------------------ report
 
-def _portfolio_drawdown_and_fit(port_ret: DataFrame) -> DataFrame:
-    """Per portfolio: max drawdown of its growth index, and the fit (r2) and
-    directional accuracy of the naive previous-value forecast of that index."""
+def _portfolio_fit(port_ret: DataFrame) -> DataFrame:
+    """Per portfolio: fit (r2) and directional accuracy of the naive
+    previous-value forecast of its growth index."""
     w = Window.partitionBy("portfolio_id").orderBy("bar_date")
     growth = port_ret.withColumn(
         "idx", F.product(F.lit(1.0) + F.col("portfolio_return")).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    peak = F.max("idx").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = growth.withColumn("dd", F.try_divide(peak - F.col("idx"), peak)).withColumn(
-        "prev", F.lag("idx").over(w))
-    pairs = staged.filter(F.col("prev").isNotNull())
+    pairs = growth.withColumn("prev", F.lag("idx").over(w)).filter(F.col("prev").isNotNull())
     fit = fc.regression_summary(pairs, "idx", "prev", keys=["portfolio_id"]).select("portfolio_id",
                                                                                      F.col("r2").alias("model_r2"))
     da = fc.directional_accuracy(pairs, "portfolio_id", "bar_date", "idx", "prev")
-    dd = staged.groupBy("portfolio_id").agg(F.max("dd").alias("max_drawdown"))
-    return dd.join(fit, "portfolio_id", "left").join(da, "portfolio_id", "left")
+    return fit.join(da, "portfolio_id", "left")
 
 
 def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,13 +217,14 @@ def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = _returns(spark, data_dir)
     prisk = risk.portfolio_risk(weights, returns).select("portfolio_id", "n_dates", "annual_volatility",
                                                          "sharpe", "var_amount")
-    extra = _portfolio_drawdown_and_fit(risk.portfolio_returns(weights, returns))
-    report = (summary.join(prisk, "portfolio_id", "left").join(extra, "portfolio_id", "left")
-              .join(advice, "portfolio_id", "left"))
+    fit = _portfolio_fit(risk.portfolio_returns(weights, returns))
+    dd = risk.portfolio_drawdown(weights, returns).select("portfolio_id", "max_drawdown")
+    report = (summary.join(prisk, "portfolio_id", "left").join(dd, "portfolio_id", "left")
+              .join(fit, "portfolio_id", "left").join(advice, "portfolio_id", "left"))
     return report.select(
         "portfolio_id", "total_value", "total_cost", "total_gain_loss", "total_return_pct", "num_holdings",
         "best_symbol", "worst_symbol", F.col("n_dates").alias("return_days"), "annual_volatility",
-        F.col("var_amount").alias("var_amount_95"), "sharpe", F.round("max_drawdown", 4).alias("max_drawdown"),
+        F.col("var_amount").alias("var_amount_95"), "sharpe", "max_drawdown",
         F.round("model_r2", 4).alias("model_r2"), F.round("directional_accuracy", 4).alias("directional_accuracy"),
         "recommendations")
 

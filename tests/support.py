@@ -1,5 +1,5 @@
 """Helpers for the tests: locating query functions and comparing a Spark
-result with the reference SQL run in DuckDB."""
+result with plain SQL of that result run in DuckDB."""
 
 from __future__ import annotations
 

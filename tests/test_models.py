@@ -12,7 +12,7 @@ from support import sf_dir
 
 def test_linear_example(spark):
     df = spark.createDataFrame([(2.0, 5.0, 7.0), (3.0, 6.0, 9.0), (4.0, 4.0, 8.0)], "a double, b double, close double")
-    m = fc.fit_least_squares(df, ["a", "b"])
+    m = fc.model_stage(fc.fit_least_squares(df, ["a", "b"]))
     assert m.coefficients.toArray() == pytest.approx([1.0, 1.0], abs=1e-9)
     assert m.intercept == pytest.approx(0.0, abs=1e-9)
 
@@ -33,7 +33,7 @@ def _frame(spark, x, y):
 def test_ridge_reaches_the_closed_form_minimum(spark):
     x, y = _design()
     df, cols = _frame(spark, x, y)
-    m = fc.fit_ridge(df, cols, alpha=1.0)
+    m = fc.model_stage(fc.fit_ridge(df, cols, alpha=1.0))
     xc, yc = x - x.mean(0), y - y.mean()
     w = np.linalg.solve(xc.T @ xc + np.eye(x.shape[1]), xc.T @ yc)
     b = y.mean() - x.mean(0) @ w
@@ -48,7 +48,7 @@ def test_lasso_reaches_the_coordinate_descent_minimum(spark):
     x, y = _design(seed=9)
     df, cols = _frame(spark, x, y)
     alpha = 0.01
-    m = fc.fit_lasso(df, cols, alpha=alpha)
+    m = fc.model_stage(fc.fit_lasso(df, cols, alpha=alpha))
     n, p = x.shape
     xc, yc = x - x.mean(0), y - y.mean()
     w = np.zeros(p)
