@@ -209,15 +209,12 @@ def parametric_var_t(returns: DataFrame, position_value: float = DEFAULT_POSITIO
             scale = float(np.std(x, ddof=1)) if n > 1 else float("nan")
             var = loc + z * scale if n > 1 else float("nan")
             dist = "normal"
-        return pd.DataFrame({"symbol": [pdf[key].iloc[0]], "n_returns": [n], "distribution": [dist],
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "n_returns": [n], "distribution": [dist],
                              "df": [df], "loc": [loc], "scale": [scale],
                              "var_return": [round(var, 4) if var == var else None],
                              "var_amount": [round(v * abs(var), 2) if var == var else None]})
 
-    schema = T_VAR_SCHEMA if key == "symbol" else T.StructType(
-        [T.StructField(key, returns.schema[key].dataType)] + T_VAR_SCHEMA.fields[1:])
-    if key != "symbol":
-        raise ValueError("parametric_var_t groups by symbol")
+    schema = T.StructType([T.StructField(key, returns.schema[key].dataType)] + T_VAR_SCHEMA.fields[1:])
     ship_package(returns.sparkSession)
     return spread_by(_clean(returns, key, value), key).groupBy(key).applyInPandas(fit, schema=schema)
 
