@@ -307,7 +307,13 @@ def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float
 
 
 def portfolio_drawdown(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Maximum drawdown of each portfolio's growth index.
+    """Maximum drawdown of each portfolio's growth index (see
+    :func:`drawdown_of_returns`)."""
+    return drawdown_of_returns(portfolio_returns(weights, returns))
+
+
+def drawdown_of_returns(days: DataFrame) -> DataFrame:
+    """Maximum drawdown of each portfolio's growth index from its daily returns.
 
     The index is the running product of (1 + portfolio return) over the
     portfolio's complete dates, starting from 1.0 before the first date (so a
@@ -315,7 +321,6 @@ def portfolio_drawdown(weights: DataFrame, returns: DataFrame) -> DataFrame:
     calendar, so the running product is a window per portfolio.
     """
     from finspark.operators.market import drawdown
-    days = portfolio_returns(weights, returns)
     w = Window.partitionBy("portfolio_id").orderBy("bar_date")
     growth = days.select("portfolio_id", (F.row_number().over(w) + 1).alias("pos"),
                          F.product(F.lit(1.0) + F.col("portfolio_return")).over(

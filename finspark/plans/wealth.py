@@ -217,8 +217,9 @@ def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = _returns(spark, data_dir)
     prisk = risk.portfolio_risk(weights, returns).select("portfolio_id", "n_dates", "annual_volatility",
                                                          "sharpe", "var_amount")
-    fit = _portfolio_fit(risk.portfolio_returns(weights, returns))
-    dd = risk.portfolio_drawdown(weights, returns).select("portfolio_id", "max_drawdown")
+    days = risk.portfolio_returns(weights, returns)
+    fit = _portfolio_fit(days)
+    dd = risk.drawdown_of_returns(days).select("portfolio_id", "max_drawdown")
     report = (summary.join(prisk, "portfolio_id", "left").join(dd, "portfolio_id", "left")
               .join(fit, "portfolio_id", "left").join(advice, "portfolio_id", "left"))
     return report.select(
