@@ -49,13 +49,17 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", header: bool
 
 def run_load(txns: DataFrame, target_path: str, rejects_path: str, load_date=None,
              cutoff=cust.DEFAULT_CUTOFF, threshold: float = cust.HIGH_VALUE_THRESHOLD,
-             partitions: int | None = None, versioned: bool = False) -> LoadResult:
+             partitions: int | None = None, versioned: bool = False,
+             partition_by: list[str] | None = None) -> LoadResult:
     """Run one load and write its outputs.
 
     The flagged slice is cached because it feeds both sinks; counters are
     gathered with ``observe`` during the writes instead of extra count jobs.
     With ``versioned`` the target is written as a new table version, so
-    readers never see a partial target.
+    readers never see a partial target. ``partition_by`` writes the target in
+    one folder per value of low-cardinality columns (such as ``load_dt``) so
+    readers filtering on them prune folders; each task writes its own files,
+    with no extra shuffle that would send a large value to one task.
     """
     load_date = load_date or dt.date.today()
     flagged = cust.flag_transactions(cust.txn_since(txns, cutoff), threshold).persist()
@@ -68,7 +72,7 @@ def run_load(txns: DataFrame, target_path: str, rejects_path: str, load_date=Non
         if versioned:
             written_path, loaded = files.write_new_version(target, target_path, partitions=partitions)
         else:
-            loaded = files.write_parquet(target, target_path, partitions=partitions)
+            loaded = files.write_parquet(target, target_path, partitions=partitions, partition_by=partition_by)
             written_path = target_path
         rejected = files.write_rejects_csv(rejects, rejects_path)
     finally:

@@ -84,6 +84,17 @@ def test_load_reads_csv_with_and_without_header_and_writes_sinks(spark, scratch_
     assert spark.read.option("header", "true").csv(f"{out}/rejects").count() == 0
 
 
+def test_partitioned_target_prunes_by_load_date(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "part")
+    customer360.run_load(six_rows(spark), f"{out}/target", f"{out}/rejects", dt.date(2024, 1, 1),
+                         partition_by=["load_dt"])
+    assert os.path.isdir(os.path.join(out, "target", "load_dt=2024-01-01"))
+    back = spark.read.parquet(f"{out}/target").filter(F.col("load_dt") == dt.date(2024, 1, 1))
+    assert back.count() == 3
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load_dt" in plan
+
+
 def test_target_schema_check_fails_before_writing(spark):
     bad = spark.createDataFrame([(1, 2.0)], "customer_id long, total_txn double")
     with pytest.raises(ValueError):
