@@ -13,7 +13,6 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finspark.operators import payroll
 from finspark.operators.quality import conform, log_metrics
