@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finspark.operators.scan import exact_percentiles
+
 
 def position_metrics(holdings: DataFrame) -> DataFrame:
     """Value, cost, gain and gain % of every lot (lots are not merged)."""
@@ -85,13 +87,21 @@ def weighted_metrics(positions: DataFrame) -> DataFrame:
 
 def performance_distribution(positions: DataFrame) -> DataFrame:
     """Mean, median, sd, extremes, skewness, excess kurtosis and win / loss counts
-    of lot gain % per portfolio (population moments for the shape)."""
+    of lot gain % per portfolio (population moments for the shape).
+
+    The moments are partial aggregates; the median comes from the parallel
+    prefix scan (:func:`exact_percentiles`) rather than an aggregate that holds
+    a portfolio's values in one task.
+    """
     g = F.col("gain_loss_pct")
-    agg = positions.filter(g.isNotNull()).groupBy("portfolio_id").agg(
-        F.avg(g).alias("mean_return"), F.median(g).alias("median_return"),
+    valid = positions.filter(g.isNotNull())
+    moments = valid.groupBy("portfolio_id").agg(
+        F.avg(g).alias("mean_return"),
         F.stddev_samp(g).alias("std_return"), F.min(g).alias("min_return"), F.max(g).alias("max_return"),
         F.skewness(g).alias("skewness"), F.kurtosis(g).alias("kurtosis"),
         F.count_if(g > 0).alias("positive_count"), F.count_if(g < 0).alias("negative_count"))
+    median = exact_percentiles(valid, ["portfolio_id"], "gain_loss_pct", {"median_return": 0.5}, count_name=None)
+    agg = moments.join(median, "portfolio_id")
     return agg.select("portfolio_id", *[F.round(c, 2).alias(c) for c in
                       ("mean_return", "median_return", "std_return", "min_return", "max_return",
                        "skewness", "kurtosis")], "positive_count", "negative_count")
