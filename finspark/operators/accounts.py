@@ -29,10 +29,12 @@ def high_value_account_ids(accounts: DataFrame, min_balance: float = 10000.0) ->
 def find_accounts(accounts: DataFrame, wanted_ids: DataFrame, id_col: str = "account_id") -> DataFrame:
     """Account rows whose id is among ``wanted_ids`` (exact match), each once.
 
-    A left-semi join: the wanted side only filters, so an id wanted many times
-    neither multiplies the account nor needs de-duplicating first.
+    A left-semi join, so an id wanted many times never multiplies the account.
+    The wanted ids are de-duplicated first: that runs as a partial aggregate in
+    every task, so a sender with a large share of the queue reaches the join
+    as one row per task instead of all its requests.
     """
-    wanted = wanted_ids.select(F.col(id_col).alias("account_id"))
+    wanted = wanted_ids.select(F.col(id_col).alias("account_id")).distinct()
     return accounts.join(wanted, "account_id", "left_semi")
 
 
