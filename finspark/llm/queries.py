@@ -9,10 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.packing import pack_documents
+from finspark.llm.quality import fit_neighbours, quality_scores
 from finspark.llm.token_counts import token_counts
+from finspark.llm.toxicity import fit_toxicity, toxicity_scores
+from finspark.llm.url_filter import judge_urls
 from finspark.session import ship_package
 
+#: Host, path and verdict of the listed URL prefixes.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+#: Most labelled documents that the classifiers learn from.
+TOXICITY_SAMPLE, QUALITY_SAMPLE = 12_000, 4_096
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -27,6 +42,32 @@ def context_packing(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset", "context", "step_group")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; one in four takes no part in the fit."""
+    ship_package(spark)
+    docs, held_out = table(spark, data_dir, "documents"), is_held_out(4, 2)
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    machine = fit_toxicity(labelled_sample(docs.select("doc_id", "text"), labels, TOXICITY_SAMPLE))
+    return toxicity_scores(spark, docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be kept, under the listed prefixes."""
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, data_dir, "pages"), listed)
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; one in three takes no part in the fit."""
+    ship_package(spark)
+    docs, held_out = table(spark, data_dir, "documents"), is_held_out(3, 1)
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    neighbours = fit_neighbours(labelled_sample(docs.select("doc_id", "text"), labels, QUALITY_SAMPLE))
+    return quality_scores(spark, docs, neighbours).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and exact byte-level BPE tokens of every document, with those over 1024 tokens flagged."""
     ship_package(spark)
