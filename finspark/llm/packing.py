@@ -44,7 +44,7 @@ class WordTokenizer:
     is tokenised once, as long as it is remembered: plain words many at a time by
     their merge ranks, all others by the tokenizers library."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
         self.library, self.merger = Tokenizer.from_file(path), PairMerger(path)
@@ -79,6 +79,9 @@ class WordTokenizer:
         return [self.encode([x])[0] if i in whole else b"".join(map(self.words.__getitem__, parts[i])) for i, x in enumerate(texts)]
 
 
+_TOKENIZERS: dict[str, WordTokenizer] = {}
+
+
 class Piece(NamedTuple):
     """A run of tokens of one document; pieces sort by length."""
     length: int
@@ -181,7 +184,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, contexts: tup
         raise ValueError("contexts must be powers of two, each half of the next")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordTokenizer(path), np.array([end_id], dtype="<u4").tobytes()
+        encode, end = _TOKENIZERS.get(path) or _TOKENIZERS.setdefault(path, WordTokenizer(path)), np.array([end_id], dtype="<u4").tobytes()
         sequence = group = TaskContext.get().partitionId() << 33
         pool: list[Piece] = []
         held = 0
