@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finspark.llm.labelled import is_held_out, labelled_sample
+from finspark.llm.language import fit_language, predict_language
 from finspark.llm.packing import pack_documents
 from finspark.llm.quality import fit_neighbours, quality_scores
 from finspark.llm.token_counts import token_counts
@@ -26,7 +27,7 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 #: Most labelled documents that the classifiers learn from.
-TOXICITY_SAMPLE, QUALITY_SAMPLE = 12_000, 4_096
+TOXICITY_SAMPLE, LANGUAGE_SAMPLE, QUALITY_SAMPLE = 12_000, 4_000, 4_096
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +69,15 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one in three takes no part in the training."""
+    ship_package(spark)
+    docs, held_out = table(spark, data_dir, "documents"), is_held_out(3, 1)
+    labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
+    network = fit_language(labelled_sample(docs.select("doc_id", "text"), labels, LANGUAGE_SAMPLE))
+    return predict_language(spark, docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and exact byte-level BPE tokens of every document, with those over 1024 tokens flagged."""
     ship_package(spark)
