@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.language import fit_language, predict_language
+from finspark.llm.near_duplicates import near_duplicates
 from finspark.llm.packing import pack_documents
 from finspark.llm.quality import fit_neighbours, quality_scores
 from finspark.llm.token_counts import token_counts
@@ -82,3 +83,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and exact byte-level BPE tokens of every document, with those over 1024 tokens flagged."""
     ship_package(spark)
     return token_counts(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies that each document belongs to."""
+    ship_package(spark)
+    return near_duplicates(table(spark, data_dir, "documents"))
