@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finspark.llm.decontamination import benchmark_overlaps
 from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.language import fit_language, predict_language
 from finspark.llm.near_duplicates import near_duplicates
@@ -60,6 +61,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages"), listed)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that repeats a passage of a benchmark item, with the item."""
+    return benchmark_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; one in three takes no part in the fit."""
     ship_package(spark)
