@@ -14,7 +14,9 @@ from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.language import fit_language, predict_language
 from finspark.llm.near_duplicates import near_duplicates
 from finspark.llm.packing import pack_documents
+from finspark.llm.personal_data import KINDS, personal_data, span_list
 from finspark.llm.quality import fit_neighbours, quality_scores
+from finspark.llm.spot_signatures import fingerprint_text, fingerprints, length_class, likeness, with_next
 from finspark.llm.token_counts import token_counts
 from finspark.llm.toxicity import fit_toxicity, toxicity_scores
 from finspark.llm.url_filter import judge_urls
@@ -61,6 +63,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages"), listed)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the known forms'
+    spans, and all spans."""
+    found = personal_data(table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < KINDS.index("identifier"))
+    count = [F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:-1])]
+    return found.select("doc_id", *count, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, least: float = 0.2) -> DataFrame:
+    """Fingerprint of every document, and its likeness to the next document and to an
+    edited copy whose last quarter is the start of the next document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring("next_text", F.lit(1), quarter))
+    found = fingerprints(with_next(docs).withColumn("edited", edited), {"own": "text", "changed": "edited", "following": "next_text"})
+    return found.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint_text("own").alias("fingerprint"), fingerprint_text("changed").alias("edited_fingerprint"),
+        likeness("own", "changed", least).alias("near_edited"), likeness("own", "following", least).alias("near_next"),
+        length_class("own", least).alias("length_class"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that repeats a passage of a benchmark item, with the item."""
     return benchmark_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
