@@ -16,7 +16,6 @@ needs no padding either.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -31,8 +30,8 @@ from pyspark.sql import functions as F
 from finspark.llm.token_counts import PairMerger
 
 ID_BYTES = 4
-#: Special strings, and characters that only some libraries take for white space.
-UNSAFE = re.compile("<\\||[\x1c-\x1f]")
+#: Start of special strings, and characters that only some libraries take for white space.
+UNSAFE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
                 "context int, step_group bigint, token_ids binary")
@@ -60,8 +59,8 @@ class WordTokenizer:
         stem = {w: (w[:-1] if w[-1] in ".," and w[:-1].lower().isalpha() else w) for w in words}
         stem = {w: s.lower() if s.isascii() else s for w, s in stem.items()}
         new = {*stem.values(), ".", ","} - self.words.keys()
-        plain = {w: normalize("NFC", w).lower() for w in new if "İ" not in w and w.isalpha()}
-        plain = {w: x.encode() for w, x in plain.items() if x.isalpha() and "ς" not in x}
+        plain = {w: w if w.isascii() else normalize("NFC", w).lower() for w in new if w.isalpha()}
+        plain = {w: x.encode() for w, x in plain.items() if x.isascii() or x.isalpha() and "ς" not in x}
         names = list(plain)
         for places, lengths, ids in self.merger.merge(list(plain.values())) if names else ():
             found, ends = ids.astype("<u4").tobytes(), np.cumsum(lengths) * ID_BYTES
@@ -71,7 +70,7 @@ class WordTokenizer:
         self.words.update((w, self.words[s] + (self.words[w[-1]] if len(s) < len(w) else b"")) for w, s in stem.items())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        whole = {i for i, x in enumerate(texts) if UNSAFE.search(x)}
+        whole = {i for i, x in enumerate(texts) if any(mark in x for mark in UNSAFE)}
         parts = [[] if i in whole else x.replace("\n", " ").split(" ") for i, x in enumerate(texts)]
         if len(self.words) > self.remembered:
             self.words = {"": b""}
