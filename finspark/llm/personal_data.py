@@ -87,11 +87,11 @@ def scanned(docs: DataFrame) -> DataFrame:
     the words before it."""
     forms = dict(zip(KINDS, (EMAIL, IP, CARD, PHONE)))
     found = docs.select("*", *(matches("text", form).alias(kind) for kind, form in forms.items()), matches("text", TOKEN).alias("token"))
-    spans = found.select("row", "doc_id", "text", F.array_sort(F.concat(
+    spans = found.select("row", "kept", "text", F.array_sort(F.concat(
         *(base_spans("text", kind, form) for kind, form in forms.items()))).alias("base"), located("text", "token", TOKEN, 4).alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    spans = spans.select("row", "doc_id", "text", "base", free.alias("tokens"))
-    return spans.select("row", "doc_id", *(
+    spans = spans.select("row", "kept", "text", "base", free.alias("tokens"))
+    return spans.select("row", "kept", *(
         F.transform(x, lambda s: s.withField("before", words_before("text", s))).alias(x) for x in ("base", "tokens")))
 
 
@@ -112,18 +112,18 @@ def reliable_patterns(edges: DataFrame, rounds: int, confidence: float, support:
     return patterns.where(F.col("confidence") >= confidence).select("pattern")
 
 
-def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.7, support: int = 3, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``spans`` of every row: an array of (start, kind, end, value),
-    sorted, in code points with the end exclusive; ``kind`` is a place in KINDS.
+def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.7, support: int = 3, text_col: str = "text",
+                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``kept``, a struct of the columns ``keep``, and ``spans`` of every row: an array
+    of (start, kind, end, value), sorted, in code points with the end exclusive;
+    ``kind`` is a place in KINDS.
 
     Identifiers found by context need a pattern that at least ``support`` distinct
     seeds share, with at least ``confidence`` after ``rounds`` rounds of scoring.
-    Null and empty texts have no spans, repeated rows stay, and other columns are
-    not read."""
+    Null and empty texts have no spans, and repeated rows stay."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "personal-data")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), F.coalesce(text_col, F.lit("")).alias("text"))
     scanned(rows).write.parquet(f"{folder}/scanned")
     found = spark.read.parquet(f"{folder}/scanned")
     seen = (found.select(F.explode("base").alias("s"), F.lit(True).alias("seed"))
@@ -133,8 +133,9 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.7, sup
     added = (found.select("row", F.explode("tokens").alias("s")).withColumn("pattern", F.xxhash64("s.before")).where("s.before != ''")
              .join(patterns, "pattern").groupBy("row").agg(F.collect_list(F.col("s").dropFields("before")).alias("added")))
     base = F.transform("base", lambda s: s.dropFields("before"))
-    return (found.join(added, "row", "left")
-            .select("doc_id", F.array_sort(F.concat(base, F.coalesce("added", F.array().cast(f"array<{SPAN}>")))).alias("spans")))
+    every = F.array_sort(F.concat(base, F.coalesce("added", F.array().cast(f"array<{SPAN}>"))))
+    open_rows = found.where(F.size("tokens") > 0).join(added, "row", "left").select("kept", every.alias("spans"))
+    return found.where(F.size("tokens") == 0).select("kept", base.alias("spans")).union(open_rows)
 
 
 def span_list(spans: Column) -> Column:
@@ -143,15 +144,15 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def redacted(text: str, spans: Column) -> Column:
+def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets. Of spans
     that overlap, the first is replaced and the others' further characters go."""
     names, start = F.array(*map(F.lit, KINDS)), F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
+        gap = F.substring(text, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
         mark = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), F.get(names, span["kind"]), F.lit(">"))).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], gap, mark).alias("text"))
 
-    done = F.aggregate(spans, start, replace, lambda s: F.concat(s["text"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(F.col(text))
+    done = F.aggregate(spans, start, replace, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)

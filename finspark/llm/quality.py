@@ -12,13 +12,13 @@ weighted by similarity.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Columns for hashed words, for hashed shapes, and one for repeated words.
@@ -104,12 +104,10 @@ def fit_neighbours(sample: DataFrame, dimensions: int = 64, seed: int = 7) -> Ne
     return machine._replace(vectors=machine.project(counts))
 
 
-def quality_scores(spark: SparkSession, docs: DataFrame, machine: Neighbours, k: int = 15, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """``score`` from 0 to 1 of every whole text: the weighted vote of its ``k``
-    nearest labelled documents. Null and empty texts are equally far from all
-    of them and get their mean label. Repeated rows stay; other columns of
-    ``docs`` are not read."""
+def neighbour_vote(spark: SparkSession, machine: Neighbours, k: int = 15) -> Callable[[Column], Column]:
+    """A function of a text column: the weighted vote, from 0 to 1, of each text's
+    ``k`` nearest labelled documents. Null and empty texts are equally far from all
+    of them and get their mean label."""
     shared = spark.sparkContext.broadcast(machine)
 
     @F.pandas_udf("double")
@@ -119,8 +117,14 @@ def quality_scores(spark: SparkSession, docs: DataFrame, machine: Neighbours, k:
             scores = []
             for i in range(0, len(batch), BLOCK):
                 counts = np.stack([count(x or "") for x in batch.iloc[i:i + BLOCK]])
-                votes = model.vote(counts, k)
-                scores.append(np.where(counts.any(1), votes, model.labels.mean()))
+                scores.append(np.where(counts.any(1), model.vote(counts, k), model.labels.mean()))
             yield pd.Series(np.concatenate(scores) if scores else [], dtype="float64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), score(F.coalesce(text_col, F.lit(""))).alias("score"))
+    return score
+
+
+def quality_scores(spark: SparkSession, docs: DataFrame, machine: Neighbours, k: int = 15, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``score`` of every whole text, as ``neighbour_vote`` gives it.
+    Repeated rows stay; other columns are not read."""
+    return docs.select(F.col(id_col).alias("doc_id"), neighbour_vote(spark, machine, k)(F.coalesce(text_col, F.lit(""))).alias("score"))

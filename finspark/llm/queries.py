@@ -69,7 +69,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data(table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < KINDS.index("identifier"))
     count = [F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:-1])]
-    return found.select("doc_id", *count, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+    return found.select("kept.doc_id", *count, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str, least: float = 0.2) -> DataFrame:
