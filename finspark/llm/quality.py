@@ -72,7 +72,7 @@ class Neighbours(NamedTuple):
         k = min(k, len(self.labels))
         nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(likeness, nearest, axis=1), 0) ** 4 + 1e-9
-        return (weight * self.labels[nearest]).sum(1) / weight.sum(1)
+        return np.clip((weight * self.labels[nearest]).sum(1) / weight.sum(1), 0, 1)
 
 
 def weigh(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
