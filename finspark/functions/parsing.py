@@ -61,8 +61,3 @@ def split_two(c, delimiter: str = ",") -> tuple[Column, Column]:
     """
     parts = F.split(_col(c), delimiter)
     return F.get(parts, 0), F.get(parts, 1)
-
-
-def is_real_nan(c) -> Column:
-    """True for NaN, false for NULL and numbers."""
-    return F.coalesce(F.isnan(_col(c)), F.lit(False))

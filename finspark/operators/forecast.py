@@ -217,19 +217,8 @@ def predict(model, df: DataFrame, features: list[str]) -> DataFrame:
     return model.transform(assemble(df, features)).drop("features")
 
 
-def hash_split(df: DataFrame, key_cols: list[str], seed: int = 42, train_fraction: float = 0.8,
-               strata: list[str] | None = None) -> DataFrame:
-    """``split`` = train / test, decided by a seeded hash of each row's key.
-
-    Within each stratum (default: the first key column, e.g. the symbol) rows
-    are ordered by the hash and the first floor(n * ``train_fraction``) train,
-    so every stratum is split in the exact proportion and the same seed gives
-    the same split on any partitioning. A symbol's bars are bounded by the
-    calendar, so the per-stratum window stays small.
-    """
-    strata = strata if strata is not None else key_cols[:1]
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    order = Window.partitionBy(*strata).orderBy(h, *[F.col(c) for c in key_cols])
-    n = F.count(F.lit(1)).over(Window.partitionBy(*strata))
-    return df.withColumn("split", F.when(F.row_number().over(order) <= F.floor(n * F.lit(train_fraction)),
-                                         F.lit("train")).otherwise(F.lit("test")))
+def hash_split(df: DataFrame, key_cols: list[str], seed: int = 42, train_fraction: float = 0.8) -> DataFrame:
+    """``split`` = train / test by a seeded hash of the row's key alone, so neither
+    other rows nor the partitioning move a row to the other side."""
+    share = F.pmod(F.xxhash64(F.lit(seed), *key_cols), F.lit(10_000))
+    return df.withColumn("split", F.when(share < round(train_fraction * 10_000), "train").otherwise("test"))

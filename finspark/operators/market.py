@@ -10,9 +10,13 @@ symbol are therefore safe at any scale, and every job below shares one
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finspark.session import ship_package
+
 def series_window():
     """The per-symbol window in bar order shared by all series jobs."""
     return Window.partitionBy("symbol").orderBy("bar_date")
@@ -151,39 +155,56 @@ def held_pairs(holdings: DataFrame, include_self: bool = False) -> DataFrame:
     return a.join(b, "portfolio_id").filter(cmp).select("symbol_a", "symbol_b").distinct()
 
 
-def _paired_returns(pairs: DataFrame, returns: DataFrame) -> DataFrame:
-    r = returns.filter(F.col("daily_return").isNotNull()).select("symbol", "bar_date", "daily_return")
-    ra = r.select(F.col("symbol").alias("symbol_a"), "bar_date", F.col("daily_return").alias("ra"))
-    rb = r.select(F.col("symbol").alias("symbol_b"), "bar_date", F.col("daily_return").alias("rb"))
-    return pairs.join(ra, "symbol_a").join(rb, ["symbol_b", "bar_date"])
+def symbol_series(returns: DataFrame) -> DataFrame:
+    """One row per symbol with its returns as arrays in date order: ``days`` (days
+    since 1970) and ``values``. A series is bounded by the trading calendar, and
+    one array row travels through joins instead of a row per date."""
+    series = (returns.filter(F.col("daily_return").isNotNull()).groupBy("symbol")
+              .agg(F.array_sort(F.collect_list(F.struct(F.unix_date(F.to_date("bar_date")).alias("day"), "daily_return"))).alias("s")))
+    return series.select("symbol", F.col("s.day").alias("days"), F.col("s.daily_return").alias("values"))
+
+
+def common_moments(days_a: pd.Series, values_a: pd.Series, days_b: pd.Series, values_b: pd.Series) -> pd.DataFrame:
+    """Sample covariance and deviations of two series on their common dates."""
+    out = []
+    for da, va, db, vb in zip(days_a, values_a, days_b, values_b):
+        if da is None or db is None:
+            out.append((0, None, None, None))
+            continue
+        _, ia, ib = np.intersect1d(da, db, return_indices=True)
+        n = len(ia)
+        if n < 2:
+            out.append((n, None, None, None))
+            continue
+        c = np.cov(np.asarray(va)[ia], np.asarray(vb)[ib])
+        out.append((n, c[0, 1], np.sqrt(c[0, 0]), np.sqrt(c[1, 1])))
+    return pd.DataFrame(out, columns=["n_dates", "cov", "sd_a", "sd_b"])
+
+
+def _pair_moments(pairs: DataFrame, returns: DataFrame) -> DataFrame:
+    ship_package(returns.sparkSession)
+    series = symbol_series(returns)
+    sides = [series.select(F.col("symbol").alias(f"symbol_{x}"), F.col("days").alias(f"days_{x}"),
+                           F.col("values").alias(f"values_{x}")) for x in "ab"]
+    moments = F.pandas_udf(common_moments, "n_dates bigint, cov double, sd_a double, sd_b double")
+    joined = pairs.join(sides[0], "symbol_a", "left").join(sides[1], "symbol_b", "left")
+    return joined.select("symbol_a", "symbol_b", moments("days_a", "values_a", "days_b", "values_b").alias("m"))
 
 
 def correlation_matrix(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """Pearson correlation (3 dp) of returns on common dates for each held pair.
 
-    NULL with fewer than two common dates or a constant column; computed from
-    ``covar_samp`` and ``stddev_samp`` so a constant series gives NULL instead
-    of an error.
+    NULL with fewer than two common dates or a constant column.
     """
-    pairs = held_pairs(holdings)
-    j = _paired_returns(pairs, returns)
-    agg = j.groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.covar_samp("ra", "rb").alias("__cov"),
-        F.stddev_samp("ra").alias("__sa"), F.stddev_samp("rb").alias("__sb"))
-    corr = F.when((F.col("n_dates") >= 2) & (F.col("__sa") > 0) & (F.col("__sb") > 0),
-                  F.col("__cov") / (F.col("__sa") * F.col("__sb")))
-    full = pairs.join(agg, ["symbol_a", "symbol_b"], "left")
-    return full.select("symbol_a", "symbol_b", F.coalesce(F.col("n_dates"), F.lit(0)).cast("long").alias("n_dates"),
-                       F.round(corr, 3).alias("correlation"))
+    m = _pair_moments(held_pairs(holdings), returns)
+    # A constant series may leave a deviation of rounding error.
+    varies = (F.col("m.sd_a") > 1e-15) & (F.col("m.sd_b") > 1e-15)
+    return m.select("symbol_a", "symbol_b", "m.n_dates",
+                    F.round(F.when(varies, F.col("m.cov") / (F.col("m.sd_a") * F.col("m.sd_b"))), 3).alias("correlation"))
 
 
 def covariance_matrix(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """Sample covariance on pairwise common dates for held pairs and each held
     symbol with itself (its sample variance)."""
-    pairs = held_pairs(holdings, include_self=True)
-    j = _paired_returns(pairs, returns)
-    agg = j.groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.covar_samp("ra", "rb").alias("covariance"))
-    full = pairs.join(agg, ["symbol_a", "symbol_b"], "left")
-    return full.select("symbol_a", "symbol_b", F.coalesce(F.col("n_dates"), F.lit(0)).cast("long").alias("n_dates"),
-                       "covariance")
+    m = _pair_moments(held_pairs(holdings, include_self=True), returns)
+    return m.select("symbol_a", "symbol_b", "m.n_dates", F.col("m.cov").alias("covariance"))

@@ -47,11 +47,6 @@ def valid_id_flag(ident: Column, length: int = 9, require_digits: bool = False)
     return F.when(F.coalesce(ok, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def route(df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
-    """Two complementary filters of one flagged frame: (valid, rejected)."""
-    return df.filter(F.col(flag) == 1), df.filter(F.col(flag) != 1)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Check target column names and types before a write, then project in order.
 

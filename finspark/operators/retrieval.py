@@ -87,8 +87,9 @@ def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 1000, blocks: in
     return ranked.select("query_id", "rank", "neighbor_id", "distance")
 
 
-def retrieve_context(neighbours: DataFrame, documents: DataFrame, separator: str = "\n\n") -> DataFrame:
-    """For each query, the texts of its neighbour documents joined in rank order.
+def retrieve_context(queries: DataFrame, neighbours: DataFrame, documents: DataFrame, separator: str = "\n\n") -> DataFrame:
+    """For each ``query_id`` of ``queries``, the texts of its neighbour documents joined
+    in rank order.
 
     Neighbours without a document or with NULL text are skipped; a query with
     none gets an empty id list and NULL context. Each query holds at most k
@@ -99,7 +100,6 @@ def retrieve_context(neighbours: DataFrame, documents: DataFrame, separator: str
     used = neighbours.join(docs, "neighbor_id", "inner")
     per_q = used.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "neighbor_id", "text"))).alias("__hits"))
-    queries = neighbours.select("query_id").distinct()
     joined = queries.join(per_q, "query_id", "left")
     hits = F.coalesce(F.col("__hits"), F.array().cast("array<struct<rank:int,neighbor_id:bigint,text:string>>"))
     ids = F.transform(hits, lambda h: h["neighbor_id"])

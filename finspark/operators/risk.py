@@ -16,17 +16,16 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finspark.functions.studentt import fit_t, t_ppf
+from finspark.operators.market import drawdown, symbol_series
 from finspark.operators.scan import spread_by
 from finspark.session import ship_package
 
 TRADING_DAYS = 252
-# Largest returns table (symbols x trading days) broadcast to the portfolio legs.
-BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_POSITION = 1000000.0
 
 
@@ -122,52 +121,39 @@ def approx_value_at_risk(returns: DataFrame, confidence: float = 0.95, accuracy:
 
 # ------------------------------------------------------------------ scenarios
 
-def standard_normal_draws(spark, n: int, seed: int) -> DataFrame:
-    """``n`` standard normal draws (Box-Muller over hashed uniforms).
+def normal_draw(seed: int, *keys: str) -> Column:
+    """A standard normal number (Box-Muller over hashed uniforms) that depends only
+    on the seed and the row's ``keys``, so on no partitioning."""
+    def uniform(salt: int) -> Column:
+        h = F.xxhash64(F.lit(seed), F.lit(salt), *keys)
+        return (F.shiftrightunsigned(h, 11).cast("double") + 0.5) / F.lit(float(2 ** 53))
 
-    Each draw depends only on (seed, draw number), so the same seed gives the
-    same draws on any partitioning.
-    """
-    ids = spark.range(n)
-    two53 = float(2 ** 53)
-
-    def uniform(salt: int):
-        h = F.xxhash64(F.lit(seed), F.lit(salt), F.col("id"))
-        return ((F.shiftrightunsigned(h, 11).cast("double") + 0.5) / F.lit(two53))
-
-    z = F.sqrt(-2.0 * F.log(uniform(1))) * F.cos(F.lit(2.0 * math.pi) * uniform(2))
-    return ids.select(F.col("id").alias("draw"), z.alias("z"))
+    return F.sqrt(-2.0 * F.log(uniform(1))) * F.cos(F.lit(2.0 * math.pi) * uniform(2))
 
 
 def scenario_var(returns: DataFrame, position_value: float = DEFAULT_POSITION, num_simulations: int = 10000,
                  seed: int = 42, confidence: float = 0.95, key: str = "symbol",
                  value: str = "daily_return") -> DataFrame:
-    """Monte Carlo VaR of a position revalued at V * (1 + r), r ~ N(mean, sd).
-
-    Every series uses the same standard normal draws z (common random numbers),
-    scaled to r = mean + sd * z. Because that map is increasing, the simulated
-    quantile, tail mean, minimum and maximum of each series follow exactly from
-    those of z, so the job summarises the draws once (``num_simulations`` rows)
-    and then values every series with one projection instead of materialising
-    series x simulations rows.
+    """Monte Carlo VaR of a position revalued at V * (1 + r), r ~ N(mean, sd), with
+    ``num_simulations`` draws of its own for each series of two or more returns.
+
+    The draws are made and summarised series by series, spread over tasks by key.
     """
-    alpha = _alpha(confidence)
-    spark = returns.sparkSession
-    draws = standard_normal_draws(spark, num_simulations, seed)
-    zq = draws.select(F.percentile("z", alpha).alias("q")).first()["q"]
-    summary = draws.agg(F.avg(F.when(F.col("z") <= F.lit(zq), F.col("z"))).alias("tail"),
-                        F.min("z").alias("lo"), F.max("z").alias("hi")).first()
-    v = float(position_value)
-    agg = (_clean(returns, key, value).groupBy(key)
-           .agg(F.avg("r").alias("m"), F.stddev_samp("r").alias("s"), F.count(F.lit(1)).alias("n"))
-           .filter(F.col("n") >= 2))
-    m, s = F.col("m"), F.col("s")
-    return agg.select(
-        key, m.alias("mean_return"), s.alias("sd_return"),
-        (F.lit(-v) * (m + s * F.lit(zq))).alias("var_amount"),
-        (F.lit(-v) * (m + s * F.lit(summary["tail"]))).alias("cvar_amount"),
-        (F.lit(-v) * (m + s * F.lit(summary["lo"]))).alias("worst_loss"),
-        (F.lit(v) * (m + s * F.lit(summary["hi"]))).alias("best_gain"))
+    alpha, v = _alpha(confidence), float(position_value)
+    moments = (_clean(returns, key, value).groupBy(key)
+               .agg(F.avg("r").alias("m"), F.stddev_samp("r").alias("s"), F.count(F.lit(1)).alias("n"))
+               .filter(F.col("n") >= 2))
+    draws = (spread_by(moments, key).select(key, "m", "s", F.explode(F.sequence(F.lit(1), F.lit(num_simulations))).alias("draw"))
+             .select(key, "m", "s", (F.col("m") + F.col("s") * normal_draw(seed, key, "draw")).alias("r")))
+    values = draws.groupBy(key, "m", "s").agg(F.array_sort(F.collect_list("r")).alias("r"))
+    place = alpha * (num_simulations - 1)
+    low = math.floor(place)
+    cut = F.get("r", F.lit(low)) + (place - low) * (F.get("r", F.lit(min(low + 1, num_simulations - 1))) - F.get("r", F.lit(low)))
+    tail = F.slice("r", 1, low + 1)  # all draws at or below the quantile
+    return values.select(
+        key, F.col("m").alias("mean_return"), F.col("s").alias("sd_return"), (-v * cut).alias("var_amount"),
+        (-v * F.aggregate(tail, F.lit(0.0), lambda a, x: a + x) / F.lit(low + 1)).alias("cvar_amount"),
+        (-v * F.array_min("r")).alias("worst_loss"), (v * F.array_max("r")).alias("best_gain"))
 
 
 # ------------------------------------------------------------------ Student-t
@@ -236,74 +222,77 @@ def portfolio_weights(holdings: DataFrame) -> DataFrame:
             .filter(F.col("__t") != 0).drop("__t"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def _series_legs(weights: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each portfolio's symbols with weight and whole return series, one row per
+    symbol, spread over tasks by portfolio. Symbols without returns stay, with
+    NULL series."""
+    return spread_by(weights.join(symbol_series(returns), "symbol", "left"), "portfolio_id")
 
-    The check is an actual count, so the broadcast side has a proven size;
-    above the limit the caller's join stays a shuffle join. The frame is
-    cached because the count and the join both read it.
-    """
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def _legs(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Every (portfolio, symbol, date) leg with its weight and return.
-
-    The returns table has one row per symbol and trading day, so it is
-    broadcast when its size allows; the legs then keep the weights'
-    partitioning by portfolio and the groupings below need no shuffle of the
-    (portfolios x symbols x days) legs. The weights are small, and adaptive
-    execution would coalesce their shuffle into very few partitions, leaving
-    the much larger legs in few tasks. A range repartition on the portfolio
-    with an explicit count is kept as is: its sampled bounds balance weight
-    rows (and so legs) across tasks, and it still satisfies every later
-    grouping whose key starts with the portfolio.
-    """
-    r = returns.filter(F.col("daily_return").isNotNull()).select("symbol", "bar_date", "daily_return")
-    return spread_by(weights, "portfolio_id").join(broadcast_if_small(r), "symbol")
+
+DAYS_SCHEMA = "portfolio_id bigint, days array<int>, returns array<double>, spread double"
+
+
+def portfolio_days(weights: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row per portfolio: its complete dates (those on which every weighted
+    symbol has a return), its value-weighted return on each, and ``spread``, the
+    sum of abs(weight) times each symbol's sample sd on these dates."""
+
+    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        empty: list = []
+        days, values, spread = empty, empty, None
+        if pdf["days"].notna().all():
+            every, place, held = np.unique(np.concatenate(list(pdf["days"])), return_inverse=True, return_counts=True)
+            complete = np.flatnonzero(held == len(pdf))
+            if len(complete):
+                owner = np.repeat(np.arange(len(pdf)), pdf["days"].map(len))
+                kept = held[place] == len(pdf)
+                table = np.empty((len(pdf), len(every)))
+                table[owner[kept], place[kept]] = np.concatenate(list(pdf["values"]))[kept]
+                table = table[:, complete]
+                weight = pdf["weight"].to_numpy(dtype=float)
+                days, values = every[complete].tolist(), (weight @ table).tolist()
+                spread = float(np.abs(weight) @ table.std(axis=1, ddof=1)) if len(complete) > 1 else None
+        return pd.DataFrame({"portfolio_id": pdf["portfolio_id"].iloc[:1], "days": [days], "returns": [values], "spread": [spread]})
+
+    return _series_legs(weights, returns).groupBy("portfolio_id").applyInPandas(add_up, schema=DAYS_SCHEMA)
+
+
+def returns_of_days(days: DataFrame) -> DataFrame:
+    """Rows (portfolio, date, return) of ``portfolio_days``."""
+    return (days.select("portfolio_id", F.explode(F.arrays_zip("days", "returns")).alias("d"))
+            .select("portfolio_id", F.date_from_unix_date("d.days").cast("timestamp_ntz").alias("bar_date"),
+                    F.col("d.returns").alias("portfolio_return")))
 
 
 def portfolio_returns(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """Value-weighted return per portfolio and date, on dates where every
     weighted symbol of the portfolio has a return."""
-    days = _legs(weights, returns).groupBy("portfolio_id", "bar_date").agg(
-        F.count(F.lit(1)).alias("__k"), F.first("n_symbols").alias("__n"),
-        F.sum(F.col("weight") * F.col("daily_return")).alias("portfolio_return"))
-    return days.filter(F.col("__k") == F.col("__n")).select("portfolio_id", "bar_date", "portfolio_return")
+    return returns_of_days(portfolio_days(weights, returns))
 
 
-def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float = 0.02,
-                   position_value: float = DEFAULT_POSITION, confidence: float = 0.95) -> DataFrame:
+def risk_of_days(days: DataFrame, risk_free_rate: float = 0.02, position_value: float = DEFAULT_POSITION,
+                 confidence: float = 0.95) -> DataFrame:
     """Annual volatility, Sharpe, historical VaR amount and diversification ratio
-    per portfolio over its complete dates.
-
-    The diversification ratio is sigma / sum(|w_i| * sd_i), with sd_i the sample
-    sd of symbol i on the portfolio's complete dates. All groupings start with
-    the portfolio key, so they reuse the legs' partitioning.
-    """
+    (sigma / ``spread``) of each portfolio with complete dates."""
     alpha = _alpha(confidence)
-    legs = _legs(weights, returns)
-    complete = (legs.withColumn("__k", F.count(F.lit(1)).over(Window.partitionBy("portfolio_id", "bar_date")))
-                .filter(F.col("__k") == F.col("n_symbols")))
-    den = (complete.groupBy("portfolio_id", "symbol")
-           .agg(F.stddev_samp("daily_return").alias("__sd"), F.first("weight").alias("weight"))
-           .groupBy("portfolio_id").agg(F.sum(F.abs("weight") * F.col("__sd")).alias("__den")))
-    days = complete.groupBy("portfolio_id", "bar_date").agg(
-        F.sum(F.col("weight") * F.col("daily_return")).alias("r"))
-    e = F.col("r") - F.lit(risk_free_rate / TRADING_DAYS)
-    agg = days.groupBy("portfolio_id").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.stddev_samp("r").alias("__sigma"),
-        F.avg(e).alias("__me"), F.stddev_samp(e).alias("__se"), F.percentile("r", alpha).alias("__q"))
+    agg = returns_of_days(days).groupBy("portfolio_id").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.stddev_samp("portfolio_return").alias("__sigma"),
+        F.avg(F.col("portfolio_return") - F.lit(risk_free_rate / TRADING_DAYS)).alias("__me"),
+        F.percentile("portfolio_return", alpha).alias("__q"))
     sigma = F.col("__sigma")
-    sharpe = F.when(F.col("__se") > 0, F.lit(math.sqrt(TRADING_DAYS)) * F.col("__me") / F.col("__se")) \
-        .otherwise(F.lit(0.0))
-    return agg.join(den, "portfolio_id", "left").select(
+    sharpe = F.when(sigma > 0, F.lit(math.sqrt(TRADING_DAYS)) * F.col("__me") / sigma).otherwise(F.lit(0.0))
+    return agg.join(days.select("portfolio_id", "spread"), "portfolio_id").select(
         "portfolio_id", "n_dates",
         F.round(sigma * F.lit(math.sqrt(TRADING_DAYS)), 4).alias("annual_volatility"),
         F.round(sharpe, 2).alias("sharpe"),
         F.round(F.lit(float(position_value)) * F.abs("__q"), 2).alias("var_amount"),
-        F.round(F.when(F.col("__den") > 0, sigma / F.col("__den")), 4).alias("diversification_ratio"))
+        F.round(F.when(F.col("spread") > 0, sigma / F.col("spread")), 4).alias("diversification_ratio"))
+
+
+def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float = 0.02,
+                   position_value: float = DEFAULT_POSITION, confidence: float = 0.95) -> DataFrame:
+    """Risk profile of each portfolio over its complete dates."""
+    return risk_of_days(portfolio_days(weights, returns), risk_free_rate, position_value, confidence)
 
 
 def portfolio_drawdown(weights: DataFrame, returns: DataFrame) -> DataFrame:
@@ -320,7 +309,6 @@ def drawdown_of_returns(days: DataFrame) -> DataFrame:
     loss on the first date counts). A portfolio's dates are bounded by the
     calendar, so the running product is a window per portfolio.
     """
-    from finspark.operators.market import drawdown
     w = Window.partitionBy("portfolio_id").orderBy("bar_date")
     growth = days.select("portfolio_id", (F.row_number().over(w) + 1).alias("pos"),
                          F.product(F.lit(1.0) + F.col("portfolio_return")).over(
@@ -339,6 +327,7 @@ SELECTION_SCHEMA = T.StructType([
     T.StructField("expected_return", T.DoubleType()),
     T.StructField("volatility", T.DoubleType()),
     T.StructField("sharpe", T.DoubleType()),
+    T.StructField("unpriced", T.ArrayType(T.StringType())),
 ])
 
 
@@ -347,56 +336,40 @@ def portfolio_selection(weights: DataFrame, returns: DataFrame, num_portfolios:
     """Score random long-only weightings of each portfolio's symbols and pick the
     max-Sharpe, min-volatility and (with a target) nearest-return candidates.
 
-    Mean daily returns and pairwise sample covariances are computed by Spark
-    for the symbols each portfolio holds; one grouped task per portfolio then
-    receives its k means and k x k covariances (bounded by the portfolio's
-    width) and scores the candidates with NumPy. Candidates come from a
-    generator seeded by (seed, portfolio), so results do not depend on
-    partitioning. Return and volatility are annualised with 252 days.
+    One grouped task per portfolio receives its symbols' return series and scores
+    the candidates with NumPy, from mean daily returns and sample covariances on
+    pairwise common dates (0 for a pair with fewer than two). Symbols with fewer
+    than two returns cannot be judged: they get no weight and are listed in
+    ``unpriced``; a portfolio with no other symbols gets one row without a pick.
+    Candidates come from a generator seeded by (seed, portfolio), so results do
+    not depend on partitioning. Return and volatility are annualised with 252 days.
     """
-    held = weights.select("portfolio_id", "symbol")
-    r = returns.filter(F.col("daily_return").isNotNull()).select("symbol", "bar_date", "daily_return")
-    means = r.groupBy("symbol").agg(F.avg("daily_return").alias("mu"))
-    pairs = (held.select("portfolio_id", F.col("symbol").alias("symbol_a"))
-             .join(held.select("portfolio_id", F.col("symbol").alias("symbol_b")), "portfolio_id")
-             .filter(F.col("symbol_a") <= F.col("symbol_b")))
-    distinct_pairs = pairs.select("symbol_a", "symbol_b").distinct()
-    ra = r.select(F.col("symbol").alias("symbol_a"), "bar_date", F.col("daily_return").alias("ra"))
-    rb = r.select(F.col("symbol").alias("symbol_b"), "bar_date", F.col("daily_return").alias("rb"))
-    cov = (distinct_pairs.join(ra, "symbol_a").join(rb, ["symbol_b", "bar_date"])
-           .groupBy("symbol_a", "symbol_b").agg(F.covar_samp("ra", "rb").alias("cov")))
-    cells = (pairs.join(cov, ["symbol_a", "symbol_b"], "left")
-             .join(means.select(F.col("symbol").alias("symbol_a"), F.col("mu").alias("mu_a")), "symbol_a", "left")
-             .join(means.select(F.col("symbol").alias("symbol_b"), F.col("mu").alias("mu_b")), "symbol_b", "left"))
     rf = float(risk_free_rate)
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pid = int(pdf["portfolio_id"].iloc[0])
-        syms = sorted(set(pdf["symbol_a"]) | set(pdf["symbol_b"]))
-        pos = {s: i for i, s in enumerate(syms)}
-        k = len(syms)
-        mu = np.zeros(k)
-        cov_m = np.zeros((k, k))
-        for a, b, c, ma, mb in pdf[["symbol_a", "symbol_b", "cov", "mu_a", "mu_b"]].itertuples(index=False):
-            i, j = pos[a], pos[b]
-            c = 0.0 if c is None or c != c else float(c)
-            cov_m[i, j] = cov_m[j, i] = c
-            mu[i] = 0.0 if ma is None or ma != ma else float(ma)
-            mu[j] = 0.0 if mb is None or mb != mb else float(mb)
-        rng = np.random.default_rng([seed, pid])
-        w = rng.random((num_portfolios, k))
+        pdf = pdf.sort_values("symbol")
+        priced = pdf["days"].map(lambda d: d is not None and len(d) > 1)
+        syms, unpriced = pdf["symbol"][priced].tolist(), pdf["symbol"][~priced].tolist()
+        if not syms:
+            return pd.DataFrame([(pid, None, None, syms, [], None, None, None, unpriced)], columns=SELECTION_SCHEMA.names)
+        every, place = np.unique(np.concatenate(list(pdf["days"][priced])), return_inverse=True)
+        owner = np.repeat(np.arange(len(syms)), pdf["days"][priced].map(len))
+        x, seen = np.zeros((2, len(syms), len(every)))
+        x[owner, place], seen[owner, place] = np.concatenate(list(pdf["values"][priced])), 1
+        mu = x.sum(1) / seen.sum(1)
+        x = (x - mu[:, None]) * seen
+        common, sums = seen @ seen.T, x @ seen.T
+        cov = np.where(common > 1, (x @ x.T - sums * sums.T / np.maximum(common, 1)) / np.maximum(common - 1, 1), 0.0)
+        w = np.random.default_rng([seed, pid]).random((num_portfolios, len(syms)))
         w /= w.sum(axis=1, keepdims=True)
         ret = w @ mu * TRADING_DAYS
-        vol = np.sqrt(np.maximum(((w @ cov_m) * w).sum(axis=1), 0.0) * TRADING_DAYS)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sharpe = np.where(vol > 0, (ret - rf) / vol, 0.0)
+        vol = np.sqrt(np.maximum(((w @ cov) * w).sum(axis=1), 0.0) * TRADING_DAYS)
+        sharpe = np.divide(ret - rf, vol, out=np.zeros_like(vol), where=vol > 0)
         picks = [("max_sharpe", int(np.argmax(sharpe))), ("min_volatility", int(np.argmin(vol)))]
         if target_return is not None:
             picks.append(("target_return", int(np.argmin(np.abs(ret - target_return)))))
-        return pd.DataFrame({
-            "portfolio_id": [pid] * len(picks), "pick": [p for p, _ in picks],
-            "candidate": [i for _, i in picks], "symbols": [syms] * len(picks),
-            "weights": [w[i].tolist() for _, i in picks], "expected_return": [float(ret[i]) for _, i in picks],
-            "volatility": [float(vol[i]) for _, i in picks], "sharpe": [float(sharpe[i]) for _, i in picks]})
+        return pd.DataFrame([(pid, name, i, syms, w[i].tolist(), float(ret[i]), float(vol[i]), float(sharpe[i]), unpriced)
+                             for name, i in picks], columns=SELECTION_SCHEMA.names)
 
-    return spread_by(cells, "portfolio_id").groupBy("portfolio_id").applyInPandas(score, schema=SELECTION_SCHEMA)
+    return _series_legs(weights, returns).groupBy("portfolio_id").applyInPandas(score, schema=SELECTION_SCHEMA)

@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, data_dir)`` (plus optional parameters), reads
 the feeds it needs with their declared schemas and returns the result as a
-lazy DataFrame.
+DataFrame; ``ledger_build`` also writes its two outputs.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finspark.functions.parsing import parse_timestamp_strict
 from finspark.operators import accounts as acc
 from finspark.operators import ledger as led
 from finspark.operators import valuation as val
+from finspark.sources import files
 from finspark.sources.tables import read_table
 
 
@@ -61,9 +63,21 @@ def transfer_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ ledger
 
-def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, signed ledger from raw posting lines."""
-    return _ledger(spark, data_dir)
+def ledger_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, signed ledger from raw posting lines, written to ``ledger``; lines with an
+    unrecognised type go to ``rejects`` with their reason. Without ``out_dir`` both
+    are written to a new run folder."""
+    out_dir = out_dir or files.new_run_dir(spark, "ledger")
+    ledger, rejects = led.split_ledger(read_table(spark, data_dir, "ledger_entries"))
+    files.write_rejects_csv(rejects, f"{out_dir}/rejects")
+    files.write_parquet(ledger, f"{out_dir}/ledger")
+    return spark.read.parquet(f"{out_dir}/ledger")
+
+
+def ledger_timestamps(spark: SparkSession, data_dir: str, column: str = "date", layout: str = "yyyy-MM-dd") -> DataFrame:
+    """Every ledger line with its date text turned into a timestamp, NULL where it is no date."""
+    raw = read_table(spark, data_dir, "ledger_entries")
+    return raw.withColumn(column, parse_timestamp_strict(column, layout))
 
 
 def ledger_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +101,8 @@ def join_accounts_transactions(spark: SparkSession, data_dir: str, how: str = "l
 
 def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed amounts summed per account with one column per transaction type,
-    the type values found in the data; empty cells are NULL."""
-    return led.pivot_sum(_ledger(spark, data_dir), "account_id", "txn_type", "signed_amount")
+    credit and debit; empty cells are NULL."""
+    return led.pivot_sum(_ledger(spark, data_dir), "account_id", "txn_type", "signed_amount", ["credit", "debit"])
 
 
 def ledger_unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

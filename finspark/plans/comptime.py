@@ -36,6 +36,13 @@ def read_comp_time_file(spark: SparkSession, path: str) -> DataFrame:
     return files.scan_csv_headerless(spark, path, COMP_TIME_ROWS)
 
 
+def write_notification(spark: SparkSession, out_dir: str, msg: dict) -> None:
+    """The message file (subject and message) and the date file (period id)."""
+    files.write_small_text(spark, f"{out_dir}/message_file.txt",
+                           f"SUBJECT: {msg['subject']}\nMESSAGE: {msg['message']}\n")
+    files.write_small_text(spark, f"{out_dir}/date_file.txt", f"{msg['period_id']}\n")
+
+
 def run_load(rows: DataFrame, periods: DataFrame, out_dir: str, run_time=None, environment: str = "Dev:",
              require_digits: bool = False) -> CompTimeResult:
     """Write ``daily`` (Parquet), ``rejects`` (CSV), ``counter`` (Parquet), the
@@ -43,20 +50,14 @@ def run_load(rows: DataFrame, periods: DataFrame, out_dir: str, run_time=None, e
     spark = rows.sparkSession
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     period = payroll.fetch_current_pay_period(periods)
-    # Both sinks read the validated rows; keep them so the file is parsed once.
-    flagged = payroll.flag_rows(rows, require_digits).persist()
-    try:
-        daily, rejects = payroll.split_flagged(flagged, period)
-        loaded = files.write_parquet(conform(daily, payroll.DAILY_TARGET), f"{out_dir}/daily")
-        rejected = files.write_rejects_csv(rejects, f"{out_dir}/rejects")
-    finally:
-        flagged.unpersist()
+    flagged = payroll.flag_rows(rows, require_digits)
+    daily, rejects = payroll.split_flagged(flagged, period)
+    loaded = files.write_parquet(conform(daily, payroll.DAILY_TARGET), f"{out_dir}/daily")
+    rejected = files.write_rejects_csv(rejects, f"{out_dir}/rejects")
     count_row = spark.createDataFrame([(loaded,)], "counter_value long")
     files.write_parquet(payroll.audit_counter(count_row, period, run_time), f"{out_dir}/counter", partitions=1)
     msg = payroll.message_texts(loaded, period, environment)
-    files.write_small_text(spark, f"{out_dir}/message_file.txt",
-                           f"SUBJECT: {msg['subject']}\nMESSAGE: {msg['message']}\n")
-    files.write_small_text(spark, f"{out_dir}/date_file.txt", f"{msg['period_id']}\n")
+    write_notification(spark, out_dir, msg)
     result = CompTimeResult(f"{out_dir}/daily", loaded + rejected, loaded, rejected, period)
     log_metrics("comp time load", {"rows_read": result.rows_read, "rows_loaded": loaded,
                                    "rows_rejected": rejected, "period": period["pp_year_num"]})

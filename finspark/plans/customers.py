@@ -41,18 +41,11 @@ def customer_360_run_metrics(spark: SparkSession, data_dir: str, cutoff=cust.DEF
 def customer_360_restart(spark: SparkSession, data_dir: str, load_date=None, base_dir: str | None = None) -> DataFrame:
     """Run the incremental load from its stored cut-off and return the written target.
 
-    In a fresh run folder this first simulates a run stopped between the
-    writes and the state update, then reruns; the rerun starts from the same
-    cut-off and writes the same target as a clean run.
+    The cut-off advances only after both writes, so a run that stopped earlier
+    is repeated from the same cut-off and writes what a clean run writes.
     """
     base_dir = base_dir or files.new_run_dir(spark, "customer-360-restart")
-    txns = _txns(spark, data_dir)
-    load_date = load_date or dt.date.today()
-    try:
-        customer360.run_incremental(txns, base_dir, load_date, stop_before_state=True)
-    except InterruptedError:
-        pass
-    customer360.run_incremental(txns, base_dir, load_date)
+    customer360.run_incremental(_txns(spark, data_dir), base_dir, load_date or dt.date.today())
     return customer360.read_target(spark, base_dir)
 
 

@@ -96,26 +96,12 @@ def fit_lasso(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFr
     return _linear_report(spark, data_dir, lambda t, f: fc.fit_lasso(t, f, alpha))
 
 
-_FORESTS: dict[tuple[str, str], object] = {}
-
-
 def _tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = fc.lag_feature_names()
     return _split(spark, data_dir).select("symbol", "bar_date", "split", "close",
                                           *[F.col(f).cast("double").alias(f) for f in feats])
 
 
-def _fitted_forest(spark: SparkSession, data_dir: str):
-    """The random forest of the lag features, fitted once per application and
-    data folder (the fit is seeded, so sharing it changes no result)."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FORESTS:
-        train = _tree_rows(spark, data_dir).filter(F.col("split") == "train").cache()
-        _FORESTS[key] = fc.fit_random_forest(train, fc.lag_feature_names())
-        train.unpersist()
-    return _FORESTS[key]
-
-
 def _tree_report(spark: SparkSession, data_dir: str, fit) -> DataFrame:
     feats = fc.lag_feature_names()
     rows = _tree_rows(spark, data_dir).cache()
@@ -138,7 +124,7 @@ def _tree_report(spark: SparkSession, data_dir: str, fit) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (100 trees, depth 10) on the lag features; train and test errors."""
-    return _tree_report(spark, data_dir, lambda train, feats: _fitted_forest(spark, data_dir))
+    return _tree_report(spark, data_dir, fc.fit_random_forest)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,21 +135,38 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag features ranked by their importance in the fitted random forest."""
     feats = fc.lag_feature_names()
-    imp = _fitted_forest(spark, data_dir).featureImportances.toArray().tolist()
+    train = _tree_rows(spark, data_dir).filter(F.col("split") == "train")
+    imp = fc.fit_random_forest(train, feats).featureImportances.toArray().tolist()
     table = spark.createDataFrame(list(zip(feats, [float(x) for x in imp])), "feature string, importance double")
     # 25 rows, one per feature: a single-partition ranking window is fine here.
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return table.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def price_forecast_scoring(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    """Score held-out rows with the fitted linear model (fitted here when not given)."""
+def linear_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag features ranked by the size of their coefficients in the linear, ridge and lasso models."""
+    feats = fc.lag_feature_names()
+    train = _standardized(spark, data_dir).filter(F.col("split") == "train").cache()
+    fits = {"linear": fc.fit_least_squares, "ridge": fc.fit_ridge, "lasso": fc.fit_lasso}
+    rows = [(name, f, float(c)) for name, fit in fits.items()
+            for f, c in zip(feats, fc.model_stage(fit(train, feats)).coefficients.toArray())]
+    train.unpersist()
+    w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return (spark.createDataFrame(rows, "model string, feature string, coefficient double")
+            .withColumn("importance", F.abs("coefficient")).withColumn("importance_rank", F.row_number().over(w).cast("int")))
+
+
+def price_forecast_scoring(spark: SparkSession, data_dir: str, model) -> DataFrame:
+    """Score held-out rows with a fitted linear model; fails when it is None."""
     feats = fc.lag_feature_names()
-    std = _standardized(spark, data_dir).cache()
-    if model is None:
-        model = fc.fit_least_squares(std.filter(F.col("split") == "train"), feats)
-    scored = fc.predict(model, std.filter(F.col("split") == "test"), feats)
-    return scored.select("symbol", "bar_date", "close", "prediction")
+    test = _standardized(spark, data_dir).filter(F.col("split") == "test")
+    return fc.predict(model, test, feats).select("symbol", "bar_date", "close", "prediction")
+
+
+def held_out_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the linear model on the train rows and score the held-out ones with it."""
+    train = _standardized(spark, data_dir).filter(F.col("split") == "train")
+    return price_forecast_scoring(spark, data_dir, fc.fit_least_squares(train, fc.lag_feature_names()))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

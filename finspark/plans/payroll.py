@@ -52,17 +52,23 @@ def _loaded_count(spark: SparkSession, data_dir: str, period: dict) -> DataFrame
     return daily.groupBy().count().withColumnRenamed("count", "counter_value")
 
 
-def comp_time_audit_counter(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
-    """The one-row audit counter of a load."""
+def comp_time_audit_counter(spark: SparkSession, data_dir: str, run_time=None, out_dir: str | None = None) -> DataFrame:
+    """The one-row audit counter of a load, written as the Parquet table ``counter``."""
+    out_dir = out_dir or files.new_run_dir(spark, "comp-time-counter")
     period = pay.fetch_current_pay_period(_periods(spark, data_dir))
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    return pay.audit_counter(_loaded_count(spark, data_dir, period), period, run_time)
+    files.write_parquet(pay.audit_counter(_loaded_count(spark, data_dir, period), period, run_time), f"{out_dir}/counter")
+    return spark.read.parquet(f"{out_dir}/counter")
 
 
-def comp_time_audit_message(spark: SparkSession, data_dir: str, environment: str = "Dev:") -> DataFrame:
-    """Notification subject, message and period id of a load."""
+def comp_time_audit_message(spark: SparkSession, data_dir: str, environment: str = "Dev:", out_dir: str | None = None) -> DataFrame:
+    """Notification subject, message and period id of a load, also written to the
+    message file and the date file."""
+    out_dir = out_dir or files.new_run_dir(spark, "comp-time-message")
     period = pay.fetch_current_pay_period(_periods(spark, data_dir))
-    return pay.audit_message(_loaded_count(spark, data_dir, period), period, environment)
+    loaded = _loaded_count(spark, data_dir, period).first()["counter_value"]
+    comptime.write_notification(spark, out_dir, pay.message_texts(loaded, period, environment))
+    return pay.audit_message(spark.createDataFrame([(loaded,)], "counter_value long"), period, environment)
 
 
 def split_employee_name(spark: SparkSession, data_dir: str) -> DataFrame:

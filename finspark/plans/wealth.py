@@ -10,6 +10,8 @@ from finspark.operators import forecast as fc
 from finspark.operators import market as mkt
 from finspark.operators import portfolio as pf
 from finspark.operators import risk
+from finspark.plans import forecasting
+from finspark.sources.files import shared_work_dir
 from finspark.sources.tables import read_table
 
 
@@ -185,23 +187,24 @@ def portfolio_selection(spark: SparkSession, data_dir: str, num_portfolios: int
 
 # ------------------------------------------------------------------ report
 
-def _portfolio_fit(port_ret: DataFrame) -> DataFrame:
-    """Per portfolio: fit (r2) and directional accuracy of the naive
-    previous-value forecast of its growth index."""
-    w = Window.partitionBy("portfolio_id").orderBy("bar_date")
-    growth = port_ret.withColumn(
-        "idx", F.product(F.lit(1.0) + F.col("portfolio_return")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pairs = growth.withColumn("prev", F.lag("idx").over(w)).filter(F.col("prev").isNotNull())
-    fit = fc.regression_summary(pairs, "idx", "prev", keys=["portfolio_id"]).select("portfolio_id",
-                                                                                     F.col("r2").alias("model_r2"))
-    da = fc.directional_accuracy(pairs, "portfolio_id", "bar_date", "idx", "prev")
-    return fit.join(da, "portfolio_id", "left")
+def _portfolio_fit(weights: DataFrame, scored: DataFrame) -> DataFrame:
+    """How well the fitted price model forecasts the symbols of each portfolio on
+    held-out bars: ``model_r2``, one less its squared errors over the squared
+    deviations from each symbol's mean, and the share of steps whose direction it
+    got right, each summed over the portfolio's symbols."""
+    error = F.col("close") - F.col("prediction")
+    steps = fc.directional_accuracy(scored, "symbol", "bar_date", "close", "prediction")
+    per_symbol = scored.groupBy("symbol").agg(
+        F.sum(error * error).alias("sse"), (F.var_pop("close") * F.count("*")).alias("sst"),
+        (F.count("*") - 1).alias("steps")).join(steps, "symbol")
+    return weights.select("portfolio_id", "symbol").join(per_symbol, "symbol").groupBy("portfolio_id").agg(
+        (1 - F.try_divide(F.sum("sse"), F.sum("sst"))).alias("model_r2"),
+        F.try_divide(F.sum(F.col("directional_accuracy") * F.col("steps")), F.sum("steps")).alias("directional_accuracy"))
 
 
 def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per portfolio: value, return, holdings, VaR, Sharpe, drawdown,
-    naive-forecast fit and directional accuracy, and the advice codes.
+    held-out fit and directional accuracy of the price model, and the advice codes.
 
     Each part is its own grouped job keyed by portfolio; the report joins them
     on ``portfolio_id`` (one row per portfolio on every side).
@@ -215,10 +218,12 @@ def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("portfolio_id", F.transform("__r", lambda x: x["rule_code"]).alias("recommendations")))
     weights = risk.portfolio_weights(holdings)
     returns = _returns(spark, data_dir)
-    prisk = risk.portfolio_risk(weights, returns).select("portfolio_id", "n_dates", "annual_volatility",
+    shared_work_dir(spark)
+    complete = risk.portfolio_days(weights, returns).checkpoint()  # read by three parts below
+    prisk = risk.risk_of_days(complete).select("portfolio_id", "n_dates", "annual_volatility",
                                                          "sharpe", "var_amount")
-    days = risk.portfolio_returns(weights, returns)
-    fit = _portfolio_fit(days)
+    days = risk.returns_of_days(complete)
+    fit = _portfolio_fit(weights, forecasting.held_out_price_scores(spark, data_dir))
     dd = risk.drawdown_of_returns(days).select("portfolio_id", "max_drawdown")
     report = (summary.join(prisk, "portfolio_id", "left").join(dd, "portfolio_id", "left")
               .join(fit, "portfolio_id", "left").join(advice, "portfolio_id", "left"))

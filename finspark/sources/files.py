@@ -36,11 +36,6 @@ def scan_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) ->
     return scan_csv(spark, path, schema, header=False)
 
 
-def table_from_records(spark: SparkSession, records, schema: T.StructType | str | None = None) -> DataFrame:
-    """Small dimension table from Python records (dicts, tuples or a pandas frame)."""
-    return spark.createDataFrame(records, schema=schema)
-
-
 # ---------------------------------------------------------------- file system
 
 def _fs(spark: SparkSession, path: str):
@@ -152,25 +147,17 @@ def write_parquet(df: DataFrame, path: str, partitions: int | None = None,
 
 
 def write_rejects_csv(df: DataFrame, path: str) -> int:
-    """Write rejected rows to one CSV with a header, always overwriting.
+    """Write rejected rows as a CSV folder, always overwriting.
 
-    An empty reject set still replaces an earlier run's file, so a stale
-    reject list never survives a clean run. Rejects are a small fraction of
-    the feed; the single output file is a sink format choice, and the rows are
-    still produced by all tasks before the final one-task write.
+    Every task writes its own part, each with a header, so a large reject side
+    is no bottleneck. An empty reject set still replaces an earlier run's files.
     """
     obs = Observation("reject_count")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-       .coalesce(1).write.mode("overwrite").option("header", "true").csv(path))
+       .write.mode("overwrite").option("header", "true").csv(path))
     return int(obs.get["rows"])
 
 
-def write_text_lines(spark: SparkSession, lines: list[str], path: str) -> None:
-    """Write a short control file (a few lines) through Spark's text sink."""
-    (spark.createDataFrame([(line,) for line in lines], "value string")
-         .coalesce(1).write.mode("overwrite").text(path))
-
-
 # ---------------------------------------------------------------- versioned tables
 
 _VERSION_PREFIX = "version="

@@ -161,10 +161,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read feed ``name`` from ``data_dir`` with its declared schema.
+def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet feed under its declared schema; fails, naming them, if columns are
+    missing, which a declared schema alone would read as NULL. Column pruning and
+    filter pushdown still apply."""
+    present = set(spark.read.parquet(path).columns)
+    missing = [name for name in schema.names if name not in present]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
 
-    Parquet column pruning and filter pushdown still apply: later ``select`` and
-    ``filter`` calls reach the scan.
-    """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Feed ``name`` of ``data_dir``, checked against its declared columns."""
+    return read_feed(spark, table_path(data_dir, name), SCHEMAS[name])

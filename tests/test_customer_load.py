@@ -102,11 +102,16 @@ def test_target_schema_check_fails_before_writing(spark):
         conform(bad, cust.CUSTOMER_TARGET)
 
 
-def test_restart_after_stop_gives_same_target(spark, scratch_dir):
+def test_restart_after_stop_gives_same_target(spark, scratch_dir, monkeypatch):
     txns = six_rows(spark)
     base = os.path.join(scratch_dir, "inc")
-    with pytest.raises(InterruptedError):
-        customer360.run_incremental(txns, base, dt.date(2024, 1, 1), stop_before_state=True)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(customer360.files, "write_state", stop)
+        customer360.run_incremental(txns, base, dt.date(2024, 1, 1))
     # State untouched: the next run starts from the same cut-off.
     assert customer360.read_cutoff(spark, f"{base}/state.json") == cust.DEFAULT_CUTOFF
     customer360.run_incremental(txns, base, dt.date(2024, 1, 1))

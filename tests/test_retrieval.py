@@ -51,6 +51,6 @@ def test_context_in_rank_order(spark):
     nb = spark.createDataFrame([(1, 1, 10, 0.1), (1, 2, 11, 0.2), (1, 3, 12, 0.3), (2, 1, 99, 0.1)],
                                "query_id long, rank int, neighbor_id long, distance double")
     docs = spark.createDataFrame([(10, "first"), (12, "third"), (11, None)], "doc_id long, text string")
-    got = {r["query_id"]: r for r in ret.retrieve_context(nb, docs).collect()}
+    got = {r["query_id"]: r for r in ret.retrieve_context(nb.select("query_id").distinct(), nb, docs).collect()}
     assert got[1]["doc_ids"] == [10, 12] and got[1]["context"] == "first\n\nthird"
     assert got[2]["doc_ids"] == [] and got[2]["context"] is None
