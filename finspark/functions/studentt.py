@@ -10,7 +10,8 @@ import math
 
 import numpy as np
 
-MAX_DF = 1000.0
+#: From here on the quantiles equal the normal ones to six digits.
+MAX_DF = 1e6
 MIN_DF = 0.5
 
 

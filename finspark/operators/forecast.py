@@ -44,12 +44,11 @@ def temporal_split(features: DataFrame, test_size: float = 0.2) -> DataFrame:
 
 
 def train_statistics(split: DataFrame, features: list[str]) -> DataFrame:
-    """Mean and population sd of each feature over train rows, one row per feature
-    (the feature columns are unpivoted, so the result has as many rows as features)."""
-    long = split.filter(F.col("split") == "train").select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                            for f in features])).alias("kv")).select("kv.*")
-    return long.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"))
+    """Mean and population sd of each feature over train rows, one row per feature,
+    from one aggregation over the feature columns."""
+    train = split.filter(F.col("split") == "train")
+    row = train.agg(F.array(*(F.struct(F.lit(f).alias("feature"), F.avg(f).alias("mean"), F.stddev_pop(f).alias("sd")) for f in features)).alias("s"))
+    return row.select(F.inline("s"))
 
 
 def _z(value, mean, sd):

@@ -132,37 +132,29 @@ def running_balance(ledger: DataFrame) -> DataFrame:
     Uses the parallel prefix scan, so an account holding a large share of the
     ledger is still sorted and summed by many tasks.
     """
-    scanned = prefix_scan(ledger, ["account_id"], _account_order(),
+    columns = ["account_id", "txn_id", "txn_date", "signed_amount"]
+    scanned = prefix_scan(ledger.select(columns), ["account_id"], _account_order(),
                           sums={"cumulative_balance": F.col("signed_amount")}, position="txn_order")
-    return scanned.select("account_id", "txn_id", "txn_date", "signed_amount", "txn_order",
-                          "cumulative_balance")
+    return scanned.select(*columns, "txn_order", "cumulative_balance")
 
 
-def rolling_avg_balance(ledger: DataFrame, window: int = 3) -> DataFrame:
+def rolling_avg_balance(ledger: DataFrame, window: int = 3, run_rows: int = 100_000) -> DataFrame:
     """Mean of the last ``window`` non-NULL signed amounts at each ledger row.
 
-    The frame sum is the difference of two running sums: the running totals at
-    this row minus those ``window`` positions earlier, fetched by an equi-join
-    on ``(account_id, txn_order)``. That key is unique, so the join is not
-    skewed even when one account is.
+    Rows are numbered by the parallel scan and averaged in runs of ``run_rows``
+    consecutive rows of an account, so a hot account is many groups. The last
+    rows of a run are also sent to the next one, whose first rows look back at them.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    scanned = prefix_scan(
-        ledger.withColumn("__one", F.when(F.col("signed_amount").isNotNull(), F.lit(1))),
-        ["account_id"], _account_order(),
-        sums={"__s": F.col("signed_amount"), "__c": F.col("__one")}, position="txn_order",
-        decimal_output=True)
-    prev = scanned.select(F.col("account_id").alias("__pa"),
-                          (F.col("txn_order") + window).alias("__po"),
-                          F.col("__s").alias("__ps"), F.col("__c").alias("__pc"))
-    joined = scanned.join(prev, (scanned["account_id"].eqNullSafe(prev["__pa"]))
-                          & (scanned["txn_order"] == prev["__po"]), "left")
-    zero = F.lit(0).cast("decimal(38,9)")
-    frame_sum = (F.coalesce(F.col("__s"), zero) - F.coalesce(F.col("__ps"), zero)).cast("double")
-    frame_cnt = (F.coalesce(F.col("__c"), zero) - F.coalesce(F.col("__pc"), zero)).cast("double")
-    return joined.select("account_id", "txn_id", "txn_date", "signed_amount", "txn_order",
-                         F.when(frame_cnt > 0, frame_sum / frame_cnt).alias("rolling_avg"))
+    if not 1 <= window <= run_rows:
+        raise ValueError("window must be at least 1 and fit into a run")
+    columns = ["account_id", "txn_id", "txn_date", "signed_amount"]
+    scanned = prefix_scan(ledger.select(columns), ["account_id"], _account_order(), position="txn_order")
+    place = F.col("txn_order") - 1
+    own = F.floor(place / run_rows)
+    runs = F.when(place % run_rows > run_rows - window, F.array(own, own + 1)).otherwise(F.array(own))
+    frame = Window.partitionBy("account_id", "__run").orderBy("txn_order").rowsBetween(1 - window, 0)
+    return (scanned.withColumn("__run", F.explode(runs)).withColumn("rolling_avg", F.avg("signed_amount").over(frame))
+            .filter(F.col("__run") == own).select(*columns, "txn_order", "rolling_avg"))
 
 
 def amount_percentiles(ledger: DataFrame) -> DataFrame:

@@ -63,14 +63,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column],
     NULL keys form one group, as in ``GROUP BY``.
     """
     sums = dict(sums or {})
-    n_parts = num_partitions or _shuffle_partitions(df)
     key_order = [F.col(k).asc_nulls_first() for k in keys]
 
     staged = df
     for name, expr in sums.items():
         staged = staged.withColumn(f"__v_{name}", expr.cast(EXACT_MONEY))
     shared_work_dir(df.sparkSession)
-    ranged = (staged.repartitionByRange(n_parts, *key_order, *order)
+    # Without a given count, Spark joins small partitions at run time.
+    ranged = (staged.repartitionByRange(*([num_partitions] if num_partitions else []), *key_order, *order)
                     .withColumn("__pid", F.spark_partition_id())
                     .checkpoint(eager=True))
 
