@@ -63,8 +63,7 @@ class Neighbours(NamedTuple):
     labels: np.ndarray
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        latent = weigh(counts, self.weights) @ self.axes
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        return unit(weigh(counts, self.weights) @ self.axes)
 
     def vote(self, counts: np.ndarray, k: int) -> np.ndarray:
         """Similarity-weighted mean label of the ``k`` nearest labelled documents."""
@@ -75,10 +74,17 @@ class Neighbours(NamedTuple):
         return np.clip((weight * self.labels[nearest]).sum(1) / weight.sum(1), 0, 1)
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled, in place, to length 1."""
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    return x
+
+
 def weigh(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of unit length, with the square root of term counts."""
-    x = np.sqrt(counts) * weights
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    """TF-IDF rows of unit length, from the square roots of term counts; in place."""
+    np.sqrt(counts, out=counts)
+    counts *= weights
+    return unit(counts)
 
 
 def fit_neighbours(sample: DataFrame, dimensions: int = 64, seed: int = 7) -> Neighbours:
@@ -88,20 +94,24 @@ def fit_neighbours(sample: DataFrame, dimensions: int = 64, seed: int = 7) -> Ne
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = TermCounts()
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "counts": [count(x).tobytes() for x in batch["text"]]})
+            counts = [count(x) for x in batch["text"]]
+            places = [np.flatnonzero(x) for x in counts]
+            yield pd.DataFrame({"label": batch["label"], "places": [p.astype(np.uint16).tobytes() for p in places],
+                                "counts": [x[p].tobytes() for x, p in zip(counts, places)]})
 
-    found = sample.mapInPandas(rows, "label int, counts binary").toPandas()
+    found = sample.mapInPandas(rows, "label int, places binary, counts binary").toPandas()
     if not len(found):
         return Neighbours(np.ones(COLUMNS, np.float32), np.zeros((COLUMNS, 1), np.float32), np.zeros((1, 1), np.float32), np.ones(1))
-    counts = np.stack([np.frombuffer(x, dtype=np.float32) for x in found["counts"]])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    x = weigh(counts, weights)
+    x = np.zeros((len(found), COLUMNS), dtype=np.float32)
+    for row, places, counts in zip(x, found["places"], found["counts"]):
+        row[np.frombuffer(places, dtype=np.uint16)] = np.frombuffer(counts, dtype=np.float32)
+    weights = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
+    x = weigh(x, weights)
     # Singular vectors by subspace iteration.
     axes = np.random.default_rng(seed).normal(size=(COLUMNS, min(dimensions, len(x)))).astype(np.float32)
     for _ in range(6):
         axes, _ = np.linalg.qr(x.T @ (x @ axes))
-    machine = Neighbours(weights, axes.astype(np.float32), np.empty(0), found["label"].to_numpy(dtype=np.float64))
-    return machine._replace(vectors=machine.project(counts))
+    return Neighbours(weights, axes, unit(x @ axes), found["label"].to_numpy(dtype=np.float64))
 
 
 def neighbour_vote(spark: SparkSession, machine: Neighbours, k: int = 15) -> Callable[[Column], Column]:
@@ -117,7 +127,8 @@ def neighbour_vote(spark: SparkSession, machine: Neighbours, k: int = 15) -> Cal
             scores = []
             for i in range(0, len(batch), BLOCK):
                 counts = np.stack([count(x or "") for x in batch.iloc[i:i + BLOCK]])
-                scores.append(np.where(counts.any(1), model.vote(counts, k), model.labels.mean()))
+                known = counts.any(1)
+                scores.append(np.where(known, model.vote(counts, k), model.labels.mean()))
             yield pd.Series(np.concatenate(scores) if scores else [], dtype="float64")
 
     return score
