@@ -2,11 +2,10 @@
 for retrieval.
 
 Exact k-NN must compare every query with every candidate, but it need not
-materialise those pairs as rows. Vectors are dealt into B blocks by id; each
-(query block, candidate block) cell is one grouped task that computes squared
-distances with NumPy and keeps only its k best candidates per query. The
-per-query merge then sees at most B * k rows. Each vector is shipped to B
-cells, so B is chosen from the row count to keep cells near ``block_rows``.
+materialise those pairs as rows. Vectors are dealt into B blocks by id; for each
+pair of blocks a grouped function computes squared distances with NumPy and
+keeps only the k best candidates per query. The per-query merge then sees at
+most B * k rows, and each vector is shipped B times.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finspark.session import ship_package
+
 KNN_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("neighbor_id", T.LongType()),
@@ -26,59 +27,59 @@ KNN_SCHEMA = T.StructType([
 ])
 
 
+def _nearest(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest candidates of each query. One matrix product gives distances
+    up to rounding; all candidates that could be among the nearest are measured again
+    exactly, so ties go to the lower id."""
+    lengths = np.einsum("ij,ij->i", candidates, candidates)
+    own = np.einsum("ij,ij->i", queries, queries)
+    rough = own[:, None] + lengths - 2 * queries @ candidates.T
+    rough[query_ids[:, None] == ids] = np.inf
+    kth = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+    slack = 1e-9 * (own + lengths.max() + 1)
+    at, near = np.nonzero((rough <= (kth + slack)[:, None]) & np.isfinite(rough))
+    gap = queries[at] - candidates[near]
+    found = pd.DataFrame({"at": at, "query_id": query_ids[at], "neighbor_id": ids[near], "distance": np.einsum("ij,ij->i", gap, gap)})
+    return found.sort_values(["at", "distance", "neighbor_id"]).groupby("at").head(k)[["query_id", "neighbor_id", "distance"]]
+
+
 def _cell_topk(k: int, budget: int = 4_000_000):
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})
-        out = []
-        # Vectors of different lengths never compare; handle each length apart.
-        for dim, lq in left.groupby(left["vec"].map(len)):
-            rc = right[right["vec"].map(len) == dim]
-            if rc.empty:
+        out = [pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})]
+        sizes = right["vec"].map(len)
+        # Vectors of different lengths never compare; each length is handled apart.
+        for dim, some in left.groupby(left["vec"].map(len)) if len(left) else ():
+            other = right[sizes == dim]
+            if other.empty or not dim:
                 continue
-            cand = np.stack(rc["vec"].to_numpy()).astype(np.float64)
-            cid = rc["vec_id"].to_numpy(dtype=np.int64)
-            qid_all = lq["vec_id"].to_numpy(dtype=np.int64)
-            qv_all = np.stack(lq["vec"].to_numpy()).astype(np.float64)
-            # Bound the (queries x candidates x dims) difference tensor per step.
-            chunk = max(1, budget // max(1, len(cid) * int(dim)))
-            for s in range(0, len(qid_all), chunk):
-                qv, qid = qv_all[s:s + chunk], qid_all[s:s + chunk]
-                diff = qv[:, None, :] - cand[None, :, :]
-                dist = np.einsum("ijk,ijk->ij", diff, diff)
-                dist[qid[:, None] == cid[None, :]] = np.inf
-                kk = min(k, len(cid))
-                # Lexicographic (distance, id) order, then the first k per query.
-                order = np.lexsort((np.broadcast_to(cid, dist.shape), dist), axis=1)[:, :kk]
-                rows = np.repeat(np.arange(len(qid)), kk)
-                cols = order.ravel()
-                d = dist[rows, cols]
-                keep = np.isfinite(d)
-                out.append(pd.DataFrame({"query_id": qid[rows][keep], "neighbor_id": cid[cols][keep],
-                                         "distance": d[keep]}))
-        if not out:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})
+            candidates = np.stack(other["vec"].to_numpy()).astype(np.float64)
+            step = max(1, budget // len(other))  # bounds the table of distances
+            for i in range(0, len(some), step):
+                part = some.iloc[i:i + step]
+                out.append(_nearest(np.stack(part["vec"].to_numpy()).astype(np.float64), part["vec_id"].to_numpy(np.int64),
+                                    candidates, other["vec_id"].to_numpy(np.int64), k))
         return pd.concat(out, ignore_index=True)
     return run
 
 
-def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 1000, blocks: int | None = None,
-           id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
+def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 16_000, id_col: str = "vec_id",
+           vec_col: str = "embedding") -> DataFrame:
     """Exact k nearest neighbours of every vector among the other vectors of the
     same length, by squared Euclidean distance (double precision), ties by
-    lower id. One row per (query_id, rank)."""
+    lower id. One row per (query_id, rank).
+
+    Blocks hold ``block_rows`` vectors, or fewer where that leaves tasks without
+    work; each task takes several pairs of blocks."""
+    ship_package(embeddings.sparkSession)
     vecs = embeddings.filter(F.col(vec_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vec_col).alias("vec"))
-    if blocks is None:
-        n = vecs.count()
-        blocks = max(1, math.ceil(n / block_rows))
+    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(math.ceil(math.sqrt(2 * tasks)), math.ceil(vecs.count() / block_rows))
     blk = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    # One task per cell: cells are CPU-bound, so their count is set explicitly
-    # rather than left to byte-based adaptive coalescing.
-    cells = blocks * blocks
-    queries = vecs.select("vec_id", "vec", blk.alias("qb"), others.alias("cb")).repartition(cells, "qb", "cb")
-    cands = vecs.select("vec_id", "vec", others.alias("qb"), blk.alias("cb")).repartition(cells, "qb", "cb")
+    # The work is in the comparisons, so the number of tasks is set, not left to sizes.
+    queries = vecs.select("vec_id", "vec", blk.alias("qb"), others.alias("cb")).repartition(tasks, "qb", "cb")
+    cands = vecs.select("vec_id", "vec", others.alias("qb"), blk.alias("cb")).repartition(tasks, "qb", "cb")
     partial = (queries.groupBy("qb", "cb")
                .cogroup(cands.groupBy("qb", "cb"))
                .applyInPandas(_cell_topk(k), schema=KNN_SCHEMA))

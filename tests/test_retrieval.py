@@ -33,9 +33,9 @@ def brute(rows, k):
 def test_knn_matches_brute_force_for_any_block_count(spark):
     df = vectors(spark)
     want = brute([tuple(r) for r in df.collect()], 5)
-    for blocks in (1, 3):
+    for rows in (1, 7, 16_000):
         got = {}
-        for r in ret.knn_l2(df, 5, blocks=blocks).collect():
+        for r in ret.knn_l2(df, 5, block_rows=rows).collect():
             got.setdefault(r["query_id"], []).append((r["rank"], r["distance"], r["neighbor_id"]))
         assert set(got) == set(want)
         for q, items in got.items():
