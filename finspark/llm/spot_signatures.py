@@ -52,12 +52,14 @@ def likeness(left: str, right: str, least: float) -> Column:
 
 
 def in_runs(docs: DataFrame) -> DataFrame:
-    """Adds ``run``, a number that rises with ``doc_id`` and is shared by a few
-    thousand rows, and after each run a copy of the next one's first row with
+    """Adds ``run``, a number that rises with ``doc_id`` and is shared by neighbouring
+    rows, and after each run a copy of the next one's first row with
     ``extra`` set, so that rows can look one ahead within their run."""
     ids = docs.agg(F.count("*").alias("n"), F.percentile_approx("doc_id", [i / 256 for i in range(257)], 10_000).alias("cuts")).first()
     cuts = sorted(set(ids["cuts"] or [0]))
-    each = max(1, ids["n"] // (RUN_ROWS * len(cuts)))  # runs between two cuts, of equal width
+    # Runs between two cuts, of equal width. With at most 256 of them there are at most
+    # 65,792 runs, so the table of their first rows can be broadcast.
+    each = min(256, max(1, ids["n"] // (RUN_ROWS * len(cuts))))
     lows, place = F.array(*map(F.lit, cuts)), F.col("place")
     low, high = F.get(lows, place), F.coalesce(F.get(lows, place + 1), F.lit(cuts[-1] + 1))
     share = F.least(F.lit(each - 1), F.greatest(F.lit(0), F.floor((F.col("doc_id") - low) / (high - low) * each)))
