@@ -3,8 +3,8 @@
 A seed is a fixed mask over consecutive words: the words under its marks are
 hashed and the others may be anything. Seeds of the documents are joined with
 those of the benchmark. Around each hit both texts are laid side by side, and the
-best stretch decides, where a word that differs costs as much as two equal ones
-gain. A copied passage is so found although words were replaced in it.
+number of equal words decides, in the best stretch that has most of its words
+equal. A copied passage is so found although every third word was replaced.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ SEEDS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8))
 SHORTEST = 7
 #: Words that are compared on either side of a hit's first word.
 BEFORE, AFTER = 24, 32
+#: Least percentage of equal words in a copied stretch, and the fewest words of an
+#: item for which that share of it is enough.
+ALIKE, PARTIAL = 60, 12
 FILTER_BLOCKS = 1 << 20
 
 
@@ -38,23 +41,33 @@ def with_seeds(rows: DataFrame) -> DataFrame:
 
 
 def best_stretch(ours: Column, theirs: Column) -> Column:
-    """Highest sum over a stretch of both arrays: 1 for equal words, -2 for others."""
-    gains = F.zip_with(ours, theirs, lambda a, b: F.when(a == b, 1).otherwise(-2))
-    sums = F.aggregate(
-        gains, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")),
-        lambda s, g: F.struct(F.greatest(s["now"] + g, F.lit(0)).alias("now"), F.greatest(s["best"], s["now"] + g).alias("best")))
-    return sums["best"]
+    """Most equal words in a stretch of both arrays that has at least ``ALIKE``
+    percent of them equal."""
+    def from_place(same: Column, i: Column) -> Column:
+        found = F.aggregate(
+            F.slice(same, i + 1, F.size(same)), F.struct(F.lit(0).alias("all"), F.lit(0).alias("equal"), F.lit(0).alias("best")),
+            lambda s, x: F.struct((s["all"] + 1).alias("all"), (s["equal"] + x).alias("equal"), F.when(
+                (s["equal"] + x) * 100 >= (s["all"] + 1) * ALIKE, F.greatest(s["best"], s["equal"] + x)).otherwise(s["best"]).alias("best")))
+        return found["best"]
+
+    def longest(same: Column) -> Column:
+        total = F.aggregate(same, F.lit(0), lambda n, x: n + x)
+        stretches = F.array_max(F.transform(same, lambda x, i: F.when(x == 1, from_place(same, i)).otherwise(0)))
+        return F.when(total < SHORTEST, total).when(total * 100 >= F.size(same) * ALIKE, total).otherwise(stretches)
+
+    same = F.zip_with(ours, theirs, lambda a, b: F.when(a == b, 1).otherwise(0))
+    return F.transform(F.array(same), longest)[0]  # so the words are compared once
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 10, broadcast_rows: int = 500_000,
                        id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                        item_text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``item_id``, ``overlap`` (the score of the best stretch) and
-    ``at`` (the words of the document before its first hit) for each document and
-    benchmark item with an overlap of ``least`` or more.
+    """``doc_id``, ``item_id``, ``overlap`` (the equal words of the best stretch)
+    and ``at`` (the words of the document before its first hit) for each document
+    and benchmark item with an overlap of ``least`` or more.
 
-    Of an item with fewer than ``least`` words the whole must be there; items of
-    fewer than 7 words are not searched. Null and empty texts overlap with
+    Of a short item 60% of the words are enough, or the whole if it has fewer than
+    12; items of fewer than 7 words are not searched. Null and empty texts overlap with
     nothing, repeated rows count once, and other columns are not read.
 
     The benchmark's seeds are broadcast if there are at most ``broadcast_rows``.
@@ -79,6 +92,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 10, b
     theirs = F.slice("item_words", F.col("item_at") - back + 1, back + AFTER)
     # The test comes last: in the join's condition it would take the join, and with
     # it the seeds' rows, out of generated code.
+    share = F.when(F.col("length") >= PARTIAL, F.ceil(F.col("length") * ALIKE / 100)).otherwise(F.col("length"))
     return (hits.select("doc_id", "item_id", "at", F.size("item_words").alias("length"), best_stretch(ours, theirs).alias("overlap"))
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.min("at").alias("at"), F.max("length").alias("length"))
-            .where(F.col("overlap") >= F.least(F.lit(least), "length")).drop("length"))
+            .where(F.col("overlap") >= F.least(F.lit(least), share)).drop("length"))

@@ -229,6 +229,15 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert benchmark_overlaps(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_benchmark_copies_with_every_third_to_fifth_word_replaced(spark):
+    items = [prose(100 + n, n) for n in (12, 15, 16, 38, 59)]
+    texts = [" ".join(prose(n, 40) + [w if i % gap != gap - 1 else "other" for i, w in enumerate(item)] + prose(n + 9, 40))
+             for n, item in enumerate(items) for gap in (3, 4, 5)]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    found = benchmark_overlaps(documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 3) for i in range(len(texts))}
+
+
 def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 0
 
