@@ -278,6 +278,20 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_are_one_class(spark):
+    texts = []
+    for family in range(2):
+        original, rng = prose(50 + family, 200), random.Random(family)
+        for i in range(300):
+            edited = list(original)
+            for place in rng.sample(range(5, 195), 3):
+                edited[place] = f"new{i}at{place}"
+            texts.append(" ".join(edited))
+        texts.append(" ".join(original))
+    found = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 301 * 301 for i in range(602)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
