@@ -31,16 +31,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near copies, the one with the smallest id, and
-    one row of each repeated id. Rows without an id stay."""
+    """One row of each class of near copies, the one with the smallest id. Rows with
+    the same id but different texts are documents of their own. Rows without an id stay."""
     ship_package(spark)
-    copies = near_duplicates(docs).where("class_id != doc_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(single)
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    named = keyed.where("doc_id is not null")
+    classes = near_duplicates(named, id_col="row_key").withColumnRenamed("doc_id", "row_key")
+    first = (named.select("doc_id", "row_key").join(classes, "row_key")
+             .groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    kept = named.join(first, "row_key", "left_semi")
+    repeated = named.groupBy("row_key").count().where("count > 1").select("row_key")
+    if not repeated.isEmpty():
+        single = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+        kept = kept.join(repeated, "row_key", "left_anti").unionByName(single)
+    return kept.unionByName(keyed.where("doc_id is null")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

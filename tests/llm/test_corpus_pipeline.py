@@ -40,6 +40,13 @@ def test_every_decision_takes_effect(spark, scratch_dir):
     assert packed.select("doc_id").distinct().count() == 33
 
 
+def test_different_texts_under_one_id_stay(spark, scratch_dir):
+    rows = [(1, prose(1), "a"), (1, prose(2), "b"), (1, prose(2), "b"), (2, prose(1) + " more", "copy"), (3, prose(3), "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, kind string")
+    kept = corpus_pipeline.one_of_each(spark, docs, scratch_dir)
+    assert sorted((r.doc_id, r.kind) for r in kept.collect()) == [(1, "a"), (1, "b"), (3, "c")]
+
+
 def test_empty_and_null_texts_pass_through(spark, scratch_dir):
     write_tables(spark, scratch_dir, [(1, None, "a"), (2, "", "b"), (3, "one", "c")])
     assert corpus_pipeline.run(spark, scratch_dir).select("doc_id").distinct().count() == 2
