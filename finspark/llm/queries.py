@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finspark.llm.collocations import collocations
 from finspark.llm.decontamination import benchmark_overlaps
 from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.language import fit_language, predict_language
@@ -16,6 +17,8 @@ from finspark.llm.near_duplicates import near_duplicates
 from finspark.llm.packing import pack_documents
 from finspark.llm.personal_data import KINDS, personal_data, span_list
 from finspark.llm.quality import fit_neighbours, quality_scores
+from finspark.llm.ranked_search import search_documents
+from finspark.llm.sharding import sharded
 from finspark.llm.spot_signatures import fingerprint_text, fingerprints, length_class, likeness, with_next
 from finspark.llm.token_counts import token_counts
 from finspark.llm.toxicity import fit_toxicity, toxicity_scores
@@ -120,3 +123,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies that each document belongs to."""
     ship_package(spark)
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item by their common terms."""
+    ship_package(spark)
+    return search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard, one of 16 with nearly equal bytes, and its place there."""
+    return sharded(table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    ship_package(spark)
+    return collocations(table(spark, data_dir, "documents"))
