@@ -14,6 +14,7 @@ phrases may share a bit, which lets more through to the exact count but loses no
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -23,18 +24,20 @@ from pyspark.sql import functions as F
 
 from finspark.sources.files import new_run_dir
 
-SHARDS, LONGEST = 8, 4
+SHARDS, LONGEST = 4, 4
+#: Bits of a cell that hold the shard, so there may be 64 shards.
+CELL_BITS = 6
 #: Size of the table of frequent phrases, and of the groups that Spark builds it in.
 BITS, GROUP = 1 << 27, 1 << 15
 #: A language's phrases are ranked in so many parts first.
 PARTS = 200
 #: Texts are read in portions of about so many characters.
-PORTION = 4_000_000
+PORTION = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: A-Z in lower case, blanks as spaces, and all characters that end a piece as full stops.
 PLAIN = bytes.maketrans(ascii_uppercase.encode() + b"\t,;:!?\n\x0b\x0c\r", ascii_lowercase.encode() + b" " + b"." * 9)
-END_OF_PIECE, END_OF_TEXT = b".", b"!"
+BLANK, END_OF_PIECE, END_OF_TEXT = b" .!"
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -42,33 +45,42 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashed(tokens: list) -> np.ndarray:
-    """64-bit hashes, equal in every process."""
-    places = np.empty(len(tokens), dtype=object)
-    places[:] = tokens
-    return pd.util.hash_array(places)
+def hashes_of(langs: list[str]) -> np.ndarray:
+    own = {x: int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in set(langs)}
+    return np.array([own[x] for x in langs], dtype=np.uint64)
 
 
 class Words:
-    """The words of several texts one after the other, with marks between them."""
+    """The words of several texts one after the other: the ``text`` and ``piece`` that
+    each is in, and ``hashes`` of the word and its text's language. A word's hash adds
+    up those of its bytes and their places, so no word becomes an object of its own."""
 
     def __init__(self, texts: list[str], langs: np.ndarray):
-        plain = b" ! ".join(x.encode().translate(PLAIN).replace(b".", b" . ") for x in texts)
-        self.tokens = plain.split()
-        codes, distinct = pd.factorize(np.array([*self.tokens, END_OF_PIECE, END_OF_TEXT], dtype=object))
-        self.hashes = hashed(distinct)[codes[:-2]]
-        self.text = np.cumsum(codes[:-2] == codes[-1])
-        self.marks = (codes[:-2] == codes[-1]) | (codes[:-2] == codes[-2])
-        self.hashes = mixed(self.hashes ^ hashed(list(langs))[self.text])
+        self.data = b"!".join(x.encode().translate(PLAIN) for x in texts)
+        data = np.frombuffer(self.data, dtype=np.uint8)
+        mark = (data == END_OF_PIECE) | (data == END_OF_TEXT)
+        inside = np.concatenate([[False], ~mark & (data != BLANK), [False]])
+        self.starts, self.ends = np.flatnonzero(inside[1:-1] & ~inside[:-2]), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+        self.piece, self.text = np.cumsum(mark)[self.starts], np.cumsum(data == END_OF_TEXT)[self.starts]
+        if len(self.starts):
+            first = self.starts[0]
+            place = np.arange(first, len(data)) - np.repeat(self.starts, np.diff(self.starts, append=len(data)))
+            values = mixed(mixed(data[first:] + (place << 8).astype(np.uint64)), 1) * inside[1 + first:-1]
+            self.hashes = mixed(mixed(np.add.reduceat(values, self.starts - first)) ^ langs[self.text], 2)
+        else:
+            self.hashes = np.zeros(0, dtype=np.uint64)
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of all phrases of ``length`` words within pieces."""
+        """First words and hashes of all phrases of ``length`` words within pieces."""
         n = max(0, len(self.hashes) - length + 1)
-        found, whole = np.zeros(n, dtype=np.uint64), np.ones(n, dtype=bool)
+        found = np.zeros(n, dtype=np.uint64)
         for i in range(length):
             found = mixed(found + self.hashes[i:i + n], length)
-            whole &= ~self.marks[i:i + n]
-        return np.flatnonzero(whole), found
+        first = np.flatnonzero(self.piece[:n] == self.piece[length - 1:length - 1 + n])
+        return first, found[first]
+
+    def phrase(self, first: int, length: int) -> str:
+        return b" ".join(self.data[self.starts[first]:self.ends[first + length - 1]].split()).decode()
 
 
 def places(phrases: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
@@ -88,39 +100,41 @@ def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield part
 
 
-def shard_counts(docs: DataFrame, length: int, table: np.ndarray) -> DataFrame:
-    """``shard``, ``lang``, ``phrase`` (its hash) and ``n`` of all phrases of a length
-    whose shorter parts are frequent in the shard."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def shard_counts(docs: DataFrame, lengths: list[int], table: np.ndarray) -> DataFrame:
+    """``cell``, ``phrase`` (its hash) and ``n`` of all phrases of some lengths. A cell is
+    a language in a shard: a hash of the language, then ``CELL_BITS`` for the shard. Pairs count if
+    both words are frequent in the shard, longer phrases if all their pairs are."""
+    shared, part_length = docs.sparkSession.sparkContext.broadcast(table), min(lengths[0] - 1, 2)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in portions(batches):
-            words, shards = Words(part["text"].tolist(), part["lang"].to_numpy()), part["shard"].to_numpy()
-            starts, found = words.phrases(length)
-            if length > 1:
-                shorter = words.phrases(length - 1)[1]
-                shard = shards[words.text[starts]]
-                frequent = is_set(shared.value, places(shorter[starts], shard)) & is_set(shared.value, places(shorter[starts + 1], shard))
-                starts = starts[frequent]
-            if not len(starts):
-                continue
-            keys = pd.DataFrame({"text": words.text[starts], "phrase": found[starts].view(np.int64)})
-            keys["shard"], keys["lang"] = shards[keys["text"]], part["lang"].to_numpy()[keys["text"]]
-            yield keys.groupby(["shard", "lang", "phrase"], sort=False).size().rename("n").reset_index()
-
-    return (docs.mapInPandas(count, "shard int, lang string, phrase bigint, n bigint")
-            .groupBy("shard", "lang", "phrase").agg(F.sum("n").alias("n")))
+            langs, shard = hashes_of(part["lang"].tolist()), part["shard"].to_numpy()
+            words = Words(part["text"].tolist(), langs)
+            cells = langs << np.uint64(CELL_BITS) | shard.astype(np.uint64)
+            frequent = np.ones(len(words.text), dtype=bool)
+            if part_length:
+                starts, found = words.phrases(part_length)
+                frequent[:] = False
+                frequent[starts] = is_set(shared.value, places(found, shard[words.text[starts]]))
+            for length in lengths:
+                starts, found = words.phrases(length)
+                whole = np.logical_and.reduce([frequent[starts + i] for i in range(length - part_length + 1)] if part_length else [frequent[starts]])
+                found, cell = found[whole], cells[words.text[starts[whole]]]
+                _, first, n = np.unique(mixed(found ^ cell), return_index=True, return_counts=True)
+                yield pd.DataFrame({"cell": cell[first].view(np.int64), "phrase": found[first].view(np.int64), "n": n})
+
+    return docs.mapInPandas(count, "cell bigint, phrase bigint, n bigint").groupBy("cell", "phrase").agg(F.sum("n").alias("n"))
 
 
 def with_bits(table: np.ndarray, frequent: DataFrame) -> np.ndarray:
-    """``table`` with the bits of ``frequent`` (``shard``, ``phrase``) set."""
+    """``table`` with the bits of ``frequent`` (``cell``, ``phrase``) set."""
 
     @F.pandas_udf("array<bigint>")
-    def bits(phrase: pd.Series, shard: pd.Series) -> pd.Series:
-        found = phrase.to_numpy().view(np.uint64)
-        return pd.Series(list(np.stack([places(found, shard.to_numpy()), places(found, -1)], axis=1).astype(np.int64)))
+    def bits(phrase: pd.Series, cell: pd.Series) -> pd.Series:
+        found, shard = phrase.to_numpy().view(np.uint64), cell.to_numpy() % (1 << CELL_BITS)
+        return pd.Series(list(np.stack([places(found, shard), places(found, -1)], axis=1).astype(np.int64)))
 
-    place = frequent.select(F.explode(bits("phrase", "shard")).alias("bit"))
+    place = frequent.select(F.explode(bits("phrase", "cell")).alias("bit"))
     groups = place.groupBy((F.col("bit") / GROUP).cast("int").alias("group")).agg(
         F.bitmap_construct_agg(F.col("bit") % GROUP).alias("bits"))
     table = table.copy()
@@ -131,24 +145,28 @@ def with_bits(table: np.ndarray, frequent: DataFrame) -> np.ndarray:
 
 def exact_counts(docs: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and ``n``, its occurrences in all
-    documents, for every phrase that is frequent in some shard."""
+    documents, for every phrase that is frequent in some shard. The empty phrase
+    stands for all words of the language."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in portions(batches):
-            langs = part["lang"].to_numpy()
-            words = Words(part["text"].tolist(), langs)
+            langs = part["lang"].to_numpy(dtype=object)
+            words = Words(part["text"].tolist(), hashes_of(list(langs)))
+            own = pd.Series(langs[words.text]).value_counts()
+            yield pd.DataFrame({"lang": own.index.astype(object), "phrase": "", "words": 0, "n": own.to_numpy()})
             for length in range(1, longest + 1):
                 starts, found = words.phrases(length)
-                starts = starts[is_set(shared.value, places(found[starts], -1))]
-                if not len(starts):
-                    break
-                _, first, n = np.unique(found[starts], return_index=True, return_counts=True)
-                first = starts[first]
-                text = [b" ".join(words.tokens[i:i + length]).decode() for i in first]
+                known = is_set(shared.value, places(found, -1))
+                _, first, n = np.unique(found[known], return_index=True, return_counts=True)
+                first = starts[known][first]
+                text = [words.phrase(i, length) for i in first]
                 yield pd.DataFrame({"lang": langs[words.text[first]], "phrase": text, "words": length, "n": n})
 
-    return (docs.mapInPandas(count, "lang string, phrase string, words int, n bigint")
+    def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (x for x in count(batches) if len(x))
+
+    return (docs.mapInPandas(filled, "lang string, phrase string, words int, n bigint")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
 
 
@@ -156,26 +174,25 @@ def wide(x: Column) -> Column:
     return x.cast("decimal(38,0)")
 
 
-def frequent_phrases(docs: DataFrame, support: int, longest: int = LONGEST, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, support: int, longest: int = LONGEST) -> DataFrame:
     """Exact counts of all phrases of up to ``longest`` words that occur ``support``
-    times or more in a language (``lang``, ``phrase``, ``words``, ``n``), and the
-    number of words of each language (``lang``, ``n``). ``docs`` has ``shard``,
-    ``lang`` and ``text``."""
+    times or more in a language (``lang``, ``phrase``, ``words``, ``n``), and of all its
+    words as the empty phrase. ``docs`` has ``shard``, ``lang`` and ``text``."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
+    shard_counts(docs, [1], np.zeros(1, dtype=np.uint8)).write.parquet(f"{folder}/words")
+    counts = spark.read.parquet(f"{folder}/words")
+    lang = F.shiftright("cell", CELL_BITS).alias("of")
+    own = counts.groupBy("cell").agg(F.sum("n").alias("own")).withColumn("of", lang)
+    own.join(own.groupBy("of").agg(F.sum("own").alias("all")), "of").drop("of").write.parquet(f"{folder}/cells")
+    lowered = spark.read.parquet(f"{folder}/cells")  # few rows, so Spark broadcasts them
     table = np.zeros(BITS // 8, dtype=np.uint8)
-    totals = lowered = None
-    for length in range(1, longest + 1):
-        counts = shard_counts(docs, length, table)
-        if length == 1:
-            counts.write.parquet(f"{folder}/words")
-            counts = spark.read.parquet(f"{folder}/words")
-            of_shard = counts.groupBy("shard", "lang").agg(F.sum("n").alias("own"))
-            totals = of_shard.groupBy("lang").agg(F.sum("own").alias("n")).checkpoint()
-            lowered = of_shard.join(totals.withColumnRenamed("n", "all"), "lang").checkpoint()
-        enough = wide(F.col("n")) * wide(F.col("all")) >= wide(F.col("own")) * support
-        table = with_bits(table, counts.join(lowered, ["shard", "lang"]).where(enough))
-    exact_counts(docs, table, longest).where(F.col("n") >= support).write.parquet(f"{folder}/frequent")
-    return spark.read.parquet(f"{folder}/frequent"), totals
+    for lengths in ([1], [2], [*range(3, longest + 1)]):
+        if lengths and lengths[-1] <= longest:
+            counts = shard_counts(docs, lengths, table) if lengths != [1] else counts
+            enough = wide(F.col("n")) * wide(F.col("all")) >= wide(F.col("own")) * support
+            table = with_bits(table, counts.join(lowered, "cell").where(enough))
+    exact_counts(docs, table, longest).where((F.col("n") >= support) | (F.col("words") == 0)).write.parquet(f"{folder}/frequent")
+    return spark.read.parquet(f"{folder}/frequent")
 
 
 def collocations(docs: DataFrame, top: int = 2000, support: int = 30, absorbed: int = 80, longest: int = LONGEST,
@@ -195,7 +212,8 @@ def collocations(docs: DataFrame, top: int = 2000, support: int = 30, absorbed:
     frequent phrases gives no rows. Other columns are not read."""
     shard = F.pmod(F.xxhash64(id_col, text_col), F.lit(shards)).cast("int")
     docs = docs.select(shard.alias("shard"), F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    frequent, totals = frequent_phrases(docs, support, longest, shards)
+    counted = frequent_phrases(docs, support, longest)
+    frequent, totals = counted.where("words > 0"), counted.where("words = 0").select("lang", "n")
     split = F.split("phrase", " ")
 
     def part(first: Column | int, length: Column) -> Column:
