@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +35,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("finspark", os.path.relpath(full, root)))
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """While this holds, the files of a query's shuffles are deleted as soon as the
+    query has ended. For jobs of several steps that write each step's result and read
+    it back: without it, the shuffles of all steps lie on the executors' disks at once."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
