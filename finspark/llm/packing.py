@@ -58,7 +58,7 @@ class WordTokenizer:
         full stop or comma after them, which are tokens of their own."""
         stem = {w: (w[:-1] if w[-1] in ".," and w[:-1].lower().isalpha() else w) for w in words}
         stem = {w: s.lower() if s.isascii() else s for w, s in stem.items()}
-        new = {*stem.values(), ".", ","} - self.words.keys()
+        new = {*stem.values(), ".", ","}.difference(self.words)
         plain = {w: w if w.isascii() else normalize("NFC", w).lower() for w in new if w.isalpha()}
         plain = {w: x.encode() for w, x in plain.items() if x.isascii() or x.isalpha() and "ς" not in x}
         names = list(plain)
@@ -74,7 +74,7 @@ class WordTokenizer:
         parts = [[] if i in whole else x.replace("\n", " ").split(" ") for i, x in enumerate(texts)]
         if len(self.words) > self.remembered:
             self.words = {"": b""}
-        self.learn({w for x in parts for w in x} - self.words.keys())
+        self.learn({w for x in parts for w in x}.difference(self.words))
         return [self.encode([x])[0] if i in whole else b"".join(map(self.words.__getitem__, parts[i])) for i, x in enumerate(texts)]
 
 

@@ -144,7 +144,7 @@ class TokenCounter:
             parts.append([p for x in plain for p in self.pieces(x)])
         if len(self.words) > self.remembered:
             self.words = {}
-        self.learn({p for x in parts for p in x} - self.words.keys())
+        self.learn({p for x in parts for p in x}.difference(self.words))
         return [sum(map(self.words.__getitem__, x)) + n for x, n in zip(parts, extra)]
 
 
