@@ -4,6 +4,7 @@ rows. All texts, addresses and card numbers here are made up for the tests."""
 import os
 import random
 import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -292,6 +293,40 @@ def test_copies_that_resemble_only_their_original_are_one_class(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i // 301 * 301 for i in range(602)}
 
 
+def similar_pairs(texts, least):
+    """All pairs with a weighted Jaccard similarity of ``least`` or more, for texts that
+    repeat no run of words."""
+    runs = [WordRuns()(x)[0] for x in texts]
+    known, columns, seen = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    weights = (2 + np.log1p(len(texts) / seen) / np.log1p(len(texts))) / 3
+    held = np.zeros((len(texts), len(known)), dtype=np.float32)
+    held[np.repeat(np.arange(len(texts)), [len(x) for x in runs]), columns] = 1
+    sizes = held @ weights
+    both = (held * weights.astype(np.float32))[:, seen > 1] @ held[:, seen > 1].T
+    return [(a, b) for a, b in zip(*np.nonzero(both >= least * (sizes[:, None] + sizes - both))) if a < b]
+
+
+def test_links_in_a_large_family_and_beside_a_common_passage_are_found(spark):
+    rng, original, passage = random.Random(4), prose(70, 300), prose(71, 60)
+    texts = [" ".join(original)]
+    for i in range(1200):  # from hardly edited copies to some that are like no other
+        edited = list(original)
+        for place in rng.sample(range(300), rng.randrange(1, 12)):
+            edited[place] = f"new{i}at{place}"
+        texts.append(" ".join(edited))
+    for i in range(500):  # texts with a common passage, each with one near copy
+        own = prose(1000 + i, 60)
+        texts += [" ".join(passage + own), " ".join(passage + own[:-3] + ["end"])]
+    found = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, texts)).collect()}
+    pairs = similar_pairs(texts, 0.8)
+    assert np.mean([found[a] == found[b] for a, b in pairs]) > 0.98
+    linked = {x for pair in pairs for x in pair}
+    together = {x for a, b in pairs if found[a] == found[b] for x in (a, b)}
+    assert len(together) >= 0.95 * len(linked) and len(linked) > 1500
+    sizes = Counter(found.values())
+    assert all(sizes[found[i]] == 2 for i in range(1201, len(texts)))  # the passage alone links none
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
