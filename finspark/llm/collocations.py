@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finspark.session import shuffles_released
 from finspark.sources.files import new_run_dir
 
 SHARDS, LONGEST = 4, 4
@@ -212,7 +213,8 @@ def collocations(docs: DataFrame, top: int = 2000, support: int = 30, absorbed:
     frequent phrases gives no rows. Other columns are not read."""
     shard = F.pmod(F.xxhash64(id_col, text_col), F.lit(shards)).cast("int")
     docs = docs.select(shard.alias("shard"), F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counted = frequent_phrases(docs, support, longest)
+    with shuffles_released(docs.sparkSession):
+        counted = frequent_phrases(docs, support, longest)
     frequent, totals = counted.where("words > 0"), counted.where("words = 0").select("lang", "n")
     split = F.split("phrase", " ")
 
