@@ -56,13 +56,17 @@ def future_value(amount, rate, periods) -> tuple[Column, Column]:
     return _guarded(a * F.pow(F.lit(1.0) + r, n.cast("double")), reason)
 
 
+def discounted_share(i: Column, months: Column) -> Column:
+    """1 - (1 + i) ** -months, to full precision also for tiny rates."""
+    return F.when(i > -1, -F.expm1(-months * F.log1p(i))).otherwise(1 - F.pow(1 + i, -months))
+
+
 def level_payment(principal, annual_rate, term_months) -> tuple[Column, Column]:
     """Level monthly payment of an amortising loan; principal / n at zero rate."""
     p, rate, n = _col(principal), _col(annual_rate), _col(term_months)
     i = rate / 12.0
     nd = n.cast("double")
-    growth = F.pow(F.lit(1.0) + i, nd)
-    annuity = F.try_divide(p * i * growth, growth - F.lit(1.0))
+    annuity = F.try_divide(p * i, discounted_share(i, nd))
     reason = (F.when(n.isNull() | (n <= 0), F.lit("BAD_TERM"))
                .when(rate.isNull(), F.lit("MISSING")))
     value = F.when(i == 0, F.try_divide(p, nd)).otherwise(annuity)

@@ -35,7 +35,10 @@ def parse_timestamp_strict(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Timestamp (no time zone) from text in exactly ``fmt``; NULL otherwise."""
     c = _col(c)
     pattern = "^" + "".join(r"\d" if ch in "yMdHms" else _escape(ch) for ch in fmt) + "$"
-    return F.when(c.rlike(pattern), F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz"))
+    # Only times that exist are read, as they stand: in a session's own time zone an
+    # hour may be skipped, midnight too.
+    real = c.rlike(pattern) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
+    return F.when(real, F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def _escape(ch: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,8 @@ def approx_amount_quantiles(txns: DataFrame, accuracy: int = 10000) -> DataFrame
 
 # ------------------------------------------------------------------ dimension
 
+#: Values that each version of a customer holds.
+VERSIONED = ("total_txn", "avg_txn", "max_txn", "valid_txn_count", "txn_count")
 _COMPARED = ("total_txn", "max_txn", "valid_txn_count", "txn_count")
 
 
@@ -143,3 +145,57 @@ def merge_dimension(flagged: DataFrame, dimension: DataFrame, load_date) -> Data
     take_new = F.col("__n_load_dt").isNotNull()
     return joined.select("customer_id", *[
         F.when(take_new, F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c) for c in cols if c != "customer_id"])
+
+
+# ------------------------------------------------------------------ history
+
+def history_of(dimension: DataFrame) -> DataFrame:
+    """A history whose open versions are the rows of ``dimension``, valid from their load date."""
+    return dimension.select("customer_id", *VERSIONED, F.col("load_dt").alias("valid_from"),
+                            F.lit(None).cast("date").alias("valid_to"), F.lit(1).alias("is_current"))
+
+
+def merge_history(fresh: DataFrame, history: DataFrame, load_date) -> DataFrame:
+    """``history`` after a load: a changed customer's open version ends on ``load_date``
+    and a new one starts there; new customers get their first version.
+
+    Fresh rows are compared with the open versions as in :func:`change_flags`, so
+    the same rows applied again change nothing. No version is ever overwritten."""
+    day = F.lit(load_date).cast("date")
+    flagged = change_flags(fresh, history.filter(F.col("is_current") == 1))
+    changed = flagged.filter(F.col("change_flag") == "DD_UPDATE").select("customer_id", F.lit(1).alias("is_current"), F.lit(True).alias("__ends"))
+    kept = history.join(changed, ["customer_id", "is_current"], "left").select(
+        "customer_id", *VERSIONED, "valid_from", F.when(F.col("__ends"), day).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(F.col("__ends"), 0).otherwise(F.col("is_current")).alias("is_current"))
+    started = flagged.filter(F.col("change_flag") != "DD_REJECT").withColumn("load_dt", day)
+    return kept.unionByName(history_of(started))
+
+
+# ------------------------------------------------------------------ anomalies
+
+def spending_anomalies(txns: DataFrame, days: int = 90, least: int = 10, deviations: float = 3.0) -> DataFrame:
+    """Transactions more than ``deviations`` standard deviations above the mean of the
+    customer's usable amounts on the ``days`` days before, of which there are ``least`` or more.
+
+    Amounts are first summed up by customer and day, so the moving statistics run over
+    at most one row a day however busy a customer is, and transactions find their
+    statistics by customer and day. Squares are taken around the customer's own mean,
+    which keeps their digits; equal amounts have no deviation and flag nothing."""
+    valid = txns.filter(F.col("txn_amount").isNotNull() & ~F.isnan("txn_amount"))
+    amount = F.col("txn_amount")
+    daily = valid.groupBy("customer_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(amount).alias("mean"), F.var_pop(amount).alias("var"),
+        F.min(amount).alias("low"), F.max(amount).alias("high"))
+    own = Window.partitionBy("customer_id")
+    before = own.orderBy(F.unix_date("txn_date")).rangeBetween(-days, -1)
+    n, gap = F.col("n"), F.col("mean") - F.col("centre")
+    centred = daily.withColumn("centre", F.sum(n * F.col("mean")).over(own) / F.sum("n").over(own))
+    history = centred.select(
+        "customer_id", "txn_date", "centre", F.sum("n").over(before).alias("n"), F.sum(n * gap).over(before).alias("s"),
+        F.sum(n * (F.col("var") + gap * gap)).over(before).alias("q"),
+        (F.min("low").over(before) < F.max("high").over(before)).alias("varied")).filter((n >= least) & F.col("varied"))
+    usual = history.select("customer_id", "txn_date", (F.col("centre") + F.col("s") / n).alias("usual_mean"),
+                           F.sqrt((F.col("q") - F.col("s") * F.col("s") / n) / (n - 1)).alias("usual_sd"))
+    above = (amount - F.col("usual_mean")) / F.col("usual_sd")
+    return (valid.join(usual, ["customer_id", "txn_date"]).filter((F.col("usual_sd") > 0) & (amount > F.col("usual_mean") + deviations * F.col("usual_sd")))
+            .select("customer_id", "account_id", "txn_date", "txn_amount", "usual_mean", "usual_sd", above.alias("deviations")))

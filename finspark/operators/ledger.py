@@ -217,3 +217,31 @@ def flatten_struct(df: DataFrame, struct_col: str, prefix: str = "") -> DataFram
     fields = df.schema[struct_col].dataType.fieldNames()
     return df.select(*[c for c in df.columns if c != struct_col],
                      *[F.col(f"{struct_col}.{f}").alias(f"{prefix}{f}") for f in fields])
+
+
+def monthly_statements(ledger: DataFrame) -> DataFrame:
+    """Opening balance, credits, debits and closing balance of every account and month,
+    from its first month with a dated row to the latest month of any account.
+
+    Rows are summed up by month before they are put in order, so an account has at
+    most one row a month. Each such row also stands for the quiet months after it."""
+    month = F.trunc("txn_date", "month").cast("date")
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("txn_type") == kind, F.col("signed_amount"))), F.lit(0.0))
+
+    active = ledger.filter(F.col("txn_date").isNotNull()).groupBy("account_id", month.alias("first")).agg(
+        total("credit").alias("credits"), total("debit").alias("debits"), F.count(F.lit(1)).alias("txn_count"))
+    last = active.agg(F.max("first")).scalar()
+    own = Window.partitionBy("account_id").orderBy("first")
+    until = F.coalesce(F.add_months(F.lead("first").over(own), -1), last)
+    flow = F.col("credits") + F.col("debits")
+    closing = F.sum(flow).over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    opening = F.coalesce(F.sum(flow).over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    filled = active.select("*", until.alias("until"), opening.alias("before"), closing.alias("after")).withColumn(
+        "month", F.explode(F.sequence("first", "until", F.expr("interval 1 month"))))
+    busy = F.col("month") == F.col("first")
+    return filled.select(
+        "account_id", "month", F.round(F.when(busy, F.col("before")).otherwise(F.col("after")), 2).alias("opening_balance"),
+        *[F.round(F.when(busy, F.col(c)).otherwise(0.0), 2).alias(c) for c in ("credits", "debits")],
+        F.round("after", 2).alias("closing_balance"), F.when(busy, F.col("txn_count")).otherwise(0).alias("txn_count"))

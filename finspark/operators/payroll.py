@@ -179,3 +179,19 @@ def split_employee_name(rows: DataFrame) -> DataFrame:
     """First two comma-separated parts of each name, untrimmed."""
     first, second = split_two(F.col("emp_name"), ",")
     return rows.select("ssn", "emp_name", first.alias("name_1"), second.alias("name_2"))
+
+
+def period_hours(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Hours and their value per employee and pay period, over the rows the load accepts.
+
+    A row belongs to the period whose days hold ``daily_date_earned``, of several to
+    the latest by year and number; days outside all periods form a group with NULL
+    period. The calendar is laid out by day, so rows find their period by an equal key."""
+    day = F.explode(F.sequence(F.to_date("pp_start_dte"), F.to_date("pp_end_dte"), F.expr("interval 1 day")))
+    calendar = (periods.filter(F.to_date("pp_start_dte") <= F.to_date("pp_end_dte")).select("pp_end_year", "pp_num", day.alias("earned"))
+                .groupBy("earned").agg(F.max(F.struct("pp_end_year", "pp_num")).alias("period")))
+    accepted = rows.filter(_reason().isNull()).withColumn("earned", parse_date_strict("daily_date_earned", COMPACT_DATE))
+    return (accepted.join(calendar, "earned", "left")
+            .groupBy("ssn", F.col("period.pp_end_year").alias("pp_end_year"), F.col("period.pp_num").alias("pp_num"))
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("comp_time_hours").alias("hours"),
+                 F.sum(F.col("comp_time_hours") * F.col("comp_time_rate")).alias("value")))

@@ -130,3 +130,26 @@ def recommendations(summary: DataFrame, allocation: DataFrame, portfolios: DataF
     codes = F.when(F.size(codes) == 0, F.array(F.lit("BALANCED"))).otherwise(codes)
     return (base.select("portfolio_id", F.posexplode(codes).alias("__pos", "rule_code"))
             .select("portfolio_id", (F.col("__pos") + 1).cast("int").alias("rule_order"), "rule_code"))
+
+
+def performance_attribution(positions: DataFrame) -> DataFrame:
+    """How far each portfolio is ahead of all portfolios together, by the sectors it
+    chose (``allocation_effect``) and by its lots within them (``selection_effect``).
+
+    Lots need a sector, a positive cost and a gain. Every portfolio gets a row for each
+    sector that any portfolio holds. Lots are summed up by portfolio and sector first;
+    only the list of sectors, one entry for each, reaches all rows."""
+    gain, cost = F.col("gain_loss"), F.col("cost_basis")
+    lots = positions.filter(F.col("sector").isNotNull() & (cost > 0) & ~F.isnan(cost) & gain.isNotNull() & ~F.isnan(gain))
+    held = lots.groupBy("portfolio_id", "sector").agg(F.sum("cost_basis").alias("c"), F.sum("gain_loss").alias("g"))
+    pooled = held.groupBy("sector").agg(F.sum("c").alias("c"), F.sum("g").alias("g"))
+    sectors = pooled.agg(F.struct(F.sum("c").alias("c"), F.sum("g").alias("g"), F.collect_list(F.struct("sector", "c", "g")).alias("each"))).scalar()
+    own = held.groupBy("portfolio_id").agg(F.sum("c").alias("total"), F.map_from_entries(F.collect_list(F.struct("sector", F.struct("c", "g")))).alias("held"))
+    rows = own.withColumn("all", sectors).select("*", F.explode("all.each").alias("s")).withColumn("mine", F.try_element_at("held", F.col("s.sector")))
+    out = rows.select(
+        "portfolio_id", "s.sector", F.coalesce(F.col("mine.c") / F.col("total"), F.lit(0.0)).alias("weight"),
+        (F.col("s.c") / F.col("all.c")).alias("benchmark_weight"), (F.col("mine.g") / F.col("mine.c")).alias("sector_return"),
+        (F.col("s.g") / F.col("s.c")).alias("benchmark_return"), (F.col("all.g") / F.col("all.c")).alias("whole"))
+    allocation = (F.col("weight") - F.col("benchmark_weight")) * (F.col("benchmark_return") - F.col("whole"))
+    selection = F.coalesce(F.col("weight") * (F.col("sector_return") - F.col("benchmark_return")), F.lit(0.0))
+    return out.withColumn("allocation_effect", allocation).withColumn("selection_effect", selection).drop("whole")

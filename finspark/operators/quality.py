@@ -71,3 +71,22 @@ def rejection_rate(rejected: Column, read: Column) -> Column:
 
 def log_metrics(name: str, metrics: dict) -> None:
     log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in metrics.items()))
+
+
+def profile(feed: DataFrame, error: float = 0.02) -> DataFrame:
+    """One row per column: ``n_rows``, ``n_null``, ``n_nan``, ``n_blank`` (texts that are
+    empty or only spaces) and about ``n_distinct`` values, with a relative standard
+    deviation of ``error``.
+
+    The feed is read once. Distinct values go into sketches of fixed size that merge
+    across tasks, so neither memory nor shuffled data grows with the rows."""
+
+    def counts(field: T.StructField) -> Column:
+        c, number = F.col(f"`{field.name}`"), isinstance(field.dataType, (T.DoubleType, T.FloatType))
+        nan = F.count_if(F.isnan(c)) if number else F.lit(0)
+        blank = F.count_if(F.trim(c) == "") if isinstance(field.dataType, T.StringType) else F.lit(0)
+        value = F.when(F.isnan(c), float("nan")).when(c == 0, 0.0).otherwise(c) if number else c
+        return F.struct(F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if(c.isNull()).alias("n_null"),
+                        nan.cast("bigint").alias("n_nan"), blank.cast("bigint").alias("n_blank"), F.approx_count_distinct(value, error).alias("n_distinct"))
+
+    return feed.agg(F.array(*map(counts, feed.schema.fields)).alias("columns")).select(F.inline("columns"))

@@ -27,6 +27,30 @@ KNN_SCHEMA = T.StructType([
 ])
 
 
+def _measured(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> list[pd.DataFrame]:
+    """The ``k`` nearest candidates of each query by plain differences, distances that are no number last."""
+    out = []
+    for vector, own in zip(queries, query_ids):
+        with np.errstate(invalid="ignore"):
+            gap = candidates - vector
+            distance = np.einsum("ij,ij->i", gap, gap)
+        best = [i for i in np.lexsort((ids, distance))[:k + 1] if ids[i] != own][:k]
+        out.append(pd.DataFrame({"query_id": own, "neighbor_id": ids[best], "distance": distance[best]}))
+    return out
+
+
+def nearest(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest candidates of each query, equally near ones by lower id. Vectors
+    with NaN or infinite parts are farther than all others and are measured one by one."""
+    sound, usable = np.isfinite(queries).all(axis=1), np.isfinite(candidates).all(axis=1)
+    if usable.sum() <= k:  # too few for a query that is one of them
+        sound[:] = False
+    parts = _measured(queries[~sound], query_ids[~sound], candidates, ids, k)
+    if sound.any():
+        parts.append(_nearest(queries[sound], query_ids[sound], candidates[usable], ids[usable], k))
+    return pd.concat(parts, ignore_index=True)
+
+
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest candidates of each query. One matrix product gives distances
     up to rounding; all candidates that could be among the nearest are measured again
@@ -56,8 +80,8 @@ def _cell_topk(k: int, budget: int = 4_000_000):
             step = max(1, budget // len(other))  # bounds the table of distances
             for i in range(0, len(some), step):
                 part = some.iloc[i:i + step]
-                out.append(_nearest(np.stack(part["vec"].to_numpy()).astype(np.float64), part["vec_id"].to_numpy(np.int64),
-                                    candidates, other["vec_id"].to_numpy(np.int64), k))
+                out.append(nearest(np.stack(part["vec"].to_numpy()).astype(np.float64), part["vec_id"].to_numpy(np.int64),
+                                   candidates, other["vec_id"].to_numpy(np.int64), k))
         return pd.concat(out, ignore_index=True)
     return run
 

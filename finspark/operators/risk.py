@@ -229,70 +229,47 @@ def _series_legs(weights: DataFrame, returns: DataFrame) -> DataFrame:
     return spread_by(weights.join(symbol_series(returns), "symbol", "left"), "portfolio_id")
 
 
-DAYS_SCHEMA = "portfolio_id bigint, days array<int>, returns array<double>, spread double"
-
-
-def portfolio_days(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per portfolio: its complete dates (those on which every weighted
-    symbol has a return), its value-weighted return on each, and ``spread``, the
-    sum of abs(weight) times each symbol's sample sd on these dates."""
-
-    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty: list = []
-        days, values, spread = empty, empty, None
-        if pdf["days"].notna().all():
-            every, place, held = np.unique(np.concatenate(list(pdf["days"])), return_inverse=True, return_counts=True)
-            complete = np.flatnonzero(held == len(pdf))
-            if len(complete):
-                owner = np.repeat(np.arange(len(pdf)), pdf["days"].map(len))
-                kept = held[place] == len(pdf)
-                table = np.empty((len(pdf), len(every)))
-                table[owner[kept], place[kept]] = np.concatenate(list(pdf["values"]))[kept]
-                table = table[:, complete]
-                weight = pdf["weight"].to_numpy(dtype=float)
-                days, values = every[complete].tolist(), (weight @ table).tolist()
-                spread = float(np.abs(weight) @ table.std(axis=1, ddof=1)) if len(complete) > 1 else None
-        return pd.DataFrame({"portfolio_id": pdf["portfolio_id"].iloc[:1], "days": [days], "returns": [values], "spread": [spread]})
-
-    return _series_legs(weights, returns).groupBy("portfolio_id").applyInPandas(add_up, schema=DAYS_SCHEMA)
-
-
-def returns_of_days(days: DataFrame) -> DataFrame:
-    """Rows (portfolio, date, return) of ``portfolio_days``."""
-    return (days.select("portfolio_id", F.explode(F.arrays_zip("days", "returns")).alias("d"))
-            .select("portfolio_id", F.date_from_unix_date("d.days").cast("timestamp_ntz").alias("bar_date"),
-                    F.col("d.returns").alias("portfolio_return")))
+def _symbol_days(weights: DataFrame, returns: DataFrame) -> DataFrame:
+    """Every portfolio's symbols with their return on each date that has one."""
+    return weights.join(returns.filter(F.col("daily_return").isNotNull()).select("symbol", "bar_date", "daily_return"), "symbol")
 
 
 def portfolio_returns(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Value-weighted return per portfolio and date, on dates where every
-    weighted symbol of the portfolio has a return."""
-    return returns_of_days(portfolio_days(weights, returns))
-
-
-def risk_of_days(days: DataFrame, risk_free_rate: float = 0.02, position_value: float = DEFAULT_POSITION,
-                 confidence: float = 0.95) -> DataFrame:
-    """Annual volatility, Sharpe, historical VaR amount and diversification ratio
-    (sigma / ``spread``) of each portfolio with complete dates."""
-    alpha = _alpha(confidence)
-    agg = returns_of_days(days).groupBy("portfolio_id").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.stddev_samp("portfolio_return").alias("__sigma"),
+    """Value-weighted return per portfolio and date, on complete dates: those on which
+    every weighted symbol of the portfolio has a return. Spark adds the symbols up
+    before the shuffle, so no task holds a whole portfolio."""
+    summed = _symbol_days(weights, returns).groupBy("portfolio_id", "bar_date").agg(
+        F.sum(F.col("weight") * F.col("daily_return")).alias("portfolio_return"),
+        F.count(F.lit(1)).alias("__held"), F.max("n_symbols").alias("__all"))
+    return summed.filter(F.col("__held") == F.col("__all")).select("portfolio_id", "bar_date", "portfolio_return")
+
+
+def risk_of_returns(days: DataFrame, risk_free_rate: float = 0.02, position_value: float = DEFAULT_POSITION,
+                    confidence: float = 0.95) -> DataFrame:
+    """Daily and annual volatility, Sharpe and historical VaR amount of each portfolio
+    with complete dates, from its daily returns."""
+    agg = days.groupBy("portfolio_id").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.stddev_samp("portfolio_return").alias("sigma"),
         F.avg(F.col("portfolio_return") - F.lit(risk_free_rate / TRADING_DAYS)).alias("__me"),
-        F.percentile("portfolio_return", alpha).alias("__q"))
-    sigma = F.col("__sigma")
+        F.percentile("portfolio_return", _alpha(confidence)).alias("__q"))
+    sigma = F.col("sigma")
     sharpe = F.when(sigma > 0, F.lit(math.sqrt(TRADING_DAYS)) * F.col("__me") / sigma).otherwise(F.lit(0.0))
-    return agg.join(days.select("portfolio_id", "spread"), "portfolio_id").select(
-        "portfolio_id", "n_dates",
-        F.round(sigma * F.lit(math.sqrt(TRADING_DAYS)), 4).alias("annual_volatility"),
-        F.round(sharpe, 2).alias("sharpe"),
-        F.round(F.lit(float(position_value)) * F.abs("__q"), 2).alias("var_amount"),
-        F.round(F.when(F.col("spread") > 0, sigma / F.col("spread")), 4).alias("diversification_ratio"))
+    return agg.select("portfolio_id", "n_dates", "sigma",
+                      F.round(sigma * F.lit(math.sqrt(TRADING_DAYS)), 4).alias("annual_volatility"), F.round(sharpe, 2).alias("sharpe"),
+                      F.round(F.lit(float(position_value)) * F.abs("__q"), 2).alias("var_amount"))
 
 
 def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float = 0.02,
                    position_value: float = DEFAULT_POSITION, confidence: float = 0.95) -> DataFrame:
-    """Risk profile of each portfolio over its complete dates."""
-    return risk_of_days(portfolio_days(weights, returns), risk_free_rate, position_value, confidence)
+    """Risk profile of each portfolio over its complete dates. The diversification ratio
+    is its volatility over the weighted sum of its symbols' own on the same dates."""
+    days = portfolio_returns(weights, returns)
+    own = (_symbol_days(weights, returns).join(days.select("portfolio_id", "bar_date"), ["portfolio_id", "bar_date"])
+           .groupBy("portfolio_id", "symbol").agg((F.abs(F.first("weight")) * F.stddev_samp("daily_return")).alias("__sd")))
+    spread = own.groupBy("portfolio_id").agg(F.sum("__sd").alias("spread"))
+    return risk_of_returns(days, risk_free_rate, position_value, confidence).join(spread, "portfolio_id").select(
+        "portfolio_id", "n_dates", "annual_volatility", "sharpe", "var_amount",
+        F.round(F.when(F.col("spread") > 0, F.col("sigma") / F.col("spread")), 4).alias("diversification_ratio"))
 
 
 def portfolio_drawdown(weights: DataFrame, returns: DataFrame) -> DataFrame:

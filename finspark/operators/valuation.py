@@ -38,3 +38,20 @@ def round_currency(df: DataFrame, columns: list[str], scale: int = 2) -> DataFra
     """Round money columns half-to-even in place."""
     return df.select(*[finance.round_half_even(c, scale).alias(c) if c in columns else F.col(c)
                        for c in df.columns])
+
+
+def repayment_schedule(loans: DataFrame) -> DataFrame:
+    """Every monthly payment of every loan that has one, split into interest and principal.
+
+    The balance before a payment follows from the number of payments left, so months
+    don't depend on each other and no rounding adds up over a long term."""
+    payment, _ = finance.level_payment("principal", "annual_rate", "term_months")
+    i, term = F.col("annual_rate") / 12.0, F.col("term_months")
+    paying = (loans.withColumn("payment", payment).filter(F.abs("payment") < float("inf"))
+              .withColumn("month_no", F.explode(F.sequence(F.lit(1), term))))
+    left = (term - F.col("month_no") + 1).cast("double")
+    share = F.when(i == 0, left / term).otherwise(F.try_divide(finance.discounted_share(i, left), finance.discounted_share(i, term.cast("double"))))
+    interest = F.col("opening_balance") * i
+    return paying.withColumn("opening_balance", F.col("principal") * share).select(
+        "loan_id", "month_no", F.add_months("opened_on", F.col("month_no")).alias("due_date"),
+        "opening_balance", interest.alias("interest"), (F.col("payment") - interest).alias("principal_paid"))

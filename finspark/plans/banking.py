@@ -7,6 +7,8 @@ DataFrame; ``ledger_build`` also writes its two outputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,14 @@ from finspark.functions.parsing import parse_timestamp_strict
 from finspark.operators import accounts as acc
 from finspark.operators import ledger as led
 from finspark.operators import valuation as val
+from finspark.operators.quality import profile
 from finspark.sources import files
 from finspark.sources.tables import read_table
 
+#: Feeds that are profiled before a load.
+FEEDS = ("card_txns", "customer_snapshot", "pay_periods", "comp_time_rows", "bank_accounts", "ledger_entries", "transfer_requests",
+         "loan_book", "deposit_book", "cash_flows", "price_bars", "holdings")
+
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.build_ledger(read_table(spark, data_dir, "ledger_entries"))
@@ -233,3 +240,19 @@ def round_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = val.loan_payments(read_table(spark, data_dir, "loan_book"))
     return val.round_currency(pay.select("loan_id", F.col("payment").alias("payment_rounded")),
                               ["payment_rounded"])
+
+
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every account, quiet months included."""
+    return led.monthly_statements(_ledger(spark, data_dir))
+
+
+def loan_repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest and principal of every monthly payment of every loan."""
+    return val.repayment_schedule(read_table(spark, data_dir, "loan_book"))
+
+
+def feed_quality_profile(spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
+    """Rows, missing, NaN and blank values and distinct values of every column of every feed."""
+    profiles = [profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in feeds]
+    return reduce(DataFrame.unionByName, profiles)

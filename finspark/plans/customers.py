@@ -82,3 +82,21 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, load_date=None
 def approx_customer_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each customer's valid amounts."""
     return cust.approx_amount_quantiles(_txns(spark, data_dir))
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str, load_date=dt.date(2025, 1, 1),
+                               history_base: str | None = None) -> DataFrame:
+    """Apply fresh summaries to the dimension's history and write it as a new table
+    version. Without an earlier version the history starts from the stored dimension."""
+    history_base = history_base or files.new_run_dir(spark, "customer-history")
+    history = files.read_latest_version(spark, history_base)
+    if history is None:
+        history = cust.history_of(read_table(spark, data_dir, "customer_snapshot"))
+    fresh, _ = cust.customer_360(_txns(spark, data_dir), load_date)
+    path, _ = files.write_new_version(cust.merge_history(fresh, history, load_date), history_base)
+    return spark.read.parquet(path)
+
+
+def spending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far above what the customer usually spent in the 90 days before."""
+    return cust.spending_anomalies(_txns(spark, data_dir))

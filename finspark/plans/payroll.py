@@ -74,3 +74,8 @@ def comp_time_audit_message(spark: SparkSession, data_dir: str, environment: str
 def split_employee_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two comma-separated parts of each employee name."""
     return pay.split_employee_name(_rows(spark, data_dir))
+
+
+def comp_time_period_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compensatory hours and their value per employee and the pay period they were earned in."""
+    return pay.period_hours(_rows(spark, data_dir), _periods(spark, data_dir))

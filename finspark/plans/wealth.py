@@ -219,10 +219,8 @@ def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = risk.portfolio_weights(holdings)
     returns = _returns(spark, data_dir)
     shared_work_dir(spark)
-    complete = risk.portfolio_days(weights, returns).checkpoint()  # read by three parts below
-    prisk = risk.risk_of_days(complete).select("portfolio_id", "n_dates", "annual_volatility",
-                                                         "sharpe", "var_amount")
-    days = risk.returns_of_days(complete)
+    days = risk.portfolio_returns(weights, returns).checkpoint()  # read by two parts below
+    prisk = risk.risk_of_returns(days).drop("sigma")
     fit = _portfolio_fit(weights, forecasting.held_out_price_scores(spark, data_dir))
     dd = risk.drawdown_of_returns(days).select("portfolio_id", "max_drawdown")
     report = (summary.join(prisk, "portfolio_id", "left").join(dd, "portfolio_id", "left")
@@ -235,3 +233,9 @@ def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "recommendations")
 
 
+
+
+def performance_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each portfolio's choice of sectors, and of lots within them, puts it ahead of
+    or behind all portfolios together."""
+    return pf.performance_attribution(_positions(spark, data_dir))
