@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,25 +177,26 @@ def spending_anomalies(txns: DataFrame, days: int = 90, least: int = 10, deviati
     """Transactions more than ``deviations`` standard deviations above the mean of the
     customer's usable amounts on the ``days`` days before, of which there are ``least`` or more.
 
-    Amounts are first summed up by customer and day, so the moving statistics run over
-    at most one row a day however busy a customer is, and transactions find their
-    statistics by customer and day. Squares are taken around the customer's own mean,
-    which keeps their digits; equal amounts have no deviation and flag nothing."""
+    Amounts are first summed up by customer and day, so the moving statistics see at
+    most ``days`` rows however busy a customer is, and transactions find their
+    statistics by customer and day. Deviations are taken from the mean itself, since
+    one huge amount would swallow the digits of a sum of squares."""
     valid = txns.filter(F.col("txn_amount").isNotNull() & ~F.isnan("txn_amount"))
     amount = F.col("txn_amount")
     daily = valid.groupBy("customer_id", "txn_date").agg(
         F.count(F.lit(1)).alias("n"), F.avg(amount).alias("mean"), F.var_pop(amount).alias("var"),
         F.min(amount).alias("low"), F.max(amount).alias("high"))
-    own = Window.partitionBy("customer_id")
-    before = own.orderBy(F.unix_date("txn_date")).rangeBetween(-days, -1)
-    n, gap = F.col("n"), F.col("mean") - F.col("centre")
-    centred = daily.withColumn("centre", F.sum(n * F.col("mean")).over(own) / F.sum("n").over(own))
-    history = centred.select(
-        "customer_id", "txn_date", "centre", F.sum("n").over(before).alias("n"), F.sum(n * gap).over(before).alias("s"),
-        F.sum(n * (F.col("var") + gap * gap)).over(before).alias("q"),
-        (F.min("low").over(before) < F.max("high").over(before)).alias("varied")).filter((n >= least) & F.col("varied"))
-    usual = history.select("customer_id", "txn_date", (F.col("centre") + F.col("s") / n).alias("usual_mean"),
-                           F.sqrt((F.col("q") - F.col("s") * F.col("s") / n) / (n - 1)).alias("usual_sd"))
+    before = Window.partitionBy("customer_id").orderBy(F.unix_date("txn_date")).rangeBetween(-days, -1)
+    history = daily.select(
+        "customer_id", "txn_date", F.sum("n").over(before).alias("n"), F.collect_list(F.struct("n", "mean", "var")).over(before).alias("history"),
+        (F.min("low").over(before) < F.max("high").over(before)).alias("varied")).filter((F.col("n") >= least) & F.col("varied"))
+
+    def total(value) -> Column:
+        return F.aggregate("history", F.lit(0.0), lambda sum_, day: sum_ + day["n"] * value(day))
+
+    usual = history.withColumn("usual_mean", total(lambda day: day["mean"]) / F.col("n")).select(
+        "customer_id", "txn_date", "usual_mean",
+        F.sqrt(total(lambda day: day["var"] + F.pow(day["mean"] - F.col("usual_mean"), 2)) / (F.col("n") - 1)).alias("usual_sd"))
     above = (amount - F.col("usual_mean")) / F.col("usual_sd")
     return (valid.join(usual, ["customer_id", "txn_date"]).filter((F.col("usual_sd") > 0) & (amount > F.col("usual_mean") + deviations * F.col("usual_sd")))
             .select("customer_id", "account_id", "txn_date", "txn_amount", "usual_mean", "usual_sd", above.alias("deviations")))

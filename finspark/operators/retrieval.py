@@ -107,9 +107,9 @@ def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 16_000, id_col:
     partial = (queries.groupBy("qb", "cb")
                .cogroup(cands.groupBy("qb", "cb"))
                .applyInPandas(_cell_topk(k), schema=KNN_SCHEMA))
-    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
+    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc_nulls_last(), F.col("neighbor_id").asc())
     ranked = partial.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "neighbor_id", "distance")
+    return ranked.select("query_id", "rank", "neighbor_id", F.coalesce("distance", F.lit(float("nan"))).alias("distance"))  # pandas writes NaN as NULL
 
 
 def retrieve_context(queries: DataFrame, neighbours: DataFrame, documents: DataFrame, separator: str = "\n\n") -> DataFrame:

@@ -1,5 +1,6 @@
 """Ledger build, balances, ordered scans and transfers."""
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from finspark.functions.parsing import parse_timestamp_strict
 from finspark.operators import accounts as acc
 from finspark.operators import ledger as led
 from finspark.operators.scan import exact_percentiles, prefix_scan
@@ -162,3 +164,32 @@ def test_min_balance_and_lookup(spark):
     assert {r["account_id"] for r in acc.accounts_min_balance(book, 0).collect()} == {"A", "B", "C"}
     wanted = spark.createDataFrame([("A",), ("A",), ("Z",)], "account_id string")
     assert [r["account_id"] for r in acc.find_accounts(book, wanted).collect()] == ["A"]
+
+
+def made_up_ledger(spark):
+    rows = [("t1", "A", 5.0, "credit", None, 5.0), ("t2", "B", 7.0, "debit", None, -7.0), ("t1", "A", 5.0, "credit", None, 5.0)]
+    return spark.createDataFrame(rows, "txn_id string, account_id string, amount double, txn_type string, txn_date date, signed_amount double")
+
+
+def test_sql_over_the_ledger_and_batches_by_name(spark):
+    ledger = made_up_ledger(spark)
+    found = led.sql_over_view(ledger, "book", "select account_id, sum(signed_amount) as net from book group by account_id order by account_id")
+    assert [tuple(r) for r in found.collect()] == [("A", 10.0), ("B", -7.0)]
+    both = led.union_batches(ledger, ledger.select(*reversed(ledger.columns)).limit(3))
+    assert both.columns == ledger.columns and sorted(r.txn_id for r in both.collect()) == ["t1"] * 4 + ["t2"] * 2
+
+
+def test_fields_of_a_struct_become_columns(spark):
+    nested = spark.createDataFrame([(1, (2.5, "x")), (2, None)], "id int, s struct<amount:double,kind:string>")
+    assert [tuple(r) for r in led.flatten_struct(nested, "s", "s_").orderBy("id").collect()] == [(1, 2.5, "x"), (2, None, None)]
+
+
+def test_timestamps_are_midnight_where_clocks_skip_it(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        texts = spark.createDataFrame([("2018-11-04",), ("2018-02-30",), ("2018/11/04",), (None,)], "t string")
+        found = [r[0] for r in texts.select(parse_timestamp_strict("t", "yyyy-MM-dd")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [dt.datetime(2018, 11, 4), None, None, None]

@@ -1,12 +1,17 @@
 """Features, splits and model fits: closed forms and objective optimality
 against NumPy, and accuracy floors for the tree ensembles."""
 
+import datetime as dt
+import os
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from finspark.operators import forecast as fc
 from finspark.plans import forecasting
+from finspark.sources.tables import PRICE_BARS
 from support import sf_dir
 
 
@@ -115,3 +120,56 @@ def test_scoring_needs_a_model(spark):
     df = spark.createDataFrame([(1.0,)], "x double")
     with pytest.raises(ValueError):
         fc.predict(None, df, ["x"])
+
+
+def bars(spark, symbol, closes):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(symbol, start + dt.timedelta(i), c - 1.0, c + 2.0, c - 2.0, float(c), 1000 + i) for i, c in enumerate(closes)]
+    return spark.createDataFrame(rows, PRICE_BARS)
+
+
+def test_lags_are_those_of_the_bars_before(spark):
+    rows = fc.lag_features(bars(spark, "A", [10, 20, 30, 40, 50, 60, 70])).orderBy("bar_date").collect()
+    assert [r.close for r in rows] == [60.0, 70.0]
+    assert [rows[0][f"close_lag_{k}"] for k in range(1, 6)] == [50.0, 40.0, 30.0, 20.0, 10.0]
+    assert (rows[1].open_lag_1, rows[1].high_lag_2, rows[1].low_lag_5, rows[1].volume_lag_1) == (59.0, 52.0, 18.0, 1005)
+
+
+def test_predictions_of_an_exact_line(spark):
+    rows = spark.createDataFrame([(float(x), 3.0 * x + 2) for x in range(6)], "x double, close double")
+    scored = fc.predict(fc.fit_least_squares(rows, ["x"]), spark.createDataFrame([(10.0,), (-1.0,)], "x double"), ["x"]).collect()
+    assert [r.prediction for r in scored] == pytest.approx([32.0, -1.0])
+
+
+def test_new_prices_in_a_folder_give_a_new_fit(spark, scratch_dir):
+    path = f"{scratch_dir}/price_bars.parquet"
+    os.makedirs(path)
+    table = pq.read_table(f"{sf_dir('sf0.001')}/price_bars.parquet")
+    pq.write_table(table, f"{path}/part.parquet")
+    before = [f(spark, scratch_dir).first() for f in (forecasting.linear_price_model, forecasting.holdout_price_model, forecasting.fit_linear)]
+    pq.write_table(table.slice(0, len(table) // 2), f"{path}/part.parquet")  # replaced without Spark's knowledge
+    after = [f(spark, scratch_dir).first() for f in (forecasting.linear_price_model, forecasting.holdout_price_model, forecasting.fit_linear)]
+    assert before[0].n_rows > 1.8 * after[0].n_rows and before[1].n_train > 1.8 * after[1].n_train and before[2].n_train > 1.5 * after[2].n_train
+
+
+def test_importances_are_those_of_the_reported_forest(spark, monkeypatch):
+    fitted, fit = [], fc.fit_random_forest
+    monkeypatch.setattr(fc, "fit_random_forest", lambda *args: fitted.append(fit(*args, num_trees=5)) or fitted[-1])
+    forecasting.fit_random_forest(spark, sf_dir("sf0.001")).collect()
+    ranked = forecasting.feature_importance(spark, sf_dir("sf0.001")).collect()
+    reported = dict(zip(fc.lag_feature_names(), fitted[0].featureImportances.toArray()))
+    assert {r.feature: r.importance for r in ranked} == pytest.approx(reported, abs=1e-9)
+
+
+def test_models_are_compared_on_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(forecasting, "TREE_FITS", {"random_forest": lambda t, f: fc.fit_random_forest(t, f, num_trees=3, max_depth=4)})
+    found = forecasting.forecast_model_comparison(spark, sf_dir("sf0.001")).orderBy("model_rank").collect()
+    assert {r.model for r in found} == {"linear", "ridge", "lasso", "random_forest"} and [r.model_rank for r in found] == [1, 2, 3, 4]
+    assert [r.mse for r in found] == sorted(r.mse for r in found) and len({r.n_test for r in found}) == 1
+    feats, rows = fc.lag_feature_names(), forecasting._standardized(spark, sf_dir("sf0.001"))
+    model = fc.fit_least_squares(rows.filter("split = 'train'"), feats)
+    scored = fc.predict(model, rows.filter("split = 'test'"), feats).toPandas().sort_values(["symbol", "bar_date"])
+    steps = scored.groupby("symbol")[["close", "prediction"]].diff().dropna()
+    linear = next(r for r in found if r.model == "linear")
+    assert linear.mse == pytest.approx(((scored["close"] - scored["prediction"]) ** 2).mean(), abs=1e-4)
+    assert linear.directional_accuracy == pytest.approx((np.sign(steps["close"]) == np.sign(steps["prediction"])).mean(), abs=1e-4)

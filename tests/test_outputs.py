@@ -34,10 +34,8 @@ def test_ledger_build_writes_ledger_and_rejects(spark, scratch_dir):
 
 def test_sorted_ledger_is_in_order(spark):
     rows = banking.sorted_ledger(spark, sf_dir("sf0.001")).select("account_id", "txn_date", "txn_id").collect()
-    keys = [tuple((x is None, x) if x is not None else (True, "") for x in r) for r in rows]
-    ordered = sorted(keys, key=lambda k: tuple((missing, str(x)) for missing, x in k))
-    first_null = sorted(keys, key=lambda k: tuple((not missing, str(x)) for missing, x in k))
-    assert keys in (ordered, first_null)
+    keys = [tuple((x is not None, str(x)) for x in r) for r in rows]  # missing values first
+    assert keys == sorted(keys) and not keys[0][0][0] and len(keys) > 100
 
 
 def test_rejects_are_written_by_every_task(spark, scratch_dir):

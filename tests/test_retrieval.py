@@ -47,6 +47,19 @@ def test_knn_matches_brute_force_for_any_block_count(spark):
     assert top[102]["neighbor_id"] == 103
 
 
+def test_vectors_without_a_length_disturb_no_others(spark):
+    rows = [tuple(r) for r in vectors(spark).collect()]
+    odd = [(200, [float("nan")] * 8, 0), (201, [float("inf")] + [0.0] * 7, 0), (202, [1.0, 2.0, float("nan")], 0)]
+    got = {}
+    for r in ret.knn_l2(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int"), 5, block_rows=30).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["neighbor_id"]
+    want = brute(rows, 5)
+    for q, near in want.items():
+        assert [got[q][i + 1] for i in range(len(near))] == [c for _, c in near]
+    assert [got[200][i] for i in range(1, 6)] == [0, 1, 2, 3, 4]  # no distance is a number, so by id
+    assert got[102] == {1: 103, 2: 202} and got[202] == {1: 102, 2: 103}
+
+
 def test_context_in_rank_order(spark):
     nb = spark.createDataFrame([(1, 1, 10, 0.1), (1, 2, 11, 0.2), (1, 3, 12, 0.3), (2, 1, 99, 0.1)],
                                "query_id long, rank int, neighbor_id long, distance double")

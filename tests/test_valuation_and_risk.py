@@ -145,6 +145,18 @@ def test_student_t_fit_recovers_planted_parameters():
     assert t_ppf(0.05, 1e6) == pytest.approx(-1.644853, abs=1e-4)
 
 
+def test_student_t_var_of_series(spark):
+    drawn = (0.001 + 0.01 * np.random.default_rng(8).standard_t(4, 3000)).tolist()
+    r = returns_frame(spark, [0.01, 0.03], "two").unionByName(returns_frame(spark, [0.02] * 5, "flat"))
+    days = spark.createDataFrame([("long", float(x)) for x in drawn], "symbol string, daily_return double")
+    rows = {x["symbol"]: x for x in risk.parametric_var_t(r.select("symbol", "daily_return").unionByName(days)).collect()}
+    assert rows["two"]["distribution"] == "normal" and rows["two"]["var_return"] == round(0.02 - 1.644854 * math.sqrt(0.0002), 4)
+    assert rows["flat"]["distribution"] == "normal" and rows["flat"]["var_return"] == 0.02
+    long = rows["long"]
+    assert long["distribution"] == "t" and long["n_returns"] == 3000 and 3 < long["df"] < 5.5
+    assert long["var_return"] == pytest.approx(np.quantile(drawn, 0.05), abs=0.002) and long["var_amount"] == pytest.approx(1e6 * abs(long["var_return"]), abs=60)
+
+
 def test_portfolio_returns_and_risk(spark):
     h = spark.createDataFrame([(1, "A", 1.0, 1.0, 30.0, "x"), (1, "B", 1.0, 1.0, 10.0, "y"),
                                (2, "A", 1.0, 1.0, 5.0, "x")], HOLDINGS)
