@@ -9,7 +9,6 @@ from a bounded sample of documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,10 +21,13 @@ WINDOW = 64
 #: Windows that go through the network together.
 BLOCK = 1024
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 IS_LETTER_BYTE = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 class Network(NamedTuple):
     """The first axis of ``inputs`` and ``recurrent`` is the direction. Their last
     holds the update gate, the reset gate and the candidate state."""
@@ -127,7 +129,7 @@ def fit_language(sample: DataFrame, windows_each: int = 8) -> Network:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(label, w.tobytes()) for label, text in zip(batch["label"], batch["text"]) if LETTER.search(text)
+            rows = [(label, w.tobytes()) for label, text in zip(batch["label"], batch["text"]) if has_letter(text)
                     for w in (lambda x: x[np.unique(np.linspace(0, len(x) - 1, windows_each).astype(int))])(windows_of(text.encode()))]
             yield pd.DataFrame(rows, columns=["label", "bytes"])
 
@@ -164,7 +166,7 @@ def predict_language(spark: SparkSession, docs: DataFrame, net: Network, id_col:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            texts = [x if x and LETTER.search(x) else "" for x in batch]
+            texts = [x if x and has_letter(x) else "" for x in batch]
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             for i in range(0, len(texts) if model.languages else 0, 128):
                 found = document_probabilities(model, texts[i:i + 128])

@@ -50,3 +50,13 @@ def test_different_texts_under_one_id_stay(spark, scratch_dir):
 def test_empty_and_null_texts_pass_through(spark, scratch_dir):
     write_tables(spark, scratch_dir, [(1, None, "a"), (2, "", "b"), (3, "one", "c")])
     assert corpus_pipeline.run(spark, scratch_dir).select("doc_id").distinct().count() == 2
+
+
+def test_columns_named_like_the_stages_own_stay(spark, scratch_dir):
+    rows = [(1, prose(1), 7, 8), (2, prose(1) + " more", 7, 8), (3, prose(99, 40), 7, 8), (4, prose(4), None, 9)]
+    write_tables(spark, scratch_dir, [(i, x, "a") for i, x, *_ in rows])
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_key int, leak int")
+    for stage in (corpus_pipeline.one_of_each, corpus_pipeline.without_benchmark):
+        docs = stage(spark, docs, scratch_dir)
+    assert docs.columns == ["doc_id", "text", "row_key", "leak"]
+    assert sorted((r.doc_id, r.row_key, r.leak) for r in docs.collect()) == [(1, 7, 8), (4, None, 9)]

@@ -182,6 +182,8 @@ def test_languages_of_held_out_texts(spark):
     assert found.where((F.col("lang_pred") == "de") != (F.col("label") == 1)).count() < 0.02 * found.count()
     odd = {r.doc_id: r for r in predict_language(spark, documents(spark, ODD), net).collect()}
     assert {i for i, r in odd.items() if r.lang_pred == "und"} == {0, 1, 2, 8} and odd[0].score == 0
+    signs = predict_language(spark, documents(spark, ["²", "½ ①", "x²", "5 ª"]), net).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in signs] == [True, True, False, False]  # digits of any form are no letters
     nothing = fit_language(rows.limit(0).select("text", F.lit("de").alias("label")))
     assert {r.lang_pred for r in predict_language(spark, rows.limit(3), nothing).collect()} == {"und"}
 
