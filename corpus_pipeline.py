@@ -30,28 +30,36 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return docs.where(neighbour_vote(spark, neighbours)(F.coalesce("text", F.lit(""))) >= 0.5)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column has it."""
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each class of near copies, the one with the smallest id. Rows with
     the same id but different texts are documents of their own. Rows without an id stay."""
     ship_package(spark)
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    key = unused(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     named = keyed.where("doc_id is not null")
-    classes = near_duplicates(named, id_col="row_key").withColumnRenamed("doc_id", "row_key")
-    first = (named.select("doc_id", "row_key").join(classes, "row_key")
-             .groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
-    kept = named.join(first, "row_key", "left_semi")
-    repeated = named.groupBy("row_key").count().where("count > 1").select("row_key")
+    classes = near_duplicates(named, id_col=key).withColumnRenamed("doc_id", key)
+    first = (named.select("doc_id", key).join(classes, key)
+             .groupBy("class_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(f"first.{key}"))
+    kept = named.join(first, key, "left_semi")
+    repeated = named.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").select(key)
     if not repeated.isEmpty():
-        single = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-        kept = kept.join(repeated, "row_key", "left_anti").unionByName(single)
+        single = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, key, "left_anti").unionByName(single)
     return kept.unionByName(keyed.where("doc_id is null")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    content = F.xxhash64("text")  # finds rows without an id too
+    content, leak = F.xxhash64("text"), unused(docs, "leak")  # a hash finds rows without an id too
     leaks = benchmark_overlaps(docs.select(content.alias("content"), "text"), table(spark, data_dir, "benchmark"), id_col="content")
-    return docs.join(leaks.select("doc_id").distinct().withColumnRenamed("doc_id", "leak"), content == F.col("leak"), "left_anti")
+    return docs.join(leaks.select(F.col("doc_id").alias(leak)).distinct(), content == F.col(leak), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
