@@ -9,8 +9,14 @@ driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,15 +173,66 @@ def fit_ridge(train: DataFrame, features: list[str], alpha: float = 1.0, label:
     return fit_least_squares(train, features, label, reg_param=lam, elastic_net=0.0, solver="normal")
 
 
-def fit_lasso(train: DataFrame, features: list[str], alpha: float = 0.01, label: str = "close"):
+class SparseLinearModel(NamedTuple):
+    """A linear model given by its coefficients; scores rows like a fitted MLlib model."""
+    features: list[str]
+    coefficients: DenseVector
+    intercept: float
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        terms = (F.col(f) * float(c) for f, c in zip(self.features, self.coefficients.toArray()) if c)
+        return rows.withColumn("prediction", sum(terms, F.lit(self.intercept)))
+
+
+def second_moments(rows: DataFrame, columns: list[str]) -> np.ndarray:
+    """Mean products of all pairs of ``columns`` and a leading column of ones. Tasks
+    send one row for each pair, however many rows they read."""
+    width = len(columns) + 1
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch.to_numpy(dtype=float)])
+            total += x.T @ x
+        yield pd.DataFrame({"place": np.arange(width * width), "value": total.ravel()})
+
+    sums = rows.select(*columns).mapInPandas(products, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).orderBy("place")
+    found = np.array([r["value"] for r in sums.collect()]).reshape(width, width)
+    return found / max(found[0, 0], 1)
+
+
+def lasso_minimum(gram: np.ndarray, cross: np.ndarray, alpha: float, rounds: int = 10_000) -> np.ndarray:
+    """The w that minimises w.gram.w / 2 - cross.w + alpha * |w|_1. Coordinate descent
+    finds the signs of w; with right signs the minimum is the solution of a linear system.
+    With wrong ones, w moves towards that solution until a coefficient becomes 0."""
+    w = np.zeros(len(cross))
+    for _ in range(rounds):
+        for j in np.flatnonzero(np.diag(gram) > 0):
+            pull = cross[j] - gram[j] @ w + gram[j, j] * w[j]
+            w[j] = np.sign(pull) * max(abs(pull) - alpha, 0.0) / gram[j, j]
+        on, exact = w != 0, np.zeros(len(w))
+        exact[on] = np.linalg.lstsq(gram[np.ix_(on, on)], cross[on] - alpha * np.sign(w[on]), rcond=None)[0]
+        if (np.sign(exact) == np.sign(w)).all() and (np.abs(cross - gram @ exact)[~on] <= alpha * (1 + 1e-9)).all():
+            return exact
+        turned = np.flatnonzero(np.sign(exact) != np.sign(w))
+        share = w[turned] / (w[turned] - exact[turned])
+        w += min(share, default=1.0) * (exact - w)
+        if len(turned):
+            w[turned[np.argmin(share)]] = 0.0
+    return w
+
+
+def fit_lasso(train: DataFrame, features: list[str], alpha: float = 0.01, label: str = "close") -> SparseLinearModel:
     """Minimise (1 / 2n) sum (y - b - x.w)^2 + alpha * |w|_1.
 
-    The normal solver makes one pass over the rows to build the Gram matrix
-    (features x features, independent of the row count) and then runs OWL-QN
-    on it locally, so no further data passes are needed.
-    """
-    return fit_least_squares(train, features, label, reg_param=alpha, elastic_net=1.0, solver="normal",
-                             max_iter=1000, tol=1e-12)
+    One pass over the rows gives the products of all pairs of features, whose size
+    doesn't depend on the rows; the minimum is found from them exactly. Lags of one
+    series are so alike that a general-purpose optimiser stops far from it."""
+    moments = second_moments(train, [*features, label])
+    mean = moments[0, 1:]
+    centred = moments[1:, 1:] - np.outer(mean, mean)
+    w = lasso_minimum(centred[:-1, :-1], centred[:-1, -1], alpha)
+    return SparseLinearModel(list(features), DenseVector(w), float(mean[-1] - mean[:-1] @ w))
 
 
 def tree_memory_mb(spark) -> int:

@@ -141,6 +141,16 @@ def test_predictions_of_an_exact_line(spark):
     assert [r.prediction for r in scored] == pytest.approx([32.0, -1.0])
 
 
+def test_lasso_is_exact_for_features_that_are_nearly_alike():
+    rng = np.random.default_rng(2)
+    walk = np.cumsum(rng.normal(size=3000))
+    x = np.column_stack([np.roll(walk, k) for k in range(1, 13)])[20:]
+    x, y = (x - x.mean(0)) / x.std(0), walk[20:] * 30
+    w = fc.lasso_minimum(x.T @ x / len(x), x.T @ (y - y.mean()) / len(x), 0.01)
+    slope = x.T @ (y - y.mean() - x @ w) / len(x)  # at the minimum: alpha with the sign of w, and less where w is 0
+    assert np.allclose(slope[w != 0], 0.01 * np.sign(w[w != 0]), atol=1e-8) and (np.abs(slope) <= 0.01 + 1e-8).all() and (w != 0).any()
+
+
 def test_new_prices_in_a_folder_give_a_new_fit(spark, scratch_dir):
     path = f"{scratch_dir}/price_bars.parquet"
     os.makedirs(path)
