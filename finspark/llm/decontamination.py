@@ -59,7 +59,12 @@ def best_stretch(ours: Column, theirs: Column) -> Column:
     return F.transform(F.array(same), longest)[0]  # so the words are compared once
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 10, broadcast_rows: int = 500_000,
+def around(words: str, at: Column) -> Column:
+    """The words of an array that are compared around the place ``at``."""
+    return F.slice(words, F.greatest(F.lit(1), at + 1 - BEFORE), BEFORE + AFTER)
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 10, broadcast_rows: int = 200_000,
                        id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                        item_text_col: str = "text") -> DataFrame:
     """``doc_id``, ``item_id``, ``overlap`` (the equal words of the best stretch)
@@ -70,29 +75,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 10, b
     12; items of fewer than 7 words are not searched. Null and empty texts overlap with
     nothing, repeated rows count once, and other columns are not read.
 
-    The benchmark's seeds are broadcast if there are at most ``broadcast_rows``.
-    Otherwise a Bloom filter of them is, and the documents' seeds that pass it
-    are joined by a shuffle; the result is the same."""
+    The benchmark's seeds are broadcast if there are at most ``broadcast_rows``,
+    each with the words around it only: about half a kilobyte a row, however long
+    the items are. Otherwise a Bloom filter of them is broadcast, and the documents'
+    seeds that pass it are joined by a shuffle; the result is the same."""
     items = (benchmark.select(F.col(item_id_col).alias("item_id"), hashed_words(item_text_col).alias("words"))
              .where(F.size("words") >= SHORTEST))
     longest = max(map(max, SEEDS))
     seeds = (with_seeds(items).where(F.col("at") <= F.greatest(F.size("words") - 1 - longest, F.size("words") - SHORTEST))
-             .select("key", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words")).distinct())
+             .select("key", "item_id", F.col("at").alias("item_at"), F.size("words").alias("length"),
+                     around("words", F.col("at")).alias("item_near")).distinct())
     own = with_seeds(docs.select(F.col(id_col).alias("doc_id"), hashed_words(text_col).alias("words")))
     back = F.least(F.lit(BEFORE), F.col("at"), F.col("item_at"))
-    near = F.slice("words", F.greatest(F.lit(1), F.col("at") + 1 - BEFORE), BEFORE + AFTER)
+    near = around("words", F.col("at"))
     if seeds.count() <= broadcast_rows:
-        hits = own.join(F.broadcast(seeds), "key").select("doc_id", "at", "item_id", "item_at", "item_words", near.alias("near"))
+        hits = own.join(F.broadcast(seeds), "key").select("doc_id", "at", "item_id", "item_at", "length", "item_near", near.alias("near"))
     else:
         passing = (own.withColumn("block", block_of("key", FILTER_BLOCKS))
                    .join(F.broadcast(bloom_blocks(seeds.select("key"), FILTER_BLOCKS)), "block")
                    .where(F.col("bits").bitwiseAND(bits_of("key")) == bits_of("key")).select("doc_id", "at", "key", near.alias("near")))
         hits = passing.join(seeds, "key")
     ours = F.slice("near", F.least(F.lit(BEFORE), F.col("at")) - back + 1, back + AFTER)
-    theirs = F.slice("item_words", F.col("item_at") - back + 1, back + AFTER)
+    theirs = F.slice("item_near", F.least(F.lit(BEFORE), F.col("item_at")) - back + 1, back + AFTER)
     # The test comes last: in the join's condition it would take the join, and with
     # it the seeds' rows, out of generated code.
     share = F.when(F.col("length") >= PARTIAL, F.ceil(F.col("length") * ALIKE / 100)).otherwise(F.col("length"))
-    return (hits.select("doc_id", "item_id", "at", F.size("item_words").alias("length"), best_stretch(ours, theirs).alias("overlap"))
+    return (hits.select("doc_id", "item_id", "at", "length", best_stretch(ours, theirs).alias("overlap"))
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.min("at").alias("at"), F.max("length").alias("length"))
             .where(F.col("overlap") >= F.least(F.lit(least), share)).drop("length"))

@@ -99,13 +99,15 @@ def reliable_patterns(edges: DataFrame, rounds: int, confidence: float, support:
     """Patterns of high confidence from distinct ``edges`` (pattern, instance, seed).
 
     A pattern's confidence is the mean score of its instances, with one more of
-    score 0; a seed scores 1 and another instance as its best pattern."""
+    score 0; a seed scores 1 and another instance as its best pattern. A pattern
+    needs ``support`` known instances: seeds, or instances that reached
+    ``confidence`` in an earlier round. So what one pattern finds can induce the next."""
     scores = edges.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("score"))
     seeds = scores
     for turn in range(rounds):
         patterns = (edges.join(scores, "instance").groupBy("pattern")
-                    .agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-                    .where(F.col("seeds") >= support))
+                    .agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count_if(F.col("score") >= confidence).alias("known"))
+                    .where(F.col("known") >= support))
         if turn < rounds - 1:
             reached = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("reached"))
             scores = seeds.join(reached, "instance", "left").select("instance", F.greatest("score", F.coalesce("reached", F.lit(0.0))).alias("score"))
@@ -119,7 +121,8 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.7, sup
     ``kind`` is a place in KINDS.
 
     Identifiers found by context need a pattern that at least ``support`` distinct
-    seeds share, with at least ``confidence`` after ``rounds`` rounds of scoring.
+    known forms or identifiers share, with at least ``confidence`` after ``rounds``
+    rounds of scoring.
     Null and empty texts have no spans, and repeated rows stay."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "personal-data")

@@ -220,6 +220,14 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert found[0] == "Write to customer number <email> today"
 
 
+def test_identifiers_found_by_context_induce_further_contexts(spark):
+    texts = [f"Write to customer number u{i}@x.org today" for i in range(100)]
+    texts += [f"Ask customer number QZ-77-{i:04} soon" for i in range(10)] + [f"the member code QZ-77-{i:04} lapsed" for i in range(10)]
+    texts += ["the member code KX-9-55 lapsed", "on page no. KX-9-66 of it"]  # the first follows no known form anywhere
+    found = {r.doc_id: r.spans for r in personal_data(documents(spark, texts)).select("kept.doc_id", span_list(F.col("spans")).alias("spans")).collect()}
+    assert found[120] == "identifier:16:23" and found[121] == ""
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     item = prose(1, 60)
     changed = [w if i % 5 else "other" for i, w in enumerate(item)]
@@ -241,6 +249,15 @@ def test_benchmark_copies_with_every_third_to_fifth_word_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 3) for i in range(len(texts))}
 
 
+def test_passage_from_the_middle_of_a_very_long_item(spark):
+    item = prose(1, 20_000, words=10 ** 6)
+    texts = [" ".join(prose(2, 100) + item[9_000:9_040] + prose(3, 100)), " ".join(item[-12:]), " ".join(prose(4, 300))]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    for rows in (200_000, 0):
+        found = {r.doc_id: r.overlap for r in benchmark_overlaps(documents(spark, texts), items, broadcast_rows=rows).collect()}
+        assert set(found) == {0, 1} and found[1] == 12 and found[0] >= 32
+
+
 def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 0
 
