@@ -1,16 +1,16 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are the lower-case words of a document and their first letters, hashed.
-The machine has a weight for every term and a short vector for every term, whose
-inner products weigh pairs of terms; so words that are harmless apart can count
-together. It is fitted on a bounded sample of labelled documents, on the terms
-that tell the classes apart most clearly, and then scores every whole text.
+Terms are the lower-case words of a document and their first letters, hashed into
+a fixed number of columns. The machine has a weight for every column and a short
+vector for every column, whose inner products weigh pairs of terms; so words that
+are harmless apart can count together. No term is left out for having no effect
+of its own. The machine is fitted on a bounded sample of labelled documents and
+then scores every whole text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -23,110 +23,131 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of word starts that are terms too, so that inflected forms share one.
 STARTS = (4, 5, 6)
+#: Columns that terms are hashed into. Every text also has column 0.
+COLUMNS = 1 << 18
 REMEMBERED = 400_000
+#: Squared slopes that every parameter starts with, so that first steps stay small
+#: where slopes are.
+START = 1e-6
 
 
 def hashed_terms(chunk: str) -> set[int]:
-    """Terms of a piece of text without white space."""
+    """Columns of a piece of text without white space."""
     terms = set()
     for word in LETTERS.findall(chunk.lower()):
-        terms.add(crc32(word.encode()))
-        terms.update(crc32(f"{word[:n]}*".encode()) for n in STARTS if len(word) > n - 1)
-    return terms
+        terms.add(word)
+        terms.update(f"{word[:n]}*" for n in STARTS if len(word) > n - 1)
+    return {1 + crc32(term.encode()) % (COLUMNS - 1) for term in terms}
+
+
+class Texts(NamedTuple):
+    """Columns of several texts behind one another, and where each text starts."""
+    columns: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[np.ndarray]) -> Texts:
+        return cls(np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])]))
 
 
 class FactorizationMachine(NamedTuple):
-    terms: dict[int, int]  # hashed term: its column
-    bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def margin(self, x: np.ndarray) -> np.ndarray:
-        """Log odds for rows of 0 and 1."""
-        pairs = ((x @ self.factors) ** 2).sum(1) - x @ (self.factors ** 2).sum(1)
-        return self.bias + x @ self.weights + pairs / 2
+    def margin(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of texts, and the sum of each one's vectors."""
+        vectors = self.factors.take(texts.columns, axis=0)
+        alone = self.weights[texts.columns] - np.einsum("ij,ij->i", vectors, vectors) / 2
+        sums = np.add.reduceat(vectors, texts.starts)
+        return np.add.reduceat(alone, texts.starts) + (sums ** 2).sum(1) / 2, sums
+
 
+def chance(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
-def fit(x: np.ndarray, y: np.ndarray, terms: list[int], rank: int = 4, epochs: int = 30, rate: float = 0.02,
-        penalty: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Logistic loss by Adam over batches of 256 rows."""
+
+def descend(texts: list[np.ndarray], y: np.ndarray, columns: int, epochs: int, penalty: float, rank: int = 4,
+            rate: float = 0.05, seed: int = 7) -> FactorizationMachine:
+    """Logistic loss and ``penalty`` times all sizes, by steps scaled to each
+    parameter's past slopes, over batches of 256 texts."""
     rng = np.random.default_rng(seed)
     prior = (y.sum() + 1) / (len(y) + 2)
-    at = [np.array([np.log(prior / (1 - prior))]), np.zeros(x.shape[1]), rng.normal(0, 0.02, (x.shape[1], rank))]
-    mean, square = [np.zeros_like(a) for a in at], [np.zeros_like(a) for a in at]
-    step = 0
+    machine = FactorizationMachine(np.zeros(columns), rng.normal(0, 0.02, (columns, rank)))
+    machine.weights[0], machine.factors[0] = np.log(prior / (1 - prior)), 0
+    past = [np.full(x.shape, START) for x in machine]
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(y)), -(-len(y) // 256)):
-            step += 1
-            part = x[rows].astype(np.float64)
-            machine = FactorizationMachine({}, at[0][0], at[1], at[2])
-            error = (1 / (1 + np.exp(-np.clip(machine.margin(part), -30, 30))) - y[rows]) / len(rows)
-            slopes = [np.array([error.sum()]), part.T @ error + penalty * at[1],
-                      part.T @ (error[:, None] * (part @ at[2])) - (part.T @ error)[:, None] * at[2] + penalty * at[2]]
-            for a, g, m, s in zip(at, slopes, mean, square):
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                a -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-    return FactorizationMachine({t: i for i, t in enumerate(terms)}, float(at[0][0]), at[1], at[2])
+            part = Texts.of([texts[i] for i in rows])
+            margin, sums = machine.margin(part)
+            error = (chance(margin) - y[rows]) / len(rows)
+            row = np.repeat(np.arange(len(rows)), np.diff([*part.starts, len(part.columns)]))
+            slopes = np.stack([np.bincount(part.columns, weights=x[row], minlength=columns)
+                               for x in (error, *(error[:, None] * sums).T)], axis=1)
+            slopes[:, 1:] -= slopes[:, :1] * machine.factors
+            met = np.bincount(part.columns, minlength=columns) > 0
+            for at, slope, seen in zip(machine, (slopes[:, 0], slopes[:, 1:]), past):
+                seen[met] += slope[met] ** 2
+                step = rate / np.sqrt(seen[met])
+                moved = at[met] - step * slope[met]
+                at[met] = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+    return machine
+
+
+def narrowed(texts: list[np.ndarray], kept: np.ndarray) -> list[np.ndarray]:
+    """The texts' columns that are ``kept``, numbered anew; column 0 always is."""
+    place = np.where(kept, np.cumsum(kept) - 1, -1)
+    return [x[x >= 0] for x in (place[x] for x in texts)]
+
+
+def fit(texts: list[np.ndarray], y: np.ndarray, least: int, sparse: float = 2e-3, penalty: float = 1e-3,
+        epochs: tuple[int, int] = (10, 20)) -> FactorizationMachine:
+    """Fit twice: a high penalty leaves the columns that count, alone or in pairs, and
+    a low one then gives these their full weight. Columns of fewer than ``least``
+    texts are passed over."""
+    kept = np.bincount(np.concatenate(texts), minlength=COLUMNS) >= least
+    kept[0] = True
+    known = np.flatnonzero(kept)
+    texts = narrowed(texts, kept)
+    first = descend(texts, y, len(known), epochs[0], sparse)
+    telling = (first.weights != 0) | (np.abs(first.factors).max(1) > 0.1)
+    telling[0] = True
+    second = descend(narrowed(texts, telling), y, telling.sum(), epochs[1], penalty)
+    machine = FactorizationMachine(np.zeros(COLUMNS), np.zeros((COLUMNS, second.factors.shape[1])))
+    for whole, part in zip(machine, second):
+        whole[known[telling]] = part
+    return machine
 
 
 class TermColumns:
-    """Columns of a machine that a text sets; chunks seen before cost one look-up."""
+    """Columns that a text sets, of those in ``used``; chunks seen before cost one look-up."""
 
-    def __init__(self, terms: dict[int, int]):
-        self.terms, self.chunks = terms, {}
+    def __init__(self, used: np.ndarray):
+        self.used, self.chunks = used, {}
 
     def __call__(self, text: str) -> np.ndarray:
         chunks = text.split()
         if len(self.chunks) > REMEMBERED:
             self.chunks = {}
         for chunk in set(chunks).difference(self.chunks):
-            columns = [self.terms[t] for t in hashed_terms(chunk) if t in self.terms]
-            self.chunks[chunk] = np.array(columns, dtype=np.int32).tobytes()
-        return np.unique(np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), dtype=np.int32))
-
+            self.chunks[chunk] = np.array([x for x in hashed_terms(chunk) if self.used[x]], dtype=np.int32).tobytes()
+        return np.unique(np.frombuffer(bytes(4) + b"".join(map(self.chunks.__getitem__, set(chunks))), dtype=np.int32))
 
-def telling_terms(sample: DataFrame, columns: int, least: int) -> list[int]:
-    """Hashed terms that occur in ``least`` documents or more, by how far their
-    document counts in the two classes are from independence."""
 
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, label in zip(batch["text"], batch["label"]):
-                found[int(label)].update({t for chunk in set(text.split()) for t in hashed_terms(chunk)})
-            terms = list(found[0] | found[1])
-            yield pd.DataFrame({"term": terms, "zeros": [found[0][t] for t in terms], "ones": [found[1][t] for t in terms]})
-
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    zeros, ones = totals.get(0, 0), totals.get(1, 0)
-    if not zeros or not ones:
-        return []
-    share = ones / (zeros + ones)
-    seen = F.col("zeros") + F.col("ones")
-    surprise = (F.col("ones") - seen * share) / F.sqrt(seen * share * (1 - share))
-    return [r["term"] for r in sample.mapInPandas(counts, "term bigint, zeros bigint, ones bigint").groupBy("term")
-            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).where(seen >= least)
-            .orderBy(F.abs(surprise).desc(), "term").limit(columns).collect()]
-
-
-def fit_toxicity(sample: DataFrame, columns: int = 2048, least: int = 5) -> FactorizationMachine:
-    """Fit on a bounded sample with ``text`` and ``label`` (0 or 1). Without both
-    classes in it, the machine gives every text the same score."""
-    sample = sample.cache()
-    terms = telling_terms(sample, columns, least)
+def fit_toxicity(sample: DataFrame, least: int = 5) -> FactorizationMachine:
+    """Fit on a bounded sample with ``text`` and ``label`` (0 or 1), on the terms that
+    ``least`` of its texts have. Without both classes in it, the machine gives every
+    text the same score."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = TermColumns({t: i for i, t in enumerate(terms)})
+        find = TermColumns(np.ones(COLUMNS, dtype=bool))
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "columns": [find(x).tolist() for x in batch["text"]]})
+            yield pd.DataFrame({"label": batch["label"], "columns": [find(x).tobytes() for x in batch["text"]]})
 
-    found = sample.mapInPandas(rows, "label int, columns array<int>").toPandas()
-    sample.unpersist()
-    x = np.zeros((len(found), len(terms)), dtype=np.uint8)
-    for row, columns_set in zip(x, found["columns"]):
-        row[np.asarray(columns_set, dtype=np.int64)] = 1
-    return fit(x, found["label"].to_numpy(dtype=np.float64), terms)
+    found = sample.mapInPandas(rows, "label int, columns binary").toPandas()
+    labels = found["label"].to_numpy(dtype=np.float64)
+    if len(set(labels)) < 2:
+        return FactorizationMachine(np.zeros(COLUMNS), np.zeros((COLUMNS, 1)))
+    return fit([np.frombuffer(x, dtype=np.int32) for x in found["columns"]], labels, least)
 
 
 def toxicity_scores(spark: SparkSession, docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id",
@@ -138,15 +159,12 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, machine: Factorization
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        find = TermColumns(model.terms)
+        find = TermColumns((model.weights != 0) | model.factors.any(axis=1))
         for batch in batches:
-            scores = []
+            scores = [np.zeros(0)]
             for i in range(0, len(batch), 256):
-                part = batch.iloc[i:i + 256]
-                x = np.zeros((len(part), len(model.weights)))
-                for row, text in zip(x, part):
-                    row[find(text or "")] = 1
-                scores.append(1 / (1 + np.exp(-np.clip(model.margin(x), -30, 30))))
-            yield pd.Series(np.concatenate(scores) if scores else [], dtype="float64")
+                texts = Texts.of([find(text or "") for text in batch.iloc[i:i + 256]])
+                scores.append(chance(model.margin(texts)[0]))
+            yield pd.Series(np.concatenate(scores))
 
     return docs.select(F.col(id_col).alias("doc_id"), score(F.coalesce(text_col, F.lit(""))).alias("score"))

@@ -139,6 +139,17 @@ def test_factorization_machine_learns_a_pair_of_harmless_terms(spark):
     assert one_class == 1
 
 
+def test_terms_that_count_only_in_pairs_among_thousands_are_learned(spark):
+    def make(rng):  # either word alone says nothing: both or neither make the label
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        words = [*(f"w{chr(97 + n % 26)}{chr(97 + n // 26 % 26)}{chr(97 + n // 676)}" for n in rng.choices(range(3000), k=20)), *["insultive"] * a, *["groupname"] * b]
+        return " ".join(words), int(a == b)
+
+    rows = labelled(spark, make, 3000)
+    machine = fit_toxicity(rows.where(~is_held_out(3, 1)).select("text", "label"))
+    assert held_out_errors(rows, toxicity_scores(spark, rows, machine)) < 0.1
+
+
 def test_neighbours_vote_for_prose(spark):
     def make(rng):
         good = rng.random() < 0.7
