@@ -7,6 +7,9 @@ restarted stream resumes after the last committed micro-batch: a file is
 neither skipped nor counted twice. Rejected rows go to their own file sink,
 which records its committed batches and so is also exactly-once.
 
+A micro-batch writes only the keys that it changed; :func:`read_result` gives the
+current row of every key.
+
 No watermark is set: late rows, however late, still update their key. The
 state therefore holds one row per key (customer or account), which is the
 size of the result itself.
@@ -22,8 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from finspark.functions.parsing import normalize_txn_type, parse_date_strict, signed_amount
 from finspark.operators.customer import DEFAULT_CUTOFF
+from finspark.sources.files import list_children, path_exists
 from finspark.sources.tables import CARD_TXNS, LEDGER_ENTRIES
 
+#: Prefix of the folders that micro-batches write, and how often one holds all keys.
+BATCH, WHOLE_EVERY = "batch=", 50
+
 
 @dataclass
 class StreamHandles:
@@ -48,11 +55,33 @@ def _source(spark: SparkSession, landing: str, schema, max_files: int | None) ->
     return reader.parquet(landing)
 
 
-def _overwrite_result(path: str):
-    """foreachBatch sink for complete-mode results: each batch rewrites the table
-    (idempotent, so replaying a batch after a restart is harmless)."""
+def read_result(spark: SparkSession, table: str, key: str, before: int | None = None) -> DataFrame:
+    """The newest row of every key, from the finished micro-batches (those before
+    ``before``). A batch that is being written is not seen."""
+    done = sorted(int(name[len(BATCH):]) for name in list_children(spark, table)
+                  if name.startswith(BATCH) and path_exists(spark, f"{table}/{name}/_SUCCESS"))
+    done = [n for n in done if before is None or n < before]
+    if not done:
+        raise ValueError(f"no finished batch in {table}")
+    whole = done[-1] - done[-1] % WHOLE_EVERY
+    rows = spark.read.option("basePath", table).parquet(*(f"{table}/{BATCH}{n}" for n in done if n >= whole))
+    return newest_rows(rows, key).drop("batch")
+
+
+def newest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The row of the latest ``batch`` for every key."""
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "batch").alias("newest")).select("newest.*")
+
+
+def _write_changes(table: str, key: str):
+    """foreachBatch sink for updated keys: each batch writes just these to a folder of
+    its own, so replaying a batch after a restart is harmless. One batch in
+    ``WHOLE_EVERY`` also takes over all other keys, which bounds what readers merge."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        if batch_id and batch_id % WHOLE_EVERY == 0:
+            earlier = read_result(batch.sparkSession, table, key, before=batch_id).withColumn("batch", F.lit(-1))
+            batch = newest_rows(batch.withColumn("batch", F.lit(0)).unionByName(earlier), key).drop("batch")
+        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}{batch_id}")
     return write
 
 
@@ -68,7 +97,7 @@ def customer_totals_stream(spark: SparkSession, landing: str, checkpoint_dir: st
               .select("customer_id", "total_txn", (F.col("total_txn") / F.col("txn_count")).alias("avg_txn"),
                       "max_txn", "txn_count"))
     table = f"{output_dir}/totals"
-    q1 = (totals.writeStream.outputMode("complete").foreachBatch(_overwrite_result(table))
+    q1 = (totals.writeStream.outputMode("update").foreachBatch(_write_changes(table, "customer_id"))
           .option("checkpointLocation", f"{checkpoint_dir}/totals").start())
     q2 = (kept.filter(bad).writeStream.format("parquet").outputMode("append")
           .option("path", f"{output_dir}/rejects").option("checkpointLocation", f"{checkpoint_dir}/rejects")
@@ -87,7 +116,7 @@ def ledger_balances_stream(spark: SparkSession, landing: str, checkpoint_dir: st
     balances = good.groupBy("account_id").agg(F.sum("signed_amount").alias("net_balance"),
                                               F.count(F.lit(1)).alias("txn_count"))
     table = f"{output_dir}/balances"
-    q1 = (balances.writeStream.outputMode("complete").foreachBatch(_overwrite_result(table))
+    q1 = (balances.writeStream.outputMode("update").foreachBatch(_write_changes(table, "account_id"))
           .option("checkpointLocation", f"{checkpoint_dir}/balances").start())
     rejects = typed.filter(F.col("txn_type").isNull()).select(
         "txn_id", "account_id", "amount", "type", "date", F.lit("BAD_TYPE").alias("reject_reason"))

@@ -32,7 +32,7 @@ def test_customer_totals_survive_restart(spark, scratch_dir):
     h = jobs.customer_totals_stream(spark, landing + "/*", ck, out)
     h.drain()
     h.stop()
-    got = {r["customer_id"]: r for r in spark.read.parquet(h.totals_table).collect()}
+    got = {r["customer_id"]: r for r in jobs.read_result(spark, h.totals_table, "customer_id").collect()}
     want, _ = cust.customer_360(txns, dt.date(2024, 1, 1))
     want = {r["customer_id"]: r for r in want.collect()}
     assert set(got) == set(want)
@@ -53,9 +53,22 @@ def test_ledger_balances_stream(spark, scratch_dir):
                                     os.path.join(scratch_dir, "out"), max_files=1)
     h.drain()
     h.stop()
-    got = {r["account_id"]: (r["net_balance"], r["txn_count"]) for r in spark.read.parquet(h.totals_table).collect()}
+    got = {r["account_id"]: (r["net_balance"], r["txn_count"]) for r in jobs.read_result(spark, h.totals_table, "account_id").collect()}
     want = {r["account_id"]: (r["net_balance"], r["txn_count"]) for r in led.net_balance(led.build_ledger(raw)).collect()}
     assert set(got) == set(want)
     for k, (bal, n) in want.items():
         assert got[k][1] == n
         assert (got[k][0] is None and bal is None) or got[k][0] == pytest.approx(bal, rel=1e-9, abs=1e-9)
+
+
+def test_result_holds_every_key_while_batches_write_changes_only(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "WHOLE_EVERY", 2)
+    table, write = f"{scratch_dir}/table", jobs._write_changes(f"{scratch_dir}/table", "k")
+    batches = [[(1, 10), (None, 5)], [(2, 20)], [(1, 11)], [(3, 30), (None, 6)]]
+    for n, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k int, total int"), n)
+    write(spark.createDataFrame(batches[3], "k int, total int"), 3)  # the same batch again, as after a restart
+    assert {tuple(r) for r in jobs.read_result(spark, table, "k").collect()} == {(1, 11), (2, 20), (3, 30), (None, 6)}
+    assert [spark.read.parquet(f"{table}/batch={n}").count() for n in range(4)] == [2, 1, 3, 2]
+    os.makedirs(f"{table}/batch=4")  # begun but not finished
+    assert jobs.read_result(spark, table, "k").count() == 4
