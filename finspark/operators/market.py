@@ -10,9 +10,11 @@ symbol are therefore safe at any scale, and every job below shares one
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finspark.session import ship_package
@@ -181,14 +183,52 @@ def common_moments(days_a: pd.Series, values_a: pd.Series, days_b: pd.Series, va
     return pd.DataFrame(out, columns=["n_dates", "cov", "sd_a", "sd_b"])
 
 
-def _pair_moments(pairs: DataFrame, returns: DataFrame) -> DataFrame:
-    ship_package(returns.sparkSession)
-    series = symbol_series(returns)
-    sides = [series.select(F.col("symbol").alias(f"symbol_{x}"), F.col("days").alias(f"days_{x}"),
-                           F.col("values").alias(f"values_{x}")) for x in "ab"]
-    moments = F.pandas_udf(common_moments, "n_dates bigint, cov double, sd_a double, sd_b double")
-    joined = pairs.join(sides[0], "symbol_a", "left").join(sides[1], "symbol_b", "left")
-    return joined.select("symbol_a", "symbol_b", moments("days_a", "values_a", "days_b", "values_b").alias("m"))
+def block_moments(pairs: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    """:func:`common_moments` of many pairs of a few symbols at once. Matrix products
+    over the symbols' centred series give the sums; pairs that rounding could
+    decide (constant or not finite on their common dates) are measured one by one."""
+    place = {symbol: i for i, symbol in enumerate(series["symbol"])}
+    a, b = (pairs[c].map(lambda x: place.get(x, len(place))).to_numpy(np.int64) for c in ("symbol_a", "symbol_b"))
+    days = np.unique(np.concatenate([np.zeros(0, np.int64), *series["days"]]))
+    x, has = np.zeros((2, len(series) + 1, len(days)))  # the last row stands for symbols without returns
+    for i, (own, values) in enumerate(zip(series["days"], series["values"])):
+        day, first = np.unique(own, return_index=True)
+        at = np.searchsorted(days, day)
+        x[i, at], has[i, at] = values[first] - np.mean(values), 1
+    with np.errstate(invalid="ignore", divide="ignore"):
+        n, sums, squares = (has @ has.T)[a, b], x @ has.T, (x * x) @ has.T
+        gap_a, gap_b = squares[a, b] - sums[a, b] ** 2 / n, squares[b, a] - sums[b, a] ** 2 / n
+        cov = ((x @ x.T)[a, b] - sums[a, b] * sums[b, a] / n) / (n - 1)
+        sound = np.isfinite(cov) & (gap_a > 1e-6 * squares[a, b]) & (gap_b > 1e-6 * squares[b, a])
+        out = pairs[["symbol_a", "symbol_b"]].assign(
+            n_dates=n, cov=cov, sd_a=np.sqrt(gap_a / (n - 1)), sd_b=np.sqrt(gap_b / (n - 1)))
+    out.loc[n < 2, ["cov", "sd_a", "sd_b"]] = np.nan
+    again = np.flatnonzero(~sound & (n > 1))
+    if len(again):
+        sides = [series[c].iloc[at[again]] for at in (a, b) for c in ("days", "values")]
+        out.iloc[again, 2:] = common_moments(*sides).to_numpy(dtype=np.float64)
+    return out.astype({"n_dates": np.int64})
+
+
+def _pair_moments(pairs: DataFrame, returns: DataFrame, block_symbols: int = 500) -> DataFrame:
+    """Moments of each pair. Symbols are dealt into blocks, and every series travels
+    once to each pair of blocks that has its own, not once for every pair."""
+    spark = returns.sparkSession
+    ship_package(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(math.ceil(math.sqrt(2 * tasks)), math.ceil(returns.select("symbol").distinct().count() / block_symbols))
+
+    def block(symbol: str) -> Column:
+        return F.pmod(F.xxhash64(symbol), F.lit(blocks)).cast("int")
+
+    def cell(one: Column, other: Column) -> list[Column]:
+        return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
+
+    met = pairs.select("symbol_a", "symbol_b", *cell(block("symbol_a"), block("symbol_b")))
+    series = (symbol_series(returns).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+              .select("symbol", "days", "values", *cell(block("symbol"), F.col("other"))))
+    return (met.groupBy("low", "high").cogroup(series.groupBy("low", "high"))
+            .applyInPandas(block_moments, "symbol_a string, symbol_b string, n_dates bigint, cov double, sd_a double, sd_b double"))
 
 
 def correlation_matrix(holdings: DataFrame, returns: DataFrame) -> DataFrame:
@@ -198,13 +238,13 @@ def correlation_matrix(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """
     m = _pair_moments(held_pairs(holdings), returns)
     # A constant series may leave a deviation of rounding error.
-    varies = (F.col("m.sd_a") > 1e-15) & (F.col("m.sd_b") > 1e-15)
-    return m.select("symbol_a", "symbol_b", "m.n_dates",
-                    F.round(F.when(varies, F.col("m.cov") / (F.col("m.sd_a") * F.col("m.sd_b"))), 3).alias("correlation"))
+    varies = (F.col("sd_a") > 1e-15) & (F.col("sd_b") > 1e-15)
+    return m.select("symbol_a", "symbol_b", "n_dates",
+                    F.round(F.when(varies, F.col("cov") / (F.col("sd_a") * F.col("sd_b"))), 3).alias("correlation"))
 
 
 def covariance_matrix(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """Sample covariance on pairwise common dates for held pairs and each held
     symbol with itself (its sample variance)."""
     m = _pair_moments(held_pairs(holdings, include_self=True), returns)
-    return m.select("symbol_a", "symbol_b", "m.n_dates", F.col("m.cov").alias("covariance"))
+    return m.select("symbol_a", "symbol_b", "n_dates", F.col("cov").alias("covariance"))

@@ -5,6 +5,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +190,29 @@ def test_portfolio_selection_is_reproducible(spark):
     assert {x["pick"] for x in a} == {"max_sharpe", "min_volatility", "target_return"}
     best = [x for x in a if x["pick"] == "min_volatility"][0]
     assert all(wt >= 0 for wt in best["weights"]) and sum(best["weights"]) == pytest.approx(1.0)
+
+
+def test_moments_of_a_block_equal_those_of_each_pair():
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(12):
+        days = np.sort(rng.choice(60, rng.integers(1, 50), replace=False))
+        values = rng.normal(0.001, 0.02, len(days))
+        if i == 3:
+            values[:] = 0.1  # constant
+        if i == 4:
+            values[days > 10] = 0.3  # constant on the dates that it shares with the next
+        if i == 6:
+            values[0] = math.nan
+        rows.append((f"S{i}", days, values))
+    rows[5] = ("S5", np.arange(11, 60), rng.normal(0, 0.02, 49))
+    series = pd.DataFrame(rows, columns=["symbol", "days", "values"])
+    names = [*series["symbol"], "UNKNOWN"]
+    pairs = pd.DataFrame([(a, b) for a in names for b in names if a <= b], columns=["symbol_a", "symbol_b"])
+    found = mkt.block_moments(pairs, series)
+    held = series.set_index("symbol").reindex(names).astype(object).where(lambda x: x.notna(), None)
+    sides = [held.loc[pairs[c], part] for c in ("symbol_a", "symbol_b") for part in ("days", "values")]
+    plain = mkt.common_moments(*sides)
+    assert found["n_dates"].tolist() == plain["n_dates"].tolist()
+    np.testing.assert_allclose(found[["cov", "sd_a", "sd_b"]].to_numpy(float), plain[["cov", "sd_a", "sd_b"]].to_numpy(float), rtol=1e-8, atol=1e-15)
+    assert len(mkt.block_moments(pairs, series.iloc[:0])) == len(pairs) and mkt.block_moments(pairs.iloc[:0], series).empty
