@@ -85,15 +85,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 10, b
     seeds = (with_seeds(items).where(F.col("at") <= F.greatest(F.size("words") - 1 - longest, F.size("words") - SHORTEST))
              .select("key", "item_id", F.col("at").alias("item_at"), F.size("words").alias("length"),
                      around("words", F.col("at")).alias("item_near")).distinct())
-    own = with_seeds(docs.select(F.col(id_col).alias("doc_id"), hashed_words(text_col).alias("words")))
+    # A hit's row must not hold all words of its document: Spark keeps the rows of all
+    # hits of a document at once. These few words are cut out for hits only.
+    own = (with_seeds(docs.select(F.col(id_col).alias("doc_id"), hashed_words(text_col).alias("words")))
+           .select("doc_id", "at", "key", around("words", F.col("at")).alias("near")))
     back = F.least(F.lit(BEFORE), F.col("at"), F.col("item_at"))
-    near = around("words", F.col("at"))
     if seeds.count() <= broadcast_rows:
-        hits = own.join(F.broadcast(seeds), "key").select("doc_id", "at", "item_id", "item_at", "length", "item_near", near.alias("near"))
+        hits = own.join(F.broadcast(seeds), "key")
     else:
         passing = (own.withColumn("block", block_of("key", FILTER_BLOCKS))
                    .join(F.broadcast(bloom_blocks(seeds.select("key"), FILTER_BLOCKS)), "block")
-                   .where(F.col("bits").bitwiseAND(bits_of("key")) == bits_of("key")).select("doc_id", "at", "key", near.alias("near")))
+                   .where(F.col("bits").bitwiseAND(bits_of("key")) == bits_of("key")).select("doc_id", "at", "key", "near"))
         hits = passing.join(seeds, "key")
     ours = F.slice("near", F.least(F.lit(BEFORE), F.col("at")) - back + 1, back + AFTER)
     theirs = F.slice("item_near", F.least(F.lit(BEFORE), F.col("item_at")) - back + 1, back + AFTER)
