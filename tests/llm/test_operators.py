@@ -260,6 +260,19 @@ def test_benchmark_copies_with_every_third_to_fifth_word_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 3) for i in range(len(texts))}
 
 
+def test_hits_carry_only_the_words_around_them(spark):
+    items = spark.createDataFrame([(7, " ".join(prose(1, 40)))], "item_id bigint, text string")
+
+    def joins(plan):
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        return [plan] * (plan.nodeName() == "Join") + [x for part in below for x in joins(part)]
+
+    for rows in (200_000, 0):
+        plan = benchmark_overlaps(documents(spark, ["a"]), items, broadcast_rows=rows)._jdf.queryExecution().optimizedPlan()
+        columns = {x.output().apply(i).name() for x in joins(plan) for i in range(x.output().size())}
+        assert "near" in columns and "words" not in columns
+
+
 def test_passage_from_the_middle_of_a_very_long_item(spark):
     item = prose(1, 20_000, words=10 ** 6)
     texts = [" ".join(prose(2, 100) + item[9_000:9_040] + prose(3, 100)), " ".join(item[-12:]), " ".join(prose(4, 300))]
