@@ -12,6 +12,7 @@ long to hold, :func:`approx_value_at_risk` uses a mergeable sketch.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finspark.functions.studentt import fit_t, t_ppf
-from finspark.operators.market import drawdown, symbol_series
 from finspark.operators.scan import spread_by
 from finspark.session import ship_package
 
 TRADING_DAYS = 252
 DEFAULT_POSITION = 1000000.0
+#: Portfolios that are judged before their rows are handed on.
+TOGETHER = 500
 
 
 def _alpha(confidence: float) -> float:
@@ -222,77 +224,141 @@ def portfolio_weights(holdings: DataFrame) -> DataFrame:
             .filter(F.col("__t") != 0).drop("__t"))
 
 
-def _series_legs(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each portfolio's symbols with weight and whole return series, one row per
-    symbol, spread over tasks by portfolio. Symbols without returns stay, with
-    NULL series."""
-    return spread_by(weights.join(symbol_series(returns), "symbol", "left"), "portfolio_id")
-
-
-def _symbol_days(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Every portfolio's symbols with their return on each date that has one."""
-    return weights.join(returns.filter(F.col("daily_return").isNotNull()).select("symbol", "bar_date", "daily_return"), "symbol")
+def _microseconds(date: str) -> Column:
+    """Microseconds from 1970 to a date and time without a zone."""
+    at = F.col(date).cast("timestamp_ntz")
+    seconds = F.unix_date(F.to_date(at)).cast("bigint") * 86_400 + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("second"), at) * 1_000_000).cast("bigint")
+
+
+class ReturnTable:
+    """Return series as one table of symbols by dates."""
+
+    def __init__(self, batches: list[pd.DataFrame]):
+        self.dates = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(np.unique(np.concatenate(list(x["dates"]))) for x in batches)]))
+        self.place = {legs[0]["symbol"]: i for i, legs in enumerate(x for batch in batches for x in batch["legs"])}
+        self.values = np.zeros((len(self.place), len(self.dates)))
+        self.seen = np.zeros(self.values.shape, dtype=bool)
+        for i, (dates, values) in enumerate((d, v) for x in batches for d, v in zip(x["dates"], x["values"])):
+            at = np.searchsorted(self.dates, dates)
+            self.values[i, at], self.seen[i, at] = values, True
+
+    def complete(self, legs: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights of a portfolio's ``legs``, the places of the dates on which all of
+        them have a return, and these returns."""
+        weights, own = np.array([x["weight"] for x in legs]), [self.place.get(x["symbol"]) for x in legs]
+        if None in own:
+            return weights, np.zeros(0, dtype=np.int64), np.zeros((len(own), 0))
+        dates = np.flatnonzero(self.seen[own].all(axis=0))
+        return weights, dates, self.values[own][:, dates]
+
+
+def each_portfolio(weights: DataFrame, returns: DataFrame, judge: Callable[[pd.DataFrame, ReturnTable], pd.DataFrame],
+                   schema: str | T.StructType) -> DataFrame:
+    """The rows that ``judge`` makes of some portfolios (``portfolio_id`` and ``legs``,
+    their symbols and weights by symbol) and a table of their symbols' returns.
+
+    Portfolios are dealt into as many parts as a shuffle has. A part gets each series
+    that it needs once, however many of its portfolios hold the symbol, so no row for
+    each portfolio, symbol and date ever travels or lies on disk."""
+    spark = weights.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("portfolio_id"), F.lit(parts)).cast("int").alias("part")
+    leg = F.struct("symbol", "weight")
+    none = F.array().cast("array<bigint>"), F.array().cast("array<double>")
+    held = (weights.groupBy("portfolio_id").agg(F.array_sort(F.collect_list(leg)).alias("legs"))
+            .select(part, F.lit(1).alias("turn"), "portfolio_id", "legs", none[0].alias("dates"), none[1].alias("values")))
+    series = (returns.where("daily_return is not null").groupBy("symbol")
+              .agg(F.collect_list(F.struct(_microseconds("bar_date").alias("date"), "daily_return")).alias("s")))
+    needed = weights.select(part, "symbol").distinct().join(series, "symbol").select(
+        "part", F.lit(0).alias("turn"), F.lit(0).cast(weights.schema["portfolio_id"].dataType).alias("portfolio_id"),
+        F.array(F.struct("symbol", F.lit(0.0).alias("weight"))).alias("legs"), F.col("s.date").alias("dates"), F.col("s.daily_return").alias("values"))
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read, table = [], None
+        for batch in batches:
+            first = batch["turn"] == 0
+            if first.any():
+                read.append(batch[first])
+            portfolios = batch[~first]
+            if len(portfolios) and table is None:
+                table, read = ReturnTable(read), []
+            for i in range(0, len(portfolios), TOGETHER):
+                yield judge(portfolios.iloc[i:i + TOGETHER], table)
+
+    ship_package(spark)
+    rows = needed.unionByName(held).repartitionById(parts, "part").sortWithinPartitions("turn")
+    return rows.drop("part").mapInPandas(judged, schema)
 
 
 def portfolio_returns(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """Value-weighted return per portfolio and date, on complete dates: those on which
-    every weighted symbol of the portfolio has a return. Spark adds the symbols up
-    before the shuffle, so no task holds a whole portfolio."""
-    summed = _symbol_days(weights, returns).groupBy("portfolio_id", "bar_date").agg(
-        F.sum(F.col("weight") * F.col("daily_return")).alias("portfolio_return"),
-        F.count(F.lit(1)).alias("__held"), F.max("n_symbols").alias("__all"))
-    return summed.filter(F.col("__held") == F.col("__all")).select("portfolio_id", "bar_date", "portfolio_return")
-
-
-def risk_of_returns(days: DataFrame, risk_free_rate: float = 0.02, position_value: float = DEFAULT_POSITION,
-                    confidence: float = 0.95) -> DataFrame:
-    """Daily and annual volatility, Sharpe and historical VaR amount of each portfolio
-    with complete dates, from its daily returns."""
-    agg = days.groupBy("portfolio_id").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.stddev_samp("portfolio_return").alias("sigma"),
-        F.avg(F.col("portfolio_return") - F.lit(risk_free_rate / TRADING_DAYS)).alias("__me"),
-        F.percentile("portfolio_return", _alpha(confidence)).alias("__q"))
+    every weighted symbol of the portfolio has a return."""
+    def daily(portfolios: pd.DataFrame, table: ReturnTable) -> pd.DataFrame:
+        found = [table.complete(legs) for legs in portfolios["legs"]]
+        return pd.DataFrame({
+            "portfolio_id": np.repeat(portfolios["portfolio_id"].to_numpy(), [len(dates) for _, dates, _ in found]),
+            "bar_date": table.dates[np.concatenate([dates for _, dates, _ in found])].astype("datetime64[us]"),
+            "portfolio_return": np.concatenate([w @ x for w, _, x in found])})
+
+    schema = T.StructType([weights.schema["portfolio_id"], returns.schema["bar_date"], T.StructField("portfolio_return", T.DoubleType())])
+    return each_portfolio(weights, returns, daily, schema)
+
+
+def deviation(values: np.ndarray) -> np.ndarray:
+    """Sample deviation along the last axis, exactly 0 for equal values."""
+    if values.shape[-1] < 2:
+        return np.full(values.shape[:-1], np.nan)
+    return np.where(np.ptp(values, axis=-1) == 0, 0.0, np.std(values, axis=-1, ddof=1))
+
+
+def portfolio_profile(weights: DataFrame, returns: DataFrame, risk_free_rate: float = 0.02,
+                      position_value: float = DEFAULT_POSITION, confidence: float = 0.95) -> DataFrame:
+    """Risk and drawdown of each portfolio with complete dates, over these dates.
+
+    Volatility, Sharpe ratio, historical VaR amount, and the diversification ratio: the
+    portfolio's volatility over the weighted sum of its symbols' own. The drawdown is
+    the largest fall of the running product of (1 + portfolio return) from its peak,
+    starting from 1.0 before the first date, so a loss on the first date counts."""
+    alpha = _alpha(confidence)
+
+    def profile(portfolios: pd.DataFrame, table: ReturnTable) -> pd.DataFrame:
+        out = []
+        for pid, legs in zip(portfolios["portfolio_id"], portfolios["legs"]):
+            w, dates, x = table.complete(legs)
+            if len(dates):
+                r = w @ x
+                growth = np.cumprod(np.concatenate([[1.0], 1.0 + r]))
+                peak = np.maximum.accumulate(growth)
+                fall = np.divide(peak - growth, peak)
+                low = int(np.argmax(fall))
+                top = int(np.argmax(growth[:low + 1]))
+                out.append((pid, len(r), float(deviation(r)), float(np.mean(r - risk_free_rate / TRADING_DAYS)), float(np.quantile(r, alpha)),
+                            float(np.abs(w) @ deviation(x)), fall[low], growth[top], growth[low], low - top))
+        return pd.DataFrame(out, columns=[x.split()[0] for x in columns.split(", ")])
+
+    columns = ("portfolio_id bigint, n_dates bigint, sigma double, excess double, low double, spread double, "
+               "fall double, peak double, trough double, recovery_period int")
     sigma = F.col("sigma")
-    sharpe = F.when(sigma > 0, F.lit(math.sqrt(TRADING_DAYS)) * F.col("__me") / sigma).otherwise(F.lit(0.0))
-    return agg.select("portfolio_id", "n_dates", "sigma",
-                      F.round(sigma * F.lit(math.sqrt(TRADING_DAYS)), 4).alias("annual_volatility"), F.round(sharpe, 2).alias("sharpe"),
-                      F.round(F.lit(float(position_value)) * F.abs("__q"), 2).alias("var_amount"))
+    sharpe = F.when(sigma > 0, F.lit(math.sqrt(TRADING_DAYS)) * F.col("excess") / sigma).otherwise(F.lit(0.0))
+    return each_portfolio(weights, returns, profile, columns).select(
+        "portfolio_id", "n_dates", F.round(sigma * F.lit(math.sqrt(TRADING_DAYS)), 4).alias("annual_volatility"),
+        F.round(sharpe, 2).alias("sharpe"), F.round(F.lit(float(position_value)) * F.abs("low"), 2).alias("var_amount"),
+        F.round(F.when(F.col("spread") > 0, sigma / F.col("spread")), 4).alias("diversification_ratio"),
+        F.round("fall", 4).alias("max_drawdown"), F.round("peak", 2).alias("peak_value"), F.round("trough", 2).alias("trough_value"),
+        "recovery_period")
 
 
 def portfolio_risk(weights: DataFrame, returns: DataFrame, risk_free_rate: float = 0.02,
                    position_value: float = DEFAULT_POSITION, confidence: float = 0.95) -> DataFrame:
-    """Risk profile of each portfolio over its complete dates. The diversification ratio
-    is its volatility over the weighted sum of its symbols' own on the same dates."""
-    days = portfolio_returns(weights, returns)
-    own = (_symbol_days(weights, returns).join(days.select("portfolio_id", "bar_date"), ["portfolio_id", "bar_date"])
-           .groupBy("portfolio_id", "symbol").agg((F.abs(F.first("weight")) * F.stddev_samp("daily_return")).alias("__sd")))
-    spread = own.groupBy("portfolio_id").agg(F.sum("__sd").alias("spread"))
-    return risk_of_returns(days, risk_free_rate, position_value, confidence).join(spread, "portfolio_id").select(
-        "portfolio_id", "n_dates", "annual_volatility", "sharpe", "var_amount",
-        F.round(F.when(F.col("spread") > 0, F.col("sigma") / F.col("spread")), 4).alias("diversification_ratio"))
+    """Risk profile of each portfolio over its complete dates (see :func:`portfolio_profile`)."""
+    return portfolio_profile(weights, returns, risk_free_rate, position_value, confidence).select(
+        "portfolio_id", "n_dates", "annual_volatility", "sharpe", "var_amount", "diversification_ratio")
 
 
 def portfolio_drawdown(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Maximum drawdown of each portfolio's growth index (see
-    :func:`drawdown_of_returns`)."""
-    return drawdown_of_returns(portfolio_returns(weights, returns))
-
-
-def drawdown_of_returns(days: DataFrame) -> DataFrame:
-    """Maximum drawdown of each portfolio's growth index from its daily returns.
-
-    The index is the running product of (1 + portfolio return) over the
-    portfolio's complete dates, starting from 1.0 before the first date (so a
-    loss on the first date counts). A portfolio's dates are bounded by the
-    calendar, so the running product is a window per portfolio.
-    """
-    w = Window.partitionBy("portfolio_id").orderBy("bar_date")
-    growth = days.select("portfolio_id", (F.row_number().over(w) + 1).alias("pos"),
-                         F.product(F.lit(1.0) + F.col("portfolio_return")).over(
-                             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("idx"))
-    start = days.select("portfolio_id").distinct().select("portfolio_id", F.lit(1).alias("pos"),
-                                                           F.lit(1.0).alias("idx"))
-    return drawdown(growth.unionByName(start), "portfolio_id", 1)
+    """Maximum drawdown of each portfolio's growth index (see :func:`portfolio_profile`)."""
+    return portfolio_profile(weights, returns).select("portfolio_id", "max_drawdown", "peak_value", "trough_value", "recovery_period")
 
 
 SELECTION_SCHEMA = T.StructType([
@@ -313,8 +379,7 @@ def portfolio_selection(weights: DataFrame, returns: DataFrame, num_portfolios:
     """Score random long-only weightings of each portfolio's symbols and pick the
     max-Sharpe, min-volatility and (with a target) nearest-return candidates.
 
-    One grouped task per portfolio receives its symbols' return series and scores
-    the candidates with NumPy, from mean daily returns and sample covariances on
+    Candidates are scored with NumPy, from mean daily returns and sample covariances on
     pairwise common dates (0 for a pair with fewer than two). Symbols with fewer
     than two returns cannot be judged: they get no weight and are listed in
     ``unpriced``; a portfolio with no other symbols gets one row without a pick.
@@ -323,30 +388,32 @@ def portfolio_selection(weights: DataFrame, returns: DataFrame, num_portfolios:
     """
     rf = float(risk_free_rate)
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pid = int(pdf["portfolio_id"].iloc[0])
-        pdf = pdf.sort_values("symbol")
-        priced = pdf["days"].map(lambda d: d is not None and len(d) > 1)
-        syms, unpriced = pdf["symbol"][priced].tolist(), pdf["symbol"][~priced].tolist()
+    def score(pid: int, legs: list, table: ReturnTable) -> list[tuple]:
+        own = {x["symbol"]: table.place.get(x["symbol"]) for x in legs}
+        syms = [x for x, i in own.items() if i is not None and table.seen[i].sum() > 1]
+        unpriced = [x for x in own if x not in syms]
         if not syms:
-            return pd.DataFrame([(pid, None, None, syms, [], None, None, None, unpriced)], columns=SELECTION_SCHEMA.names)
-        every, place = np.unique(np.concatenate(list(pdf["days"][priced])), return_inverse=True)
-        owner = np.repeat(np.arange(len(syms)), pdf["days"][priced].map(len))
-        x, seen = np.zeros((2, len(syms), len(every)))
-        x[owner, place], seen[owner, place] = np.concatenate(list(pdf["values"][priced])), 1
+            return [(pid, None, None, syms, [], None, None, None, unpriced)]
+        rows = [own[x] for x in syms]
+        x, seen = table.values[rows], table.seen[rows].astype(float)
         mu = x.sum(1) / seen.sum(1)
         x = (x - mu[:, None]) * seen
         common, sums = seen @ seen.T, x @ seen.T
         cov = np.where(common > 1, (x @ x.T - sums * sums.T / np.maximum(common, 1)) / np.maximum(common - 1, 1), 0.0)
-        w = np.random.default_rng([seed, pid]).random((num_portfolios, len(syms)))
-        w /= w.sum(axis=1, keepdims=True)
-        ret = w @ mu * TRADING_DAYS
-        vol = np.sqrt(np.maximum(((w @ cov) * w).sum(axis=1), 0.0) * TRADING_DAYS)
+        # Each weighting is a row of draws over its total; the full rows are never divided.
+        draws = np.random.default_rng([seed, pid]).random((num_portfolios, len(syms)))
+        products = draws @ np.column_stack([cov, mu, np.ones(len(syms))])
+        total = products[:, -1]
+        ret = products[:, -2] / total * TRADING_DAYS
+        vol = np.sqrt(np.maximum(np.einsum("ij,ij->i", products[:, :-2], draws), 0.0) * TRADING_DAYS) / total
         sharpe = np.divide(ret - rf, vol, out=np.zeros_like(vol), where=vol > 0)
         picks = [("max_sharpe", int(np.argmax(sharpe))), ("min_volatility", int(np.argmin(vol)))]
         if target_return is not None:
             picks.append(("target_return", int(np.argmin(np.abs(ret - target_return)))))
-        return pd.DataFrame([(pid, name, i, syms, w[i].tolist(), float(ret[i]), float(vol[i]), float(sharpe[i]), unpriced)
-                             for name, i in picks], columns=SELECTION_SCHEMA.names)
+        return [(pid, name, i, syms, (draws[i] / total[i]).tolist(), float(ret[i]), float(vol[i]), float(sharpe[i]), unpriced) for name, i in picks]
+
+    def scored(portfolios: pd.DataFrame, table: ReturnTable) -> pd.DataFrame:
+        found = [row for pid, legs in zip(portfolios["portfolio_id"], portfolios["legs"]) for row in score(int(pid), legs, table)]
+        return pd.DataFrame(found, columns=SELECTION_SCHEMA.names)
 
-    return _series_legs(weights, returns).groupBy("portfolio_id").applyInPandas(score, schema=SELECTION_SCHEMA)
+    return each_portfolio(weights, returns, scored, SELECTION_SCHEMA)

@@ -11,7 +11,6 @@ from finspark.operators import market as mkt
 from finspark.operators import portfolio as pf
 from finspark.operators import risk
 from finspark.plans import forecasting
-from finspark.sources.files import shared_work_dir
 from finspark.sources.tables import read_table
 
 
@@ -217,13 +216,9 @@ def wealth_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("rule_order", "rule_code"))).alias("__r"))
               .select("portfolio_id", F.transform("__r", lambda x: x["rule_code"]).alias("recommendations")))
     weights = risk.portfolio_weights(holdings)
-    returns = _returns(spark, data_dir)
-    shared_work_dir(spark)
-    days = risk.portfolio_returns(weights, returns).checkpoint()  # read by two parts below
-    prisk = risk.risk_of_returns(days).drop("sigma")
+    profile = risk.portfolio_profile(weights, _returns(spark, data_dir))
     fit = _portfolio_fit(weights, forecasting.held_out_price_scores(spark, data_dir))
-    dd = risk.drawdown_of_returns(days).select("portfolio_id", "max_drawdown")
-    report = (summary.join(prisk, "portfolio_id", "left").join(dd, "portfolio_id", "left")
+    report = (summary.join(profile, "portfolio_id", "left")
               .join(fit, "portfolio_id", "left").join(advice, "portfolio_id", "left"))
     return report.select(
         "portfolio_id", "total_value", "total_cost", "total_gain_loss", "total_return_pct", "num_holdings",
