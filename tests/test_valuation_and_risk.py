@@ -176,6 +176,20 @@ def test_portfolio_returns_and_risk(spark):
     assert pk[1]["diversification_ratio"] == pytest.approx(round(want, 4))
 
 
+def test_no_row_for_each_portfolio_symbol_and_date(spark):
+    h = spark.createDataFrame([(1, "A", 1.0, 1.0, 30.0, "x")], HOLDINGS)
+    weights, r = risk.portfolio_weights(h), returns_frame(spark, [0.01, 0.02], "A")
+
+    def outputs(plan):
+        yield {plan.output().apply(i).name() for i in range(plan.output().size())} if plan.nodeName() == "Join" else set()
+        for i in range(plan.children().size()):
+            yield from outputs(plan.children().apply(i))
+
+    for work in (risk.portfolio_returns, risk.portfolio_risk, risk.portfolio_drawdown, risk.portfolio_selection):
+        found = [*outputs(work(weights, r)._jdf.queryExecution().optimizedPlan())]
+        assert any(found) and not any("portfolio_id" in x for x in found)
+
+
 def test_portfolio_selection_is_reproducible(spark):
     h = spark.createDataFrame([(1, "A", 1.0, 1.0, 30.0, "x"), (1, "B", 1.0, 1.0, 10.0, "y")], HOLDINGS)
     rng = np.random.default_rng(5)
