@@ -249,19 +249,26 @@ def tree_memory_mb(spark) -> int:
     return int(min(256, max(16, heap_mb * 0.25 / tasks)))
 
 
+def tree_rows(train: DataFrame, features: list[str]) -> DataFrame:
+    """Assembled rows in as many partitions as tasks run at once. For each node of each
+    tree, every partition sends its own table of split statistics, so further ones
+    would only add to what is shuffled, and tasks to each of the many short jobs."""
+    return assemble(train, features).coalesce(train.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_random_forest(train: DataFrame, features: list[str], label: str = "close", num_trees: int = 100,
                       max_depth: int = 10, seed: int = 42):
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=num_trees, maxDepth=max_depth,
                                featureSubsetStrategy="all", seed=seed,
                                maxMemoryInMB=tree_memory_mb(train.sparkSession))
-    return rf.fit(assemble(train, features))
+    return rf.fit(tree_rows(train, features))
 
 
 def fit_boosted_trees(train: DataFrame, features: list[str], label: str = "close", rounds: int = 100,
                       step: float = 0.1, max_depth: int = 5, seed: int = 42):
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=step, maxDepth=max_depth,
                        lossType="squared", seed=seed, maxMemoryInMB=tree_memory_mb(train.sparkSession))
-    return gbt.fit(assemble(train, features))
+    return gbt.fit(tree_rows(train, features))
 
 
 def predict(model, df: DataFrame, features: list[str]) -> DataFrame:

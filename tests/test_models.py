@@ -183,3 +183,9 @@ def test_models_are_compared_on_the_same_rows(spark, monkeypatch):
     linear = next(r for r in found if r.model == "linear")
     assert linear.mse == pytest.approx(((scored["close"] - scored["prediction"]) ** 2).mean(), abs=1e-4)
     assert linear.directional_accuracy == pytest.approx((np.sign(steps["close"]) == np.sign(steps["prediction"])).mean(), abs=1e-4)
+
+
+def test_trees_are_fitted_in_no_more_partitions_than_run_at_once(spark):
+    train = spark.range(200).selectExpr("double(id) as x", "double(id) as close").repartition(50)
+    rows = fc.tree_rows(train, ["x"])
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and rows.count() == 200
