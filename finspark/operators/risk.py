@@ -258,11 +258,12 @@ def each_portfolio(weights: DataFrame, returns: DataFrame, judge: Callable[[pd.D
     """The rows that ``judge`` makes of some portfolios (``portfolio_id`` and ``legs``,
     their symbols and weights by symbol) and a table of their symbols' returns.
 
-    Portfolios are dealt into as many parts as a shuffle has. A part gets each series
+    Portfolios are dealt into as many parts as tasks run at once. A part gets each series
     that it needs once, however many of its portfolios hold the symbol, so no row for
-    each portfolio, symbol and date ever travels or lies on disk."""
+    each portfolio, symbol and date ever travels or lies on disk. A part of many portfolios
+    needs nearly all series, so further parts would only add copies of them."""
     spark = weights.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     part = F.pmod(F.xxhash64("portfolio_id"), F.lit(parts)).cast("int").alias("part")
     leg = F.struct("symbol", "weight")
     none = F.array().cast("array<bigint>"), F.array().cast("array<double>")

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from finspark.functions.studentt import fit_t, t_ppf
@@ -190,6 +191,22 @@ def test_no_row_for_each_portfolio_symbol_and_date(spark):
         assert any(found) and not any("portfolio_id" in x for x in found)
 
 
+def test_series_are_copied_once_for_each_running_task(spark):
+    h = spark.createDataFrame([(i, "A", 1.0, 1.0, 30.0, "x") for i in range(400)], HOLDINGS)
+    weights, r = risk.portfolio_weights(h), returns_frame(spark, [0.01, 0.02], "A")
+    at_once, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+
+    def task(portfolios, table):
+        return pd.DataFrame({"task": [TaskContext.get().partitionId()] * len(portfolios)})
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(8 * at_once))
+    try:
+        tasks = [x["task"] for x in risk.each_portfolio(weights, r, task, "task int").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(tasks) == 400 and len(set(tasks)) <= at_once
+
+
 def test_portfolio_selection_is_reproducible(spark):
     h = spark.createDataFrame([(1, "A", 1.0, 1.0, 30.0, "x"), (1, "B", 1.0, 1.0, 10.0, "y")], HOLDINGS)
     rng = np.random.default_rng(5)
