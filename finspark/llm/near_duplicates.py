@@ -6,13 +6,12 @@ with a probability equal to their weighted Jaccard similarity. Samples are
 banded; documents that agree in a whole band become candidates, and the exact
 weighted Jaccard similarity of their texts decides.
 
-A band's key may be shared by very many documents, so its members are never all
-compared. Each is compared with two of them first, one being the member that most
-others meet, as the original of many edited copies is. Links found so join documents
-into classes. Keys that still hold several classes are split by the samples of the
-other bands, one after the other, until few members are left together: sorted by
-those samples, members that agree furthest lie side by side and are compared. Both
-steps take work in proportion to the members, however many share a key.
+A band's key may be shared by very many documents. Each is compared with two of them
+first, one being the member that most others meet, as the original of many edited copies
+is. Links found so join documents into classes, and only members of different classes can
+still join any. All of these are compared, in cells of two blocks of a key's members: the
+samples first, then the texts of those whose samples agree often enough. A key's largest
+class is not compared with itself, so a large family of copies costs little.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ from finspark.sources.files import new_run_dir
 
 WORDS = 5
 BANDS, ROWS = 10, 3
-#: In the order of further samples, a member is compared with so many after it.
-NEXT = 4
+#: Members of a key are compared in blocks of about so many.
+BLOCK = 1000
 #: Document frequencies are counted for this many hashed groups of runs.
 FREQUENCIES = 1 << 16
 REMEMBERED = 400_000
@@ -140,8 +139,8 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``doc_id``, ``content`` (a hash equal for equal words), the ``samples`` and the
-    ``keys`` of their bands."""
+    """``doc_id``, ``content`` (a hash equal for equal words), the ``weight`` of all runs, the
+    ``samples`` and the ``keys`` of their bands."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,15 +153,18 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 full = [j for j, (runs, _) in enumerate(found) if len(runs)]
                 keys: list = [[]] * len(part)
                 samples: list = [[]] * len(part)
+                weight = np.zeros(len(part))
                 if full:
                     runs, counts = (np.concatenate([found[j][n] for j in full]) for n in (0, 1))
                     starts = np.cumsum([0, *(len(found[j][0]) for j in full[:-1])])
-                    drawn = weighted_samples(runs, run_weights(runs, counts, shared.value), starts, BANDS * ROWS)
+                    weights = run_weights(runs, counts, shared.value)
+                    weight[full] = np.add.reduceat(weights.astype(float), starts)
+                    drawn = weighted_samples(runs, weights, starts, BANDS * ROWS)
                     for j, own, sample in zip(full, band_keys(drawn, ROWS), drawn.view(np.int32)):
                         keys[j], samples[j] = own, sample
-                yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "samples": samples, "keys": keys})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "weight": weight, "samples": samples, "keys": keys})
 
-    return docs.mapInPandas(sign, "doc_id bigint, content bigint, samples array<int>, keys array<bigint>")
+    return docs.mapInPandas(sign, "doc_id bigint, content bigint, weight double, samples array<int>, keys array<bigint>")
 
 
 def similarity(rarity: np.ndarray):
@@ -194,28 +196,83 @@ def pairs_with_heads(members: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "head").alias("a"), F.least("doc_id", "head").alias("b")).distinct()
 
 
-def pairs_side_by_side(members: DataFrame, signed: DataFrame, enough: float) -> DataFrame:
-    """Pairs of members of a key (``key``, its ``band``, ``doc_id``, ``class``) that are of
-    different classes, lie side by side in the order of the samples after the band, and
-    have ``enough`` equal samples. A key's members may be spread over many tasks."""
-    place = F.col("band") * ROWS
-    after = F.concat(F.slice("samples", place + ROWS + 1, F.lit(BANDS * ROWS)), F.slice("samples", F.lit(1), place + ROWS))
-    ordered = (members.join(signed.select("doc_id", "samples"), "doc_id").select("key", "doc_id", "class", after.alias("samples"))
-               .repartitionByRange("key", "samples").sortWithinPartitions("key", "samples", "doc_id"))
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            rows = pd.concat([last, batch]) if last is not None else batch
-            key, doc, own = (rows[c].to_numpy() for c in ("key", "doc_id", "class"))
-            samples = np.stack(rows["samples"].tolist()) if len(rows) else np.zeros((0, 1))
-            for step in range(1, min(NEXT + 1, len(rows))):
-                found = np.flatnonzero((key[step:] == key[:-step]) & (own[step:] != own[:-step]))
-                found = found[(samples[found] == samples[found + step]).sum(axis=1) >= enough]
-                yield pd.DataFrame({"a": np.maximum(doc[found], doc[found + step]), "b": np.minimum(doc[found], doc[found + step])})
-            last = rows.tail(NEXT)
-
-    return ordered.mapInPandas(pairs, "a bigint, b bigint").distinct()
+def cells(members: DataFrame) -> DataFrame:
+    """Members of a key (``key``, ``doc_id``, ``class``) dealt into blocks, and a row for
+    each ``cell`` of two blocks that a member is in; ``first`` and ``last`` tell in which of
+    them. Two members of different classes meet in one cell of their key. Blocks of a large
+    key's main class are only set against those of the others; small keys share cells."""
+    sizes = (members.groupBy("key", "class").agg(F.count("*").alias("n"))
+             .groupBy("key").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+             .where("most < all"))
+    whole = F.col("all") <= BLOCK
+    sizes = sizes.select("key", "main", "all", F.when(whole, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / BLOCK)).alias("others"),
+                         F.when(whole, 0).otherwise(F.ceil(F.col("most") / BLOCK)).alias("blocks"))
+    inside = (F.col("class") == F.col("main")) & (F.col("blocks") > 0)
+    dealt = F.xxhash64("doc_id")
+    own = F.when(inside, F.col("others") + F.pmod(dealt, "blocks")).otherwise(F.pmod(dealt, "others"))
+    met = F.sequence(F.lit(0), F.col("others") - 1 + F.when(inside, 0).otherwise(F.col("blocks")))
+    placed = members.join(sizes, "key").select("key", "doc_id", "class", "all", own.alias("own"), F.explode(met).alias("met"))
+    low, high = F.least("own", "met"), F.greatest("own", "met")
+    small, shared = F.col("all") <= BLOCK // 10, members.count() * 2 // BLOCK + 1
+    cell = F.struct(F.when(small, F.pmod(F.xxhash64("key"), F.lit(shared))).otherwise(F.col("key")).alias("place"), small.alias("small"),
+                    low.alias("low"), high.alias("high"))
+    return placed.select(cell.alias("cell"), "key", "doc_id", "class", (F.col("own") == low).alias("first"), (F.col("own") == high).alias("last"))
+
+
+def may_be_alike(cell: pd.DataFrame, enough: float, threshold: float) -> np.ndarray:
+    """For each two rows of a cell, whether they have a key in common, are of different classes
+    and of blocks that meet, have ``enough`` equal samples, and weigh so alike that
+    ``threshold`` can be reached."""
+    samples = np.stack(cell["samples"].tolist())
+    key, own, weight = (cell[name].to_numpy() for name in ("key", "class", "weight"))
+    equal = np.zeros((len(cell), len(cell)), dtype=np.uint8)
+    for sample in np.ascontiguousarray(samples.T):
+        equal += sample[:, None] == sample
+    found = (equal >= enough) & (key[:, None] == key) & (own[:, None] != own) & (cell["first"].to_numpy()[:, None] & cell["last"].to_numpy())
+    found &= np.minimum(weight[:, None], weight) >= np.maximum(weight[:, None], weight) * (threshold - 1e-6)
+    return np.triu(found | found.T)
+
+
+def links_in_cells(members: DataFrame, signed: DataFrame, docs: DataFrame, rarity: np.ndarray, enough: float, threshold: float,
+                   folder: str) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes of ``members`` (``key``, ``doc_id``,
+    ``class``) between which there are near copies with a common key."""
+    def with_partners(cell: pd.DataFrame) -> pd.DataFrame:
+        found = may_be_alike(cell, enough, threshold)
+        return cell[found.any(axis=0) | found.any(axis=1)]
+
+    def linked(cell: pd.DataFrame) -> pd.DataFrame:
+        runs_of = WordRuns()
+        cell = cell[[len(runs_of.words(x)) > 0 for x in cell["text"]]]  # an id may be repeated with an empty text
+        runs, counts = zip(*map(runs_of, cell["text"]))
+        sizes = np.array([len(x) for x in runs])
+        starts = np.cumsum(sizes) - sizes
+        known, run = np.unique(np.concatenate(runs), return_inverse=True)
+        count, weight = np.concatenate(counts), run_weights(known, np.ones(len(known)), rarity).astype(float)
+        total = np.add.reduceat(count * weight[run], starts)
+        doc, own, found = cell["doc_id"].to_numpy(), cell["class"].to_numpy().copy(), may_be_alike(cell, enough, threshold)
+        links = []
+        for i in np.flatnonzero(found.any(axis=1)):
+            met = np.flatnonzero(found[i] & (own != own[i]))  # classes linked in this cell need no further link
+            if not len(met):
+                continue
+            held = np.zeros(len(known), dtype=count.dtype)
+            held[run[starts[i]:starts[i] + sizes[i]]] = count[starts[i]:starts[i] + sizes[i]]
+            begin = np.cumsum(sizes[met]) - sizes[met]
+            place = np.arange(sizes[met].sum()) + np.repeat(starts[met] - begin, sizes[met])
+            shared = np.add.reduceat(np.minimum(held[run[place]], count[place]) * weight[run[place]], begin)
+            for j in met[shared >= threshold * (total[i] + total[met] - shared)]:
+                links.append((doc[i], doc[j]))
+                own[own == own[j]] = own[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    spark = members.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # stated, as the work is far larger than the rows
+    rows = cells(members).join(signed.select("doc_id", "samples", "weight"), "doc_id").select("cell", "key", "doc_id", "class", "first", "last", "samples", "weight")
+    rows.repartition(tasks, "cell").groupBy("cell").applyInPandas(with_partners, rows.schema).write.parquet(f"{folder}/partners")
+    partners = spark.read.parquet(f"{folder}/partners")
+    texts = docs.join(partners.select("doc_id").distinct(), "doc_id", "left_semi")
+    return partners.join(texts, "doc_id").repartition(tasks, "cell").groupBy("cell").applyInPandas(linked, "a bigint, b bigint")
 
 
 def both_sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -275,8 +332,7 @@ def linked_classes(docs: DataFrame, threshold: float) -> DataFrame:
 
     first = alike(both_sides(pairs_with_heads(members), signed, "samples").where(equal >= enough).select("a", "b").distinct(), "first")
     own = F.coalesce("component", "doc_id").alias("class")
-    placed = members.where("size > 3").join(connected_components(first), F.col("doc_id") == F.col("node"), "left").select("key", "band", "doc_id", own)
-    several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    second = alike(pairs_side_by_side(placed.join(several.select("key"), "key"), signed, enough), "second")
+    placed = members.where("size > 2").join(connected_components(first), F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", own)
+    second = written(links_in_cells(placed, signed, docs, rarity, enough, threshold, folder), "second")
     groups = connected_components(links.union(first).union(second))
     return groups.select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))

@@ -370,6 +370,22 @@ def test_links_in_a_large_family_and_beside_a_common_passage_are_found(spark):
     assert all(sizes[found[i]] == 2 for i in range(1201, len(texts)))  # the passage alone links none
 
 
+def test_every_pair_among_many_half_alike_texts_is_found(spark, monkeypatch):
+    rng, original, texts = random.Random(6), prose(80, 300), []
+    for i in range(600):  # too unlike the original and each other, but each with one near copy
+        edited = list(original)
+        for place in rng.sample(range(300), 12):
+            edited[place] = f"new{i}at{place}"
+        texts.append(" ".join(edited))
+        for place in rng.sample(range(300), 5):
+            edited[place] = f"other{i}at{place}"
+        texts.append(" ".join(edited))
+    pairs = {i: i // 2 * 2 for i in range(1200)}
+    for block in (1000, 50):  # the second deals each key's members into several blocks
+        monkeypatch.setattr("finspark.llm.near_duplicates.BLOCK", block, raising=False)
+        assert {r.doc_id: r.class_id for r in near_duplicates(documents(spark, texts), threshold=0.75).collect()} == pairs
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
