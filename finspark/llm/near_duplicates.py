@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finspark.llm.components import connected_components
+from finspark.llm.url_filter import bits_of, block_of, bloom_blocks
 from finspark.session import shuffles_released
 from finspark.sources.files import new_run_dir
 
@@ -35,6 +36,8 @@ BANDS, ROWS = 10, 3
 BLOCK = 1000
 #: Document frequencies are counted for this many hashed groups of runs.
 FREQUENCIES = 1 << 16
+#: Size of the Bloom filter of wanted ids, in blocks of 64 bits.
+FILTER_BLOCKS = 1 << 20
 REMEMBERED = 400_000
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -271,10 +274,24 @@ def links_in_cells(members: DataFrame, signed: DataFrame, docs: DataFrame, rarit
     rows = cells(members).join(signed.select("doc_id", "samples", "weight"), "doc_id").select("cell", "key", "doc_id", "class", "first", "last", "samples", "weight")
     rows.repartition(tasks, "cell").groupBy("cell").applyInPandas(with_partners, rows.schema).write.parquet(f"{folder}/partners")
     partners = spark.read.parquet(f"{folder}/partners")
-    texts = docs.join(partners.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = texts_of(docs, partners.select("doc_id").distinct())
     return partners.join(texts, "doc_id").repartition(tasks, "cell").groupBy("cell").applyInPandas(linked, "a bigint, b bigint")
 
 
+def perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All of ``docs`` whose ``doc_id`` is in ``ids``, and few others."""
+    listed = bloom_blocks(ids.select(F.col("doc_id").alias("key")), FILTER_BLOCKS)
+    return (docs.withColumn("block", block_of("doc_id", FILTER_BLOCKS)).join(F.broadcast(listed), "block")
+            .where(F.col("bits").bitwiseAND(bits_of("doc_id")) == bits_of("doc_id")).select(*docs.columns))
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose ``doc_id`` is in ``ids``, each id of which is listed once. The ids may
+    be too many to broadcast; a filter of them is not, and keeps the other texts out of the
+    join's shuffle. Spark would move a semi-join below the filter, but not this one."""
+    return perhaps_listed(docs, ids).join(ids, "doc_id")
+
+
 def both_sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """``pairs`` with a column of ``rows`` for either document."""
     for side in ("a", "b"):
@@ -327,7 +344,7 @@ def linked_classes(docs: DataFrame, threshold: float) -> DataFrame:
         """Pairs whose texts are near copies. Only texts that are in a pair travel."""
         pairs = written(pairs, f"{turn}-pairs")
         ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{turn}-ids")
-        texts = written(docs.join(ids, "doc_id", "left_semi"), f"{turn}-texts")
+        texts = written(texts_of(docs, ids), f"{turn}-texts")
         return written(both_sides(pairs, texts, "text").where(compare("text_a", "text_b") >= threshold).select("a", "b"), f"{turn}-links")
 
     first = alike(both_sides(pairs_with_heads(members), signed, "samples").where(equal >= enough).select("a", "b").distinct(), "first")

@@ -18,7 +18,7 @@ from finspark.llm.components import connected_components
 from finspark.llm.decontamination import benchmark_overlaps
 from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.language import Network, fit_language, position_probabilities, predict_language, slopes, states
-from finspark.llm.near_duplicates import WordRuns, near_duplicates, weighted_samples
+from finspark.llm.near_duplicates import WordRuns, near_duplicates, texts_of, weighted_samples
 from finspark.llm.packing import pack_documents
 from finspark.llm.personal_data import personal_data, redacted, span_list
 from finspark.llm.quality import fit_neighbours, quality_scores
@@ -322,6 +322,20 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_only_texts_that_may_be_wanted_are_shuffled(spark):
+    docs = documents(spark, [f"text {i}" for i in range(300)]).select("doc_id", "text")
+    ids = spark.createDataFrame([(i,) for i in range(0, 300, 50)], "doc_id bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = texts_of(docs, ids)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")  # the filter comes first
+        assert sorted(map(tuple, found.collect())) == [(i, f"text {i}") for i in range(0, 300, 50)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_copies_that_resemble_only_their_original_are_one_class(spark):
     texts = []
     for family in range(2):
