@@ -54,24 +54,33 @@ def mixed(x: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+class WordHashes(dict):
+    """Hash of the word in each chunk of text without spaces, made when first asked for;
+    empty if the chunk has no letter or digit."""
+
+    def __missing__(self, chunk: str) -> bytes:
+        word = (chunk if chunk.isalnum() else "".join(filter(str.isalnum, chunk))).lower().encode()
+        self[chunk] = found = digest(word) if word else b""
+        return found
+
+
 class WordRuns:
     """Hashed runs of five words with their counts. Words are compared by their
     letters and digits in lower case; a shorter text is one run."""
 
     def __init__(self):
-        self.chunks: dict[str, bytes] = {}
+        self.hashes = WordHashes()
 
     def words(self, text: str) -> np.ndarray:
-        chunks = text.split()
-        if len(self.chunks) > REMEMBERED:
-            self.chunks = {}
-        for chunk in set(chunks).difference(self.chunks):
-            word = "".join(filter(str.isalnum, chunk)).lower().encode()
-            self.chunks[chunk] = digest(word) if word else b""
-        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), dtype=np.uint64)
+        if len(self.hashes) > REMEMBERED:
+            self.hashes.clear()
+        return np.frombuffer(b"".join(map(self.hashes.__getitem__, text.split())), dtype=np.uint64)
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        words = self.words(text)
+        return self.of_words(self.words(text))
+
+    @staticmethod
+    def of_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = max(1, len(words) - WORDS + 1) if len(words) else 0
         runs = np.zeros(n, dtype=np.uint64)
         for i in range(min(WORDS, len(words))):
@@ -107,10 +116,10 @@ def weighted_samples(runs: np.ndarray, weights: np.ndarray, starts: np.ndarray,
     low, drawn = np.uint64(0xFFFF), np.empty((samples, len(starts)), dtype=np.uint32)
     for k in range(samples):
         x = mixed(runs, k + 1)
-        r = gamma[x & low]
+        r = gamma.take((x & low).view(np.int64))  # unsigned places would be converted first
         shift = ((x >> np.uint64(32)) & low).astype(np.float32) * np.float32(2 ** -16)
         level = np.floor(log_weight / r + shift)
-        rank = log_gamma[(x >> np.uint64(16)) & low] - r * (level - shift + 1) + np.float32(512)
+        rank = log_gamma.take(((x >> np.uint64(16)) & low).view(np.int64)) - r * (level - shift + 1) + np.float32(512)
         same = (x >> np.uint64(32)).astype(np.uint32) ^ level.astype(np.int32).view(np.uint32) * np.uint32(0x85EBCA6B)
         order = np.maximum(rank, 0).view(np.uint32).astype(np.uint64) << np.uint64(32) | same
         drawn[k] = np.minimum.reduceat(order, starts).astype(np.uint32)
@@ -141,6 +150,26 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return rarity_of(found.pop(-1, 0), found)
 
 
+def signed_rows(docs: pd.DataFrame, runs_of: WordRuns, rarity: np.ndarray) -> pd.DataFrame:
+    """The rows of ``signatures`` for a few documents. Each text is taken apart once."""
+    words = [runs_of.words(x) for x in docs["text"]]
+    found = [runs_of.of_words(x) for x in words]
+    content = [int.from_bytes(digest(own.tobytes() or x.encode()), "little", signed=True) for own, x in zip(words, docs["text"])]
+    full = [j for j, (runs, _) in enumerate(found) if len(runs)]
+    keys: list = [[]] * len(docs)
+    samples: list = [[]] * len(docs)
+    weight = np.zeros(len(docs))
+    if full:
+        runs, counts = (np.concatenate([found[j][n] for j in full]) for n in (0, 1))
+        starts = np.cumsum([0, *(len(found[j][0]) for j in full[:-1])])
+        weights = run_weights(runs, counts, rarity)
+        weight[full] = np.add.reduceat(weights.astype(float), starts)
+        drawn = weighted_samples(runs, weights, starts, BANDS * ROWS)
+        for j, own, sample in zip(full, band_keys(drawn, ROWS), drawn.view(np.int32)):
+            keys[j], samples[j] = own, sample
+    return pd.DataFrame({"doc_id": docs["doc_id"], "content": content, "weight": weight, "samples": samples, "keys": keys})
+
+
 def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """``doc_id``, ``content`` (a hash equal for equal words), the ``weight`` of all runs, the
     ``samples`` and the ``keys`` of their bands."""
@@ -150,22 +179,7 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         runs_of = WordRuns()
         for batch in batches:
             for i in range(0, len(batch), 64):
-                part = batch.iloc[i:i + 64]
-                found = [runs_of(x) for x in part["text"]]
-                content = [int.from_bytes(digest(runs_of.words(x).tobytes() or x.encode()), "little", signed=True) for x in part["text"]]
-                full = [j for j, (runs, _) in enumerate(found) if len(runs)]
-                keys: list = [[]] * len(part)
-                samples: list = [[]] * len(part)
-                weight = np.zeros(len(part))
-                if full:
-                    runs, counts = (np.concatenate([found[j][n] for j in full]) for n in (0, 1))
-                    starts = np.cumsum([0, *(len(found[j][0]) for j in full[:-1])])
-                    weights = run_weights(runs, counts, shared.value)
-                    weight[full] = np.add.reduceat(weights.astype(float), starts)
-                    drawn = weighted_samples(runs, weights, starts, BANDS * ROWS)
-                    for j, own, sample in zip(full, band_keys(drawn, ROWS), drawn.view(np.int32)):
-                        keys[j], samples[j] = own, sample
-                yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "weight": weight, "samples": samples, "keys": keys})
+                yield signed_rows(batch.iloc[i:i + 64], runs_of, shared.value)
 
     return docs.mapInPandas(sign, "doc_id bigint, content bigint, weight double, samples array<int>, keys array<bigint>")
 
@@ -246,8 +260,9 @@ def links_in_cells(members: DataFrame, signed: DataFrame, docs: DataFrame, rarit
 
     def linked(cell: pd.DataFrame) -> pd.DataFrame:
         runs_of = WordRuns()
-        cell = cell[[len(runs_of.words(x)) > 0 for x in cell["text"]]]  # an id may be repeated with an empty text
-        runs, counts = zip(*map(runs_of, cell["text"]))
+        parts = [*map(runs_of, cell["text"])]
+        cell = cell[[len(runs) > 0 for runs, _ in parts]]  # an id may be repeated with an empty text
+        runs, counts = zip(*(part for part in parts if len(part[0])))
         sizes = np.array([len(x) for x in runs])
         starts = np.cumsum(sizes) - sizes
         known, run = np.unique(np.concatenate(runs), return_inverse=True)

@@ -8,6 +8,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 
 pytest.importorskip("finspark.llm")
@@ -18,7 +19,7 @@ from finspark.llm.components import connected_components
 from finspark.llm.decontamination import benchmark_overlaps
 from finspark.llm.labelled import is_held_out, labelled_sample
 from finspark.llm.language import Network, fit_language, position_probabilities, predict_language, slopes, states
-from finspark.llm.near_duplicates import WordRuns, near_duplicates, texts_of, weighted_samples
+from finspark.llm.near_duplicates import FREQUENCIES, WordRuns, digest, near_duplicates, signed_rows, texts_of, weighted_samples
 from finspark.llm.packing import pack_documents
 from finspark.llm.personal_data import personal_data, redacted, span_list
 from finspark.llm.quality import fit_neighbours, quality_scores
@@ -305,6 +306,24 @@ def test_samples_agree_as_often_as_sets_are_alike():
     assert (drawn[0] == drawn[1]).mean() == pytest.approx(320 / 480, abs=0.04)
 
 
+def test_each_text_is_signed_with_one_pass_over_its_words():
+    class Counted(WordRuns):
+        read: list[str] = []
+
+        def words(self, text):
+            self.read.append(text)
+            return super().words(text)
+
+    texts = ["One two, THREE -- four's five six", "one two three fours five *six*", "", " -- \t!", "?", "Straße ΟΔΟΣ, x² Σ-Α"]
+    signed = signed_rows(pd.DataFrame({"doc_id": range(6), "text": texts}), Counted(), np.ones(FREQUENCIES, dtype=np.float32))
+    assert Counted.read == texts
+    assert signed["content"].nunique() == 5 and signed["content"][0] == signed["content"][1]
+    assert [len(x) > 0 for x in signed["keys"]] == [True, True, False, False, False, True]
+    plain = [["".join(filter(str.isalnum, x)).lower() for x in text.split()] for text in texts]
+    for text, words in zip(texts, plain):
+        assert WordRuns().words(text).tobytes() == b"".join(digest(x.encode()) for x in words if x)
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     base, texts = prose(1, 200), list(ODD) + ["", "word"]
     for i in range(40):  # a large group of near copies, all different
