@@ -2,10 +2,11 @@
 for retrieval.
 
 Exact k-NN must compare every query with every candidate, but it need not
-materialise those pairs as rows. Vectors are dealt into B blocks by id; for each
-pair of blocks a grouped function computes squared distances with NumPy and
-keeps only the k best candidates per query. The per-query merge then sees at
-most B * k rows, and each vector is shipped B times.
+materialise those pairs as rows. Vectors are dealt into B blocks by id. Two blocks
+meet once, in a cell where a grouped function computes squared distances with NumPy
+and keeps only the k best candidates per query, with either block's vectors as the
+queries. The per-query merge then sees at most B * k rows, and each vector is shipped
+B times.
 """
 
 from __future__ import annotations
@@ -68,8 +69,8 @@ def _nearest(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray,
 
 
 def _cell_topk(k: int, budget: int = 4_000_000):
-    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})]
+    def found(left: pd.DataFrame, right: pd.DataFrame) -> list[pd.DataFrame]:
+        out = []
         sizes = right["vec"].map(len)
         # Vectors of different lengths never compare; each length is handled apart.
         for dim, some in left.groupby(left["vec"].map(len)) if len(left) else ():
@@ -82,6 +83,12 @@ def _cell_topk(k: int, budget: int = 4_000_000):
                 part = some.iloc[i:i + step]
                 out.append(nearest(np.stack(part["vec"].to_numpy()).astype(np.float64), part["vec_id"].to_numpy(np.int64),
                                    candidates, other["vec_id"].to_numpy(np.int64), k))
+        return out
+
+    def run(low: pd.DataFrame, high: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})]
+        if len(low):
+            out += found(low, low) if low["inside"].iloc[0] else found(low, high) + found(high, low)
         return pd.concat(out, ignore_index=True)
     return run
 
@@ -92,20 +99,27 @@ def knn_l2(embeddings: DataFrame, k: int = 5, block_rows: int = 16_000, id_col:
     same length, by squared Euclidean distance (double precision), ties by
     lower id. One row per (query_id, rank).
 
-    Blocks hold ``block_rows`` vectors, or fewer where that leaves tasks without
-    work; each task takes several pairs of blocks."""
+    There are as many blocks as give each task one pair of them, or more where a block
+    would hold over ``block_rows`` vectors."""
     ship_package(embeddings.sparkSession)
     vecs = embeddings.filter(F.col(vec_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vec_col).alias("vec"))
     tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(math.ceil(math.sqrt(2 * tasks)), math.ceil(vecs.count() / block_rows))
-    blk = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    # The work is in the comparisons, so the number of tasks is set, not left to sizes.
-    queries = vecs.select("vec_id", "vec", blk.alias("qb"), others.alias("cb")).repartition(tasks, "qb", "cb")
-    cands = vecs.select("vec_id", "vec", others.alias("qb"), blk.alias("cb")).repartition(tasks, "qb", "cb")
-    partial = (queries.groupBy("qb", "cb")
-               .cogroup(cands.groupBy("qb", "cb"))
+    blocks = max((math.isqrt(8 * tasks + 1) - 1) // 2, math.ceil(vecs.count() / block_rows))
+    own, met = F.col("own"), F.col("met")
+    vecs = vecs.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    low = vecs.withColumn("met", F.explode(F.sequence(own, F.lit(blocks - 1))))
+    high = vecs.where(own > 0).withColumn("met", F.explode(F.sequence(F.lit(0), own - 1)))
+
+    def in_cells(side: DataFrame) -> DataFrame:
+        first, last = F.least(own, met), F.greatest(own, met)
+        cell = (last * (last + 1) / 2 + first).cast("int")  # numbered without gaps
+        # The work is in the comparisons, so the number of tasks is set, not left to sizes,
+        # and cells are dealt to them in turn, as by a hash some would get several and some none.
+        return side.select("vec_id", "vec", (own == met).alias("inside"), cell.alias("cell")).repartitionById(tasks, "cell")
+
+    partial = (in_cells(low).groupBy("cell")
+               .cogroup(in_cells(high).groupBy("cell"))
                .applyInPandas(_cell_topk(k), schema=KNN_SCHEMA))
     order = Window.partitionBy("query_id").orderBy(F.col("distance").asc_nulls_last(), F.col("neighbor_id").asc())
     ranked = partial.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)

@@ -1,5 +1,7 @@
 """Exact k-NN against brute force, and context assembly."""
 
+from collections import Counter
+
 import numpy as np
 
 from finspark.operators import retrieval as ret
@@ -47,6 +49,32 @@ def test_knn_matches_brute_force_for_any_block_count(spark):
     assert top[102]["neighbor_id"] == 103
 
 
+def test_two_blocks_of_vectors_meet_in_one_cell(spark, monkeypatch):
+    met = []
+
+    def exchanged(rows, tasks, cell):
+        met.append(rows)
+        return whole(rows, tasks, cell)
+
+    whole = type(vectors(spark)).repartitionById
+    monkeypatch.setattr(type(vectors(spark)), "repartitionById", exchanged)
+    plan = ret.knn_l2(vectors(spark), 5, block_rows=7)._jdf.queryExecution().executedPlan().toString()
+    copies = Counter(r["vec_id"] for rows in met for r in rows.select("vec_id").collect())
+    blocks = max(copies.values())
+    assert set(copies.values()) == {blocks}  # each vector travels once for each block
+    cells = {r["cell"] for rows in met for r in rows.select("cell").collect()}
+    assert cells <= set(range(blocks * (blocks + 1) // 2)) and len(cells) > blocks
+    assert plan.count("Exchange") == 3  # both sides of the cells, and the merge
+
+
+def test_repeated_rows_are_neighbours_as_often_as_they_come(spark):
+    rows = [(1, [0.0, 0.0], 0), (2, [1.0, 0.0], 0), (2, [1.0, 0.0], 0), (3, [3.0, 0.0], 0)]
+    found = ret.knn_l2(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), 3).collect()
+    assert sorted((r["query_id"], r["rank"], r["neighbor_id"], r["distance"]) for r in found) == [
+        (1, 1, 2, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 9.0), (2, 1, 1, 1.0), (2, 2, 1, 1.0), (2, 3, 3, 4.0),
+        (3, 1, 2, 4.0), (3, 2, 2, 4.0), (3, 3, 1, 9.0)]
+
+
 def test_vectors_without_a_length_disturb_no_others(spark):
     rows = [tuple(r) for r in vectors(spark).collect()]
     odd = [(200, [float("nan")] * 8, 0), (201, [float("inf")] + [0.0] * 7, 0), (202, [1.0, 2.0, float("nan")], 0)]
