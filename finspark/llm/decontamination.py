@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finspark.llm.url_filter import bits_of, block_of, bloom_blocks
+from finspark.functions.bloom import bits_of, block_of, bloom_blocks
 
 #: Offsets of the hashed words. The gaps let in one other word in every four, in
 #: every three, and at uneven distances.

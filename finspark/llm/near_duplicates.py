@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finspark.functions.bloom import perhaps_listed
 from finspark.llm.components import connected_components
-from finspark.llm.url_filter import bits_of, block_of, bloom_blocks
 from finspark.session import shuffles_released
 from finspark.sources.files import new_run_dir
 
@@ -36,8 +36,6 @@ BANDS, ROWS = 10, 3
 BLOCK = 1000
 #: Document frequencies are counted for this many hashed groups of runs.
 FREQUENCIES = 1 << 16
-#: Size of the Bloom filter of wanted ids, in blocks of 64 bits.
-FILTER_BLOCKS = 1 << 20
 REMEMBERED = 400_000
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -293,13 +291,6 @@ def links_in_cells(members: DataFrame, signed: DataFrame, docs: DataFrame, rarit
     return partners.join(texts, "doc_id").repartition(tasks, "cell").groupBy("cell").applyInPandas(linked, "a bigint, b bigint")
 
 
-def perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All of ``docs`` whose ``doc_id`` is in ``ids``, and few others."""
-    listed = bloom_blocks(ids.select(F.col("doc_id").alias("key")), FILTER_BLOCKS)
-    return (docs.withColumn("block", block_of("doc_id", FILTER_BLOCKS)).join(F.broadcast(listed), "block")
-            .where(F.col("bits").bitwiseAND(bits_of("doc_id")) == bits_of("doc_id")).select(*docs.columns))
-
-
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` whose ``doc_id`` is in ``ids``, each id of which is listed once. The ids may
     be too many to broadcast; a filter of them is not, and keeps the other texts out of the

retrieve_context: keep texts that no query needs out of the shuffle

Symptom: retrieve_context shuffles more than twice as much as it reads.
Evidence: On 51,282 documents and 10,256 vectors (0.11 GB) it wrote 239 MB of shuffle. The texts of all documents were shuffled to be joined, about 113 MB, though only one in five is a neighbour of any query.
Fix: The neighbours are stored once, and a broadcast Bloom filter of their ids, whose size has a fixed limit, drops other documents before the join. The filter's functions moved to finspark/functions/bloom.py, where the URL filter, the benchmark search and the near-duplicate search use them too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 844 s, shuffle 3.67 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 138 -> 135 MB; at 6 GB of input CPU 17660 -> 16523 s, shuffle 33.50 -> 19.92 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.92 GB, longest task 153 -> 104 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 380 -> 342 s, shuffle 1.14 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 106 -> 102 MB.

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finspark.functions.bloom import perhaps_listed
 from finspark.session import ship_package
+from finspark.sources.files import shared_work_dir
 
 KNN_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -133,9 +135,16 @@ def retrieve_context(queries: DataFrame, neighbours: DataFrame, documents: DataF
     Neighbours without a document or with NULL text are skipped; a query with
     none gets an empty id list and NULL context. Each query holds at most k
     neighbours, so the per-query collection is bounded.
+
+    The neighbours are stored first, as they are read twice: a small filter of their
+    ids keeps the texts of other documents out of the join's shuffle.
     """
+    shared_work_dir(neighbours.sparkSession)
+    neighbours = neighbours.select("query_id", "rank", "neighbor_id").checkpoint()
     docs = documents.filter(F.col("text").isNotNull()).select(
         F.col("doc_id").alias("neighbor_id"), "text")
+    if docs.schema["neighbor_id"].dataType == neighbours.schema["neighbor_id"].dataType:  # else equal ids may differ in hash
+        docs = perhaps_listed(docs, neighbours, "neighbor_id")
     used = neighbours.join(docs, "neighbor_id", "inner")
     per_q = used.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "neighbor_id", "text"))).alias("__hits"))

@@ -95,3 +95,22 @@ def test_context_in_rank_order(spark):
     got = {r["query_id"]: r for r in ret.retrieve_context(nb.select("query_id").distinct(), nb, docs).collect()}
     assert got[1]["doc_ids"] == [10, 12] and got[1]["context"] == "first\n\nthird"
     assert got[2]["doc_ids"] == [] and got[2]["context"] is None
+
+
+def test_texts_of_documents_that_no_query_needs_are_not_shuffled(spark):
+    nb = spark.createDataFrame([(1, 1, 10, 0.1), (1, 2, 11, 0.2), (2, 1, 10, 0.1), (3, 1, 99, 0.5)],
+                               "query_id long, rank int, neighbor_id long, distance double")
+    docs = [(i, f"text {i}") for i in range(300)] + [(10, "again"), (None, "no id"), (11, None)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for id_type in ("long", "int"):
+            found = ret.retrieve_context(nb.select("query_id").distinct(), nb, spark.createDataFrame(docs, f"doc_id {id_type}, text string"))
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            if id_type == "long":
+                fetched = plan[plan.index("SortMergeJoin [neighbor_id"):]
+                assert "BroadcastHashJoin [block" in fetched  # the filter comes before the join's shuffle
+            got = {r["query_id"]: (r["doc_ids"], r["context"]) for r in found.collect()}
+            assert got == {1: ([10, 10, 11], "again\n\ntext 10\n\ntext 11"), 2: ([10, 10], "again\n\ntext 10"), 3: ([99], "text 99")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
